@@ -1,0 +1,58 @@
+"""Weighted Space-Saving summaries: approximate top keys by summed weight.
+
+Each task keeps at most ``capacity`` monitored keys while it reads its
+partition (bounded memory, one pass).  A key outside a full summary replaces
+the key with the smallest estimate and inherits that estimate as its error
+bound.  Per-task summaries are then merged by key with an ordinary
+aggregation; merged estimates never undercount a key with non-negative
+weights, and over-count by at most the summed error bounds.
+"""
+
+from __future__ import annotations
+
+import heapq
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "key string, estimate double, error double"
+
+
+def _summarize(batches, key: str, weight: str, capacity: int):
+    counts: dict[str, float] = {}
+    errors: dict[str, float] = {}
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        sums = pdf.groupby(key, sort=False)[weight].sum()
+        for k, w in sums.items():
+            w = float(w)
+            if k in counts:
+                counts[k] += w
+            elif w <= 0:
+                # An unmonitored key cannot be lowered; refunds only adjust monitored keys.
+                continue
+            elif len(counts) < capacity:
+                counts[k], errors[k] = w, 0.0
+            else:
+                victim = min(counts, key=counts.get)
+                floor = counts.pop(victim)
+                errors.pop(victim)
+                counts[k], errors[k] = floor + w, floor
+    top = heapq.nlargest(capacity, counts.items(), key=lambda kv: kv[1])
+    yield pd.DataFrame({"key": [k for k, _ in top], "estimate": [v for _, v in top],
+                        "error": [errors[k] for k, _ in top]})
+
+
+def heavy_hitters(df: DataFrame, key: str, weight: str, k: int, capacity: int = 1000) -> DataFrame:
+    """Approximate top-``k`` keys by summed ``weight``.
+
+    Returns key, estimate, error (an upper bound on the over-count) and rank.
+    """
+    rows = df.select(F.col(key).cast("string").alias("key"), F.col(weight).cast("double").alias("w"))
+    rows = rows.where(F.col("key").isNotNull() & F.col("w").isNotNull())
+    summaries = rows.mapInPandas(lambda it: _summarize(it, "key", "w", capacity), SUMMARY_SCHEMA)
+    merged = summaries.groupBy("key").agg(F.sum("estimate").alias("estimate"), F.sum("error").alias("error"))
+    top = merged.orderBy(F.desc("estimate"), F.asc("key")).limit(k)
+    return top

@@ -187,3 +187,58 @@ def generate_marketplace_like(spark, root, seed: int = 42, as_of=None, target=No
 def generate_loader_skew_like(spark, root, seed: int = 42, as_of=None, target=None) -> DataFrame:
     """Benchmark tables as large as those under ``root``, payments only on each block's last 100 project ids."""
     return generate_marketplace(spark, sizes_like(spark, root), seed, as_of, target, loader_skew=True)
+
+
+# Generators sized like stored tables: a synthetic twin at production scale.
+
+def _count(spark, root: str, table: str) -> int:
+    return read_table(spark, root, table).count()
+
+
+def gen_uuid_keys_like(spark, root, seed: int = 42, tag: str = "freelancer") -> DataFrame:
+    """One generated key per stored freelancer row."""
+    return gen_uuid_keys(spark, _count(spark, root, "freelancers"), seed, tag)
+
+
+def gen_money_like(spark, root, seed: int = 42, lo: str = "50.00", hi: str = "2500.00") -> DataFrame:
+    """One generated amount per stored payment row."""
+    return gen_money(spark, _count(spark, root, "payments"), seed, lo, hi)
+
+
+def gen_dates_like(spark, root, seed: int = 42, as_of=None, days: int = 1095) -> DataFrame:
+    """One generated date per stored payment row."""
+    return gen_dates(spark, _count(spark, root, "payments"), seed, as_of, days)
+
+
+def gen_text_like(spark, root, seed: int = 42, kind: str = "person") -> DataFrame:
+    """One generated text per stored freelancer row."""
+    return gen_text(spark, _count(spark, root, "freelancers"), seed, kind)
+
+
+def gen_choice_like(spark, root, seed: int = 42, values=S.STATUSES) -> DataFrame:
+    """One generated status per stored project row."""
+    return gen_choice(spark, _count(spark, root, "projects"), seed, values)
+
+
+def gen_parent_keys_like(spark, root, seed: int = 42) -> DataFrame:
+    """One stored project drawn for each stored payment row."""
+    return gen_parent_keys(spark, _count(spark, root, "payments"), read_table(spark, root, "projects"),
+                           "project_id", seed)
+
+
+def gen_client_accounts_like(spark, root, seed: int = 42) -> DataFrame:
+    return gen_client_accounts(spark, _count(spark, root, "client_accounts"), seed)
+
+
+def gen_freelancers_like(spark, root, seed: int = 42) -> DataFrame:
+    return gen_freelancers(spark, _count(spark, root, "freelancers"), seed)
+
+
+def gen_projects_like(spark, root, seed: int = 42, as_of=None) -> DataFrame:
+    sizes = sizes_like(spark, root)
+    return gen_projects(spark, sizes["projects"], seed, as_of, sizes["client_accounts"], sizes["freelancers"])
+
+
+def gen_payments_like(spark, root, seed: int = 42, as_of=None) -> DataFrame:
+    sizes = sizes_like(spark, root)
+    return gen_payments(spark, sizes["payments"], seed, as_of, sizes["projects"])

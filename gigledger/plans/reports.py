@@ -373,6 +373,11 @@ def rank_changes(spark, root=None, as_of_a=None, as_of_b=None, status="Completed
                  db=None) -> DataFrame:
     """How each freelancer's rank moved between two dates, for those ranked ``k`` or better on either."""
     db = _db(spark, root, db)
+    if as_of_a is None:
+        # By default compare today's ranks with those three months earlier.
+        from gigledger.functions.dates import as_of_col, months_before
+
+        as_of_a = months_before(as_of_col(as_of_b), 3)
 
     def ranks(as_of, tag):
         t = rank_desc(_by_freelancer(db, as_of, status, months), "total_paid")
@@ -684,3 +689,31 @@ def paid_projects_approx(spark, root=None, as_of=None, status="Completed", month
     return q.groupBy("freelancer_id", "freelancer_name").agg(
         F.sum("amount").cast(TOTAL).alias("total_paid"),
         F.approx_count_distinct("project_id", rsd).cast("bigint").alias("project_count_approx"))
+
+
+def top_earners_heavy_hitters_approx(spark, root=None, as_of=None, status="Completed", months=12, k=10,
+                                     capacity: int = 1000, db=None) -> DataFrame:
+    """Approximate top freelancers by total paid in one bounded-memory pass over payments.
+
+    Each task summarizes its qualifying payments with a weighted Space-Saving
+    sketch of ``capacity`` freelancers; the sketches merge with one small
+    aggregation.  ``max_error`` bounds how much ``total_paid_estimate``
+    may over-count (refunds aside).
+    """
+    from gigledger.operators.heavy_hitters import heavy_hitters
+
+    db = _db(spark, root, db)
+    pay = since(db["payments"], "payment_date", as_of, months).select("project_id", "amount")
+    proj = (with_status(db["projects"], status).where(F.col("freelancer_id").isNotNull())
+            .select("project_id", match_key(F.col("freelancer_id")).alias("fkey")))
+    rows = pay.join(proj, "project_id", "inner")
+    top = heavy_hitters(rows, "fkey", "amount", k, capacity)
+    names = joins.freelancer_keys(db["freelancers"])
+    ranked = top.join(names, top["key"] == names["fkey"], "inner")
+    order = [F.desc("estimate"), F.asc("freelancer_id")]
+    # At most k freelancers remain after the merge, so one ordered window is bounded.
+    return ranked.select(
+        "freelancer_id", "freelancer_name",
+        F.round("estimate", 2).alias("total_paid_estimate"),
+        F.round("error", 2).alias("max_error"),
+        F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank")).orderBy("rank")

@@ -66,6 +66,27 @@ def conform_to(df: DataFrame, table: str) -> DataFrame:
 
 # ---------------------------------------------------------------- layouts
 
+LAYOUT_PAYMENTS_BY_MONTH_SQL = """
+    SELECT payment_id, project_id, amount, payment_date,
+           CAST(date_trunc('month', payment_date) AS DATE) AS payment_month
+    FROM payments
+"""
+
+LAYOUT_PROJECTS_BY_STATUS_SQL = "SELECT * FROM projects"
+
+LAYOUT_FOR_JOIN_SQL = "SELECT * FROM payments"
+
+TOP_EARNERS_RANKED_ON_LAYOUT_SQL = reports.TOP_EARNERS_RANKED_SQL
+
+LEADERBOARD_REFRESH_SQL = f"""
+    SELECT current_date AS as_of, freelancer_name, total_paid, project_count, rnk
+    FROM ({reports.TOP_EARNERS_RANKED_SQL}) r
+"""
+
+READ_MARKETPLACE_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count, '{S.column_list(t)}' AS column_list FROM {t}"
+    for t in S.LOAD_ORDER)
+
 def layout_payments_by_month(spark, root=None, target=None, db=None) -> DataFrame:
     """Store payments partitioned by payment month and read the stored table back."""
     payments = db["payments"] if db else read_table(spark, root, "payments")
@@ -352,10 +373,14 @@ def leaderboard_history(spark, root=None, first=None, last=None, target=None, st
     payment stays in the window, never with all pairs of rows.
     """
     db = db or read_marketplace(spark, root, reports.REPORT_TABLES)
-    if first is None or last is None:
-        bounds = db["payments"].agg(F.max("payment_date")).first()[0]
-        last = last or bounds
-        first = first or bounds
+    if last is None:
+        last = spark.range(1).select(F.current_date()).first()[0]
+    if first is None:
+        # By default the week ending on ``last``.
+        import datetime as dt
+
+        last = dt.date.fromisoformat(last) if isinstance(last, str) else last
+        first = last - dt.timedelta(days=6)
     first_day, last_day = F.lit(first).cast("date"), F.lit(last).cast("date")
     pay = db["payments"].where(F.col("payment_date").isNotNull() & F.col("project_id").isNotNull()
                                & (F.col("payment_date") >= F.add_months(first_day, -months)))
@@ -498,3 +523,9 @@ def marketplace_run(spark, root=None, target=None, as_of=None, status="Completed
         rk.write.mode("overwrite").parquet(f"{target}/top_earners_ranked")
         stages.append(("top_earners_ranked", spark.read.parquet(f"{target}/top_earners_ranked").count()))
     return spark.createDataFrame([(s, int(r)) for s, r in stages], "stage string, rows bigint")
+
+
+def append_rows_job(spark, root, target=None, rows_per_file: int = 5000) -> DataFrame:
+    """Append the payments under ``root`` to the payments table at ``target``."""
+    return append_rows(read_table(spark, root, "payments"), target or fresh_dir(spark, "append"),
+                       "payments", rows_per_file)
