@@ -8,6 +8,7 @@ push filters into the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,7 +39,13 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = True) -
     a missing column or a column of another type raises ``SchemaMismatch``.
     """
     declared = S.SCHEMAS[name]
-    df = spark.read.parquet(table_path(root, name))
+    try:
+        df = spark.read.parquet(table_path(root, name))
+    except AnalysisException as err:
+        # A stored table with no rows can have no data files to take a schema from.
+        if "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        df = spark.read.schema(declared).parquet(table_path(root, name))
     if strict:
         stored = {f.name: f.dataType for f in df.schema.fields}
         for field in declared.fields:
