@@ -173,7 +173,7 @@ def create_marketplace_tables(spark, root=None, namespace: str = "marketplace",
     """
     location = location or fresh_dir(spark, "tables")
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
-    for table in reversed(S.LOAD_ORDER):
+    for table in S.DROP_ORDER:
         spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
     for table in S.LOAD_ORDER:
         cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.SCHEMAS[table].fields)

@@ -61,6 +61,9 @@ PAYMENT_FEED = T.StructType([
 # Parents before children: the order tables are written in.
 LOAD_ORDER = ("categories", "client_accounts", "freelancers", "projects", "payments")
 
+# Children before parents: the order tables are dropped in.
+DROP_ORDER = ("payments", "projects", "categories", "freelancers", "client_accounts")
+
 SCHEMAS = {
     "categories": CATEGORIES,
     "client_accounts": CLIENT_ACCOUNTS,

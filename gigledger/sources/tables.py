@@ -32,41 +32,52 @@ def _compatible(stored: T.DataType, declared: T.DataType) -> bool:
     return stored == declared
 
 
-def read_table(spark: SparkSession, root: str, name: str, strict: bool = True) -> DataFrame:
-    """Read one table with its declared columns, in declared order.
+# Paths whose stored schema was already checked in this process.
+_CHECKED: set[str] = set()
 
-    With ``strict`` the stored schema is compared with the declared one first;
-    a missing column or a column of another type raises ``SchemaMismatch``.
-    """
+
+def _check_schema(spark: SparkSession, path: str, name: str) -> None:
     declared = S.SCHEMAS[name]
     try:
-        df = spark.read.parquet(table_path(root, name))
+        stored_df = spark.read.parquet(path)
     except AnalysisException as err:
         # A stored table with no rows can have no data files to take a schema from.
         if "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-        df = spark.read.schema(declared).parquet(table_path(root, name))
-    if strict:
-        stored = {f.name: f.dataType for f in df.schema.fields}
-        for field in declared.fields:
-            if field.name not in stored:
-                raise SchemaMismatch(f"{name}: missing column {field.name}")
-            if not _compatible(stored[field.name], field.dataType):
-                raise SchemaMismatch(
-                    f"{name}.{field.name}: stored as {stored[field.name].simpleString()}, "
-                    f"declared {field.dataType.simpleString()}")
-    cols = []
+        return
+    stored = {f.name: f.dataType for f in stored_df.schema.fields}
     for field in declared.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, T.TimestampType):
-            c = c.cast(T.TimestampType())
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+        if field.name not in stored:
+            raise SchemaMismatch(f"{name}: missing column {field.name}")
+        if not _compatible(stored[field.name], field.dataType):
+            raise SchemaMismatch(
+                f"{name}.{field.name}: stored as {stored[field.name].simpleString()}, "
+                f"declared {field.dataType.simpleString()}")
 
 
-def read_marketplace(spark: SparkSession, root: str, names=MARKETPLACE) -> dict[str, DataFrame]:
-    """The named tables under ``root`` as a mapping from table name to DataFrame."""
-    return {name: read_table(spark, root, name) for name in names}
+def read_table(spark: SparkSession, root: str, name: str, strict: bool = False) -> DataFrame:
+    """Read one table with its declared columns, in declared order.
+
+    The stored schema is compared with the declared one the first time a path
+    is read (always with ``strict``): a missing column or a column of another
+    type raises ``SchemaMismatch`` instead of reading as nulls.  The read itself
+    uses the declared schema, so no schema inference runs per query.
+    """
+    path = table_path(root, name)
+    if strict or path not in _CHECKED:
+        _check_schema(spark, path, name)
+        _CHECKED.add(path)
+    declared = S.SCHEMAS[name]
+    nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in declared.fields])
+    return spark.read.schema(nullable).parquet(path)
+
+
+def read_marketplace(spark: SparkSession, root: str, names=MARKETPLACE, strict: bool = False) -> dict[str, DataFrame]:
+    """The named tables under ``root`` as a mapping from table name to DataFrame.
+
+    Each path's schema is checked once per process; pass ``strict`` to check again.
+    """
+    return {name: read_table(spark, root, name, strict) for name in names}
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +86,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     The five counts come from one job: the tables are tagged and unioned, and a
     single aggregation counts them (each scan reads no column data).
     """
-    parts = [read_table(spark, root, name).select(F.lit(name).alias("table_name"))
+    parts = [read_table(spark, root, name, strict=True).select(F.lit(name).alias("table_name"))
              for name in MARKETPLACE]
     union = parts[0]
     for part in parts[1:]:
