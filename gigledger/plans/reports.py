@@ -664,6 +664,10 @@ def top_earners_percentile_approx(spark, root=None, as_of=None, status="Complete
                       F.lit(cut).cast("double").alias("threshold"))
 
 
+# Sketch estimates below this are replaced by exact counts (cheap at that size).
+EXACT_BELOW = 2000
+
+
 def paid_freelancers_approx(spark, root=None, as_of=None, status="Completed", months=12,
                             rsd: float = 0.01, db=None) -> DataFrame:
     """Approximate distinct paid freelancers and projects; exact qualifying row count.
@@ -675,10 +679,18 @@ def paid_freelancers_approx(spark, root=None, as_of=None, status="Completed", mo
     paid = project_totals(db, as_of, status, months)
     known = db["freelancers"].select(match_key(F.col("freelancer_id")).alias("fkey"))
     paid = paid.join(known, "fkey", "inner")
-    return paid.agg(
+    row = paid.agg(
         F.approx_count_distinct("fkey", rsd).alias("freelancers"),
         F.approx_count_distinct("project_id", rsd).alias("projects"),
-        F.coalesce(F.sum("payments"), F.lit(0)).cast("bigint").alias("exact_rows"))
+        F.coalesce(F.sum("payments"), F.lit(0)).cast("bigint").alias("exact_rows")).first()
+    freelancers, projects = row["freelancers"], row["projects"]
+    if min(freelancers, projects) < EXACT_BELOW:
+        # Small counts are recounted exactly; this second pass only runs when they are small.
+        exact = paid.agg(F.count_distinct("fkey"), F.count_distinct("project_id")).first()
+        freelancers = exact[0] if freelancers < EXACT_BELOW else freelancers
+        projects = exact[1] if projects < EXACT_BELOW else projects
+    return spark.createDataFrame([(int(freelancers), int(projects), int(row["exact_rows"]))],
+                                 "freelancers bigint, projects bigint, exact_rows bigint")
 
 
 def paid_projects_approx(spark, root=None, as_of=None, status="Completed", months=12,

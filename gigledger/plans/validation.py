@@ -338,13 +338,12 @@ def dedupe_payments(spark, root=None, target=None, db=None) -> DataFrame:
 
 
 DEDUPE_PAYMENT_FEED_SQL = """
-    SELECT event_id,
-           arg_min(project_id, k) AS project_id, arg_min(amount, k) AS amount,
-           arg_min(payment_date, k) AS payment_date, MIN(received_at) AS received_at,
-           COUNT(*) AS deliveries, MAX(received_at) AS last_received_at
-    FROM (SELECT *, (received_at, amount IS NOT NULL, amount, payment_date IS NOT NULL, payment_date,
-                     project_id IS NOT NULL, project_id) AS k FROM payment_feed)
-    GROUP BY event_id
+    SELECT event_id, project_id, amount, payment_date, received_at,
+           COUNT(*) OVER (PARTITION BY event_id) AS deliveries,
+           MAX(received_at) OVER (PARTITION BY event_id) AS last_received_at
+    FROM payment_feed
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_at, amount NULLS FIRST,
+                               payment_date NULLS FIRST, project_id NULLS FIRST) = 1
 """
 
 
@@ -375,6 +374,52 @@ def dedupe_payment_feed(spark, root=None, feed=None) -> DataFrame:
     return first_deliveries(_feed(spark, root, feed))
 
 
+DEDUPE_CATEGORY_NAMES_SQL = """
+    SELECT c.category_id, c.category_name,
+           MIN(c.category_id) OVER (PARTITION BY c.category_name) AS keep_id,
+           MIN(c.category_id) OVER (PARTITION BY c.category_name) <> c.category_id AS duplicate,
+           (SELECT COUNT(*) FROM projects p WHERE p.category_id = c.category_id) AS projects
+    FROM categories c
+"""
+
+
+def category_survivors(categories: DataFrame, projects: DataFrame) -> DataFrame:
+    """Each category with the smallest id sharing its exact name, and its project count."""
+    keep = (categories.groupBy("category_name").agg(F.min("category_id").alias("keep_id"))
+            .withColumnRenamed("category_name", "_name"))
+    used = (projects.where(F.col("category_id").isNotNull())
+            .groupBy("category_id").agg(F.count(F.lit(1)).alias("projects")))
+    mapped = (categories.join(keep, F.col("category_name").eqNullSafe(F.col("_name")), "inner")
+              .select("category_id", "category_name", "keep_id"))
+    return (mapped.join(used, "category_id", "left")
+            .select("category_id", "category_name", "keep_id",
+                    (F.col("keep_id") != F.col("category_id")).alias("duplicate"),
+                    F.coalesce(F.col("projects"), F.lit(0)).cast("bigint").alias("projects")))
+
+
+def dedupe_category_names(spark, root=None, target=None, db=None) -> DataFrame:
+    """Map categories whose exact name repeats under another id to the smallest such id.
+
+    Stores projects with ``category_id`` rewritten to the surviving id and the
+    categories without the duplicate rows under ``target``; returns the mapping.
+    Categories are few, so the mapping joins projects as a broadcast.
+    """
+    db = _db(spark, root, db, ("categories", "projects"))
+    target = target or fresh_dir(spark, "categories")
+    mapping = category_survivors(db["categories"], db["projects"])
+    mapping.write.mode("overwrite").parquet(f"{target}/_category_map")
+    stored = spark.read.parquet(f"{target}/_category_map")
+    stored.where(~F.col("duplicate")).select("category_id", "category_name") \
+        .write.mode("overwrite").parquet(f"{target}/categories.parquet")
+    remap = stored.select(F.col("category_id").alias("_old"), "keep_id")
+    projects = db["projects"]
+    rewritten = (projects.join(F.broadcast(remap), projects["category_id"] == remap["_old"], "left")
+                 .withColumn("category_id", F.coalesce(F.col("keep_id"), F.col("category_id")))
+                 .select(*S.PROJECTS.fieldNames()))
+    rewritten.write.mode("overwrite").parquet(f"{target}/projects.parquet")
+    return stored
+
+
 # ---------------------------------------------------------------- the incoming feed
 
 def conform_payment_feed(spark, root=None, feed=None) -> DataFrame:

@@ -125,3 +125,42 @@ def test_payment_versions(spark):
     got = sorted((r.payment_id, str(r.amount), r.status) for r in
                  V.payment_versions(spark.createDataFrame(pays, raw(S.PAYMENTS))).collect())
     assert got == [(1, "1.00", "kept"), (2, "1.00", "conflict"), (2, "9.00", "conflict")]
+
+
+def test_category_names_map_to_smallest_id(spark, tmp_path):
+    cats = [(1, "SEO"), (2, "Copywriting"), (8, "SEO"), (9, "seo")]
+    projects = [(i, None, uid(1), c, "t", "Completed", m("1.00"), d("2024-01-01"))
+                for i, c in enumerate([1, 8, 8, 9, None, 2])]
+    db = make_db(spark, projects=projects, categories=cats)
+    got = sorted(tuple(r) for r in V.dedupe_category_names(spark, db=db, target=str(tmp_path)).collect())
+    assert got == [(1, "SEO", 1, False, 1), (2, "Copywriting", 2, False, 1), (8, "SEO", 1, True, 2),
+                   (9, "seo", 9, False, 1)]
+    stored = spark.read.parquet(f"{tmp_path}/projects.parquet")
+    assert sorted(r.category_id or 0 for r in stored.collect()) == [0, 1, 1, 1, 2, 9]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (V.check_primary_key, V.CHECK_PRIMARY_KEY_SQL), (V.check_foreign_key, V.CHECK_FOREIGN_KEY_SQL),
+    (V.check_not_null, V.CHECK_NOT_NULL_SQL), (V.check_length, V.CHECK_LENGTH_SQL),
+    (V.check_uuid, V.CHECK_UUID_SQL), (V.dedupe_payment_feed, V.DEDUPE_PAYMENT_FEED_SQL),
+])
+def test_checks_match_reference_sql(spark, data_dir, job, sql, folder):
+    import os
+    from collections import Counter
+
+    import duckdb
+
+    root = f"{data_dir}/{folder}"
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} tables")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in ("payments", "projects", "freelancers", "categories", "client_accounts", "payment_feed"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
+
+    def naive(v):
+        return v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v
+
+    want = Counter(tuple(naive(v) for v in r) for r in con.execute(sql).fetchall())
+    assert Counter(tuple(r) for r in job(spark, root).collect()) == want

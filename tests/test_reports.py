@@ -155,3 +155,11 @@ def test_heavy_hitters_find_the_true_leaders(spark, data_dir):
     exact = rows(R.top_earners_first_k(spark, root, as_of="2026-06-30", k=3))
     approx = rows(R.top_earners_heavy_hitters_approx(spark, root, as_of="2026-06-30", k=3, capacity=2000))
     assert [r[0] for r in approx] == [r[0] for r in exact]
+
+
+def test_small_distinct_counts_are_exact(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    row = R.paid_freelancers_approx(spark, root, as_of="2026-06-30").first()
+    exact = R.paid_project_counts(spark, root, as_of="2026-06-30")
+    assert row.freelancers == exact.count()
+    assert row.exact_rows == exact.agg(F.sum("payment_count")).first()[0]
