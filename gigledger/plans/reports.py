@@ -729,3 +729,119 @@ def top_earners_heavy_hitters_approx(spark, root=None, as_of=None, status="Compl
         F.round("estimate", 2).alias("total_paid_estimate"),
         F.round("error", 2).alias("max_error"),
         F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank")).orderBy("rank")
+
+
+# ---------------------------------------------------------------- further marketplace views
+
+RATE_BAND_EARNINGS_SQL = f"""
+    SELECT CAST(floor(f.hourly_rate / 10) * 10 AS DECIMAL(10,2)) AS rate_band,
+           COUNT(*) AS freelancers,
+           CAST(SUM(t.total_paid) AS DECIMAL(20,2)) AS total_paid,
+           CAST(SUM(t.total_paid) / COUNT(*) AS DECIMAL(20,2)) AS mean_total
+    FROM ({_BY_FREELANCER}) t JOIN freelancers f ON t.freelancer_id = f.freelancer_id
+    WHERE f.hourly_rate IS NOT NULL
+    GROUP BY 1
+"""
+
+
+def rate_band_earnings(spark, root=None, as_of=None, status="Completed", months=12, band: int = 10,
+                       db=None) -> DataFrame:
+    """Paid freelancers and their totals per hourly-rate band (``band`` dollars wide).
+
+    Shows whether higher rates go with higher trailing-period earnings.
+    Freelancers without a rate are left out.
+    """
+    db = _db(spark, root, db)
+    totals = _by_freelancer(db, as_of, status, months)
+    rates = db["freelancers"].select("freelancer_id", "hourly_rate").where(F.col("hourly_rate").isNotNull())
+    banded = totals.join(rates, "freelancer_id", "inner").withColumn(
+        "rate_band", (F.floor(F.col("hourly_rate") / band) * band).cast("decimal(10,2)"))
+    return banded.groupBy("rate_band").agg(
+        F.count(F.lit(1)).alias("freelancers"),
+        F.sum("total_paid").cast(TOTAL).alias("total_paid"),
+        (F.sum("total_paid") / F.count(F.lit(1))).cast(TOTAL).alias("mean_total"))
+
+
+CLIENT_DEPENDENCE_SQL = f"""
+    WITH q AS (
+        SELECT f.freelancer_id, f.freelancer_name, lower(pr.client_id) AS ckey, p.amount
+        FROM payments p
+        JOIN projects pr ON p.project_id = pr.project_id
+        JOIN freelancers f ON lower(pr.freelancer_id) = lower(f.freelancer_id)
+        WHERE pr.status = 'Completed'
+          AND p.payment_date >= CAST(current_date - INTERVAL 12 MONTH AS DATE)),
+    per_client AS (
+        SELECT freelancer_id, freelancer_name, ckey, SUM(amount) AS paid FROM q GROUP BY ALL),
+    per_freelancer AS (
+        SELECT freelancer_id, freelancer_name, SUM(paid) AS total_paid,
+               COUNT(ckey) AS clients, MAX(CASE WHEN ckey IS NOT NULL THEN paid END) AS top_client_paid
+        FROM per_client GROUP BY ALL)
+    SELECT freelancer_id, freelancer_name, CAST(total_paid AS DECIMAL(20,2)) AS total_paid, clients,
+           CAST(top_client_paid AS DECIMAL(20,2)) AS top_client_paid,
+           CASE WHEN total_paid > 0 THEN CAST(top_client_paid AS DOUBLE) / CAST(total_paid AS DOUBLE) END
+               AS top_client_share
+    FROM per_freelancer
+"""
+
+
+def client_dependence(spark, root=None, as_of=None, status="Completed", months=12, db=None) -> DataFrame:
+    """Per paid freelancer: distinct paying clients and the share paid by the largest one.
+
+    A share near 1 flags a freelancer who depends on a single client.  Client
+    keys compare in lower case; projects without a client count towards the
+    total but not as a client.
+    """
+    db = _db(spark, root, db)
+    paid = project_totals(db, as_of, status, months,
+                          extra=(F.lower(F.col("client_id")).alias("ckey"),))
+    per_client = paid.groupBy("fkey", "ckey").agg(F.sum("total").alias("paid"))
+    per_key = per_client.groupBy("fkey").agg(
+        F.sum("paid").alias("total_paid"),
+        F.count("ckey").alias("clients"),
+        F.max(F.when(F.col("ckey").isNotNull(), F.col("paid"))).alias("top_client_paid"))
+    out = per_key.join(joins.freelancer_keys(db["freelancers"]), "fkey", "inner")
+    share = F.when(F.col("total_paid") > 0,
+                   F.col("top_client_paid").cast("double") / F.col("total_paid").cast("double"))
+    return out.select("freelancer_id", "freelancer_name",
+                      F.col("total_paid").cast(TOTAL).alias("total_paid"),
+                      F.col("clients").cast("bigint").alias("clients"),
+                      F.col("top_client_paid").cast(TOTAL).alias("top_client_paid"),
+                      share.alias("top_client_share"))
+
+
+FIRST_PAYMENT_DELAY_SQL = """
+    WITH first_paid AS (
+        SELECT project_id, MIN(payment_date) AS first_payment
+        FROM payments WHERE project_id IS NOT NULL AND payment_date IS NOT NULL GROUP BY project_id),
+    d AS (
+        SELECT pr.category_id, datediff('day', pr.start_date, fp.first_payment) AS delay
+        FROM first_paid fp JOIN projects pr ON fp.project_id = pr.project_id
+        WHERE pr.start_date IS NOT NULL)
+    SELECT d.category_id, c.category_name, COUNT(*) AS projects,
+           COUNT(*) FILTER (WHERE delay < 0) AS paid_before_start,
+           AVG(delay) AS mean_days, MAX(delay) AS max_days
+    FROM d LEFT JOIN categories c ON d.category_id = c.category_id
+    GROUP BY d.category_id, c.category_name
+"""
+
+
+def first_payment_delay(spark, root=None, db=None) -> DataFrame:
+    """Per category: paid projects, days from project start to first payment, and payments before start.
+
+    A negative delay (paid before the recorded start) is counted apart, as it
+    points at a wrong start date or an advance.
+    """
+    db = _db(spark, root, db, ("payments", "projects", "categories"))
+    first = (db["payments"].where(F.col("project_id").isNotNull() & F.col("payment_date").isNotNull())
+             .groupBy("project_id").agg(F.min("payment_date").alias("first_payment")))
+    proj = db["projects"].where(F.col("start_date").isNotNull()).select("project_id", "category_id", "start_date")
+    delays = first.join(proj, "project_id", "inner").select(
+        "category_id", F.datediff("first_payment", "start_date").alias("delay"))
+    agg = delays.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("projects"),
+        F.count_if(F.col("delay") < 0).alias("paid_before_start"),
+        F.avg("delay").alias("mean_days"),
+        F.max("delay").alias("max_days"))
+    cats = db["categories"].select("category_id", "category_name")
+    return agg.join(cats, "category_id", "left").select(
+        "category_id", "category_name", "projects", "paid_before_start", "mean_days", "max_days")

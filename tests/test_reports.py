@@ -139,6 +139,9 @@ def _oracle(root, sql):
     (R.payment_concentration, R.PAYMENT_CONCENTRATION_SQL),
     (R.unreported_payments, R.UNREPORTED_PAYMENTS_SQL),
     (R.name_total_percentiles, R.NAME_TOTAL_PERCENTILES_SQL),
+    (R.rate_band_earnings, R.RATE_BAND_EARNINGS_SQL),
+    (R.client_dependence, R.CLIENT_DEPENDENCE_SQL),
+    (R.first_payment_delay, R.FIRST_PAYMENT_DELAY_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_reports_match_reference_sql(spark, data_dir, job, sql, folder):
