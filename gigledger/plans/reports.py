@@ -369,6 +369,24 @@ def report_variant_diff(spark, root=None, as_of=None, status="Completed", months
     ).where(F.col("in_percentile") != F.col("in_ranked"))
 
 
+def _ranks_sql(as_of: str) -> str:
+    q = _BY_FREELANCER.replace("current_date", as_of)
+    return f"""SELECT lower(freelancer_id) AS freelancer_id, freelancer_name, total_paid,
+                      RANK() OVER (ORDER BY total_paid DESC NULLS LAST) AS rnk FROM ({q}) t"""
+
+
+RANK_CHANGES_SQL = f"""
+    WITH a AS ({_ranks_sql("CAST(current_date - INTERVAL 3 MONTH AS DATE)")}),
+    b AS ({_ranks_sql("current_date")})
+    SELECT coalesce(a.freelancer_id, b.freelancer_id) AS freelancer_id,
+           coalesce(a.freelancer_name, b.freelancer_name) AS freelancer_name,
+           a.rnk AS rnk_a, b.rnk AS rnk_b, a.total_paid AS total_a, b.total_paid AS total_b,
+           a.rnk - b.rnk AS change
+    FROM a FULL OUTER JOIN b ON a.freelancer_id = b.freelancer_id
+    WHERE a.rnk <= 10 OR b.rnk <= 10
+"""
+
+
 def rank_changes(spark, root=None, as_of_a=None, as_of_b=None, status="Completed", months=12, k=10,
                  db=None) -> DataFrame:
     """How each freelancer's rank moved between two dates, for those ranked ``k`` or better on either."""

@@ -226,6 +226,25 @@ def load(db: dict, target: str, mode: str = "overwrite", batch: str | None = Non
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, violations bigint, rows_written bigint")
 
 
+def _load_sql() -> str:
+    from gigledger.plans.validation import VALIDATE_MARKETPLACE_SQL
+
+    counts = " UNION ALL ".join(f"SELECT '{t}' AS table_name, {i} AS ord, COUNT(*) AS n FROM {t}"
+                                for i, t in enumerate(S.LOAD_ORDER))
+    return f"""
+    WITH v AS ({VALIDATE_MARKETPLACE_SQL}),
+    per AS (SELECT table_name, SUM(violations) AS violations FROM v GROUP BY table_name),
+    n AS ({counts})
+    SELECT n.table_name, n.n AS rows_in, CAST(coalesce(per.violations, 0) AS BIGINT) AS violations,
+           CASE WHEN (SELECT SUM(violations) FROM v) = 0 THEN n.n ELSE 0 END AS rows_written
+    FROM n LEFT JOIN per ON n.table_name = per.table_name
+    ORDER BY n.ord
+"""
+
+
+LOAD_MARKETPLACE_SQL = _load_sql()
+
+
 def load_marketplace(spark, root=None, target=None, mode: str = "overwrite", db=None) -> DataFrame:
     """Validate and store the five tables under ``target``, or store nothing on any violation."""
     db = db or read_marketplace(spark, root)
@@ -267,9 +286,10 @@ def assign_serial_keys(new_rows: DataFrame, stored: DataFrame | None, key: str =
     if stored is not None:
         top = stored.agg(F.max(key)).first()[0]
         start = 1 if top is None else int(top) + 1
-    cols = list(order)
+    cols = list(new_rows.columns)
+    ordering = list(order) + [c for c in cols if c not in order]
     distinct = new_rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    based = exclusive_prefix_sum(distinct, [F.asc_nulls_first(c) for c in cols], "_n", name="_base")
+    based = exclusive_prefix_sum(distinct, [F.asc_nulls_first(c) for c in ordering], "_n", name="_base")
     chunks = based.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / CHUNK))))
     n = int(new_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = chunks.repartition(n)
@@ -302,6 +322,29 @@ def number_accepted(accepted: DataFrame, start: int) -> DataFrame:
 APPEND_PAYMENT_FEED_STEPS = ("conform", "first delivery", "accept", "number", "append", "quarantine")
 
 
+def _append_feed_sql() -> str:
+    from gigledger.functions.conform import conform_sql
+
+    return f"""
+    WITH first AS (
+        SELECT * FROM payment_feed
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_at, amount NULLS FIRST,
+                                   payment_date NULLS FIRST, project_id NULLS FIRST) = 1),
+    c AS ({conform_sql("first")}),
+    ok AS (
+        SELECT * FROM c
+        WHERE problem IS NULL AND amount IS NOT NULL AND payment_date IS NOT NULL
+          AND (project_id IS NULL OR project_id IN (SELECT project_id FROM projects)))
+    SELECT (SELECT coalesce(MAX(payment_id), 0) FROM payments)
+               + ROW_NUMBER() OVER (ORDER BY received_at, event_id) AS payment_id,
+           event_id, project_id, amount, payment_date
+    FROM ok
+"""
+
+
+APPEND_PAYMENT_FEED_SQL = _append_feed_sql()
+
+
 def append_payment_feed(spark, root=None, target=None, feed=None, payments=None, projects=None) -> DataFrame:
     """Append accepted feed events to payments with consecutive ids; quarantine the rest.
 
@@ -363,6 +406,26 @@ def leaderboard_refresh(spark, root=None, target=None, as_of=None, status="Compl
     return stored.select("as_of", "freelancer_name", "total_paid", "project_count", "rnk")
 
 
+LEADERBOARD_HISTORY_SQL = """
+    WITH days AS (SELECT CAST(d AS DATE) AS as_of
+                  FROM generate_series(current_date - INTERVAL 6 DAY, current_date, INTERVAL 1 DAY) g(d)),
+    q AS (
+        SELECT days.as_of, f.freelancer_id, f.freelancer_name, p.project_id, p.amount
+        FROM days
+        JOIN payments p ON p.payment_date >= CAST(days.as_of - INTERVAL 12 MONTH AS DATE)
+        JOIN projects pr ON p.project_id = pr.project_id
+        JOIN freelancers f ON lower(pr.freelancer_id) = lower(f.freelancer_id)
+        WHERE pr.status = 'Completed'),
+    t AS (
+        SELECT as_of, lower(freelancer_id) AS freelancer_id, freelancer_name,
+               CAST(SUM(amount) AS DECIMAL(20,2)) AS total_paid, COUNT(DISTINCT project_id) AS project_count
+        FROM q GROUP BY as_of, freelancer_id, freelancer_name)
+    SELECT as_of, freelancer_id, freelancer_name, total_paid, project_count,
+           RANK() OVER (PARTITION BY as_of ORDER BY total_paid DESC NULLS LAST) AS rnk
+    FROM t QUALIFY rnk <= 10
+"""
+
+
 def leaderboard_history(spark, root=None, first=None, last=None, target=None, status="Completed",
                         months=12, k=10, db=None) -> DataFrame:
     """The ranked report for every day from ``first`` to ``last``, one partition per day.
@@ -466,6 +529,17 @@ def _current_state(spark, state_path: str):
     return spark.read.json(f"{state_path}/_current").first()["path"]
 
 
+MERGE_FREELANCER_DAILY_TOTALS_SQL = """
+    SELECT lower(pr.freelancer_id) AS freelancer_id, p.payment_date,
+           CAST(SUM(p.amount) AS DECIMAL(20,2)) AS total_paid, COUNT(*) AS payments
+    FROM payments p
+    JOIN projects pr ON p.project_id = pr.project_id
+    WHERE pr.status = 'Completed' AND p.payment_date IS NOT NULL AND pr.freelancer_id IS NOT NULL
+      AND lower(pr.freelancer_id) IN (SELECT lower(freelancer_id) FROM freelancers)
+    GROUP BY 1, 2
+"""
+
+
 def merge_freelancer_daily_totals(spark, root=None, target=None, status="Completed", batches=None,
                                   db=None) -> DataFrame:
     """Keep per-freelancer daily totals current by merging payment batches in turn.
@@ -487,6 +561,23 @@ def merge_freelancer_daily_totals(spark, root=None, target=None, status="Complet
 
 # ---------------------------------------------------------------- the whole batch job
 
+def _run_sql() -> str:
+    from gigledger.plans.validation import VALIDATE_MARKETPLACE_SQL
+
+    later = ("load_marketplace", "layout_payments_by_month", "layout_projects_by_status",
+             "layout_for_join", "top_earners_percentile", "top_earners_ranked")
+    rest = " UNION ALL ".join(f"SELECT '{n}', 0" for n in later)
+    return f"""
+    WITH v AS ({VALIDATE_MARKETPLACE_SQL})
+    SELECT 'validate_marketplace' AS stage, (SELECT COUNT(*) FROM v WHERE violations > 0) AS rows
+    UNION ALL {rest}
+"""
+
+
+# The whole run on tables that break rules: validation rows, then nothing stored.
+MARKETPLACE_RUN_DIRTY_SQL = _run_sql()
+
+
 def marketplace_run(spark, root=None, target=None, as_of=None, status="Completed", months=12, k=10,
                     buckets: int | None = None) -> DataFrame:
     """Validate, load, lay out, then store both top-earner reports; one row per stage.
@@ -525,6 +616,9 @@ def marketplace_run(spark, root=None, target=None, as_of=None, status="Completed
     return spark.createDataFrame([(s, int(r)) for s, r in stages], "stage string, rows bigint")
 
 
+APPEND_ROWS_SQL = "SELECT 0 AS rows_before, COUNT(*) AS rows_appended, COUNT(*) AS rows_after FROM payments"
+
+
 def append_rows_job(spark, root, target=None, rows_per_file: int = 5000) -> DataFrame:
     """Append the payments under ``root`` to the payments table at ``target``."""
     return append_rows(read_table(spark, root, "payments"), target or fresh_dir(spark, "append"),

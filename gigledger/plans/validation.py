@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gigledger import schema as S
-from gigledger.functions.conform import conform_feed
+from gigledger.functions.conform import conform_feed, conform_sql
 from gigledger.functions.dates import utc_date
 from gigledger.functions.keys import is_valid_uuid, match_key, normalized_uuid
 from gigledger.operators import integrity
@@ -148,6 +148,28 @@ def check_uuid(spark, root=None, db=None) -> DataFrame:
     return integrity.uuid_violations(_db(spark, root, db, tuple(S.UUID_COLUMNS)))
 
 
+def _validate_sql() -> str:
+    pairs = ", ".join(f"('{c}', '{t}', {i})" for i, (c, t) in enumerate(integrity.CHECKED_PAIRS))
+    return f"""
+    WITH pk AS ({CHECK_PRIMARY_KEY_SQL}), fk AS ({CHECK_FOREIGN_KEY_SQL}), nn AS ({CHECK_NOT_NULL_SQL}),
+    dom AS ({CHECK_STATUS_DOMAIN_SQL}), ln AS ({CHECK_LENGTH_SQL}), uu AS ({CHECK_UUID_SQL}),
+    found AS (
+        SELECT 'primary_key' AS check_name, table_name, SUM(occurrences) AS v FROM pk GROUP BY table_name
+        UNION ALL SELECT 'foreign_key', child_table, SUM(rows) FROM fk GROUP BY child_table
+        UNION ALL SELECT 'not_null', table_name, SUM(null_rows) FROM nn GROUP BY table_name
+        UNION ALL SELECT 'domain', 'projects', SUM(rows) FROM dom
+        UNION ALL SELECT 'length', table_name, SUM(violating_rows) FROM ln GROUP BY table_name
+        UNION ALL SELECT 'uuid', table_name, SUM(rows) FROM uu GROUP BY table_name),
+    pairs(check_name, table_name, ord) AS (VALUES {pairs})
+    SELECT p.check_name, p.table_name, CAST(coalesce(f.v, 0) AS BIGINT) AS violations
+    FROM pairs p LEFT JOIN found f ON p.check_name = f.check_name AND p.table_name = f.table_name
+    ORDER BY p.ord
+"""
+
+
+VALIDATE_MARKETPLACE_SQL = _validate_sql()
+
+
 def validate_marketplace(spark, root=None, db=None, existing=None) -> DataFrame:
     """Offending cells per check and table, zeros included: the gate before a load."""
     return integrity.violation_summary(_db(spark, root, db), existing)
@@ -155,6 +177,33 @@ def validate_marketplace(spark, root=None, db=None, existing=None) -> DataFrame:
 
 # ---------------------------------------------------------------- quarantine
 
+QUARANTINE_PROJECTS_SQL = f"""
+    WITH dup AS (SELECT project_id FROM projects WHERE project_id IS NOT NULL
+                 GROUP BY project_id HAVING COUNT(*) > 1),
+    r AS (
+        SELECT p.project_id,
+               coalesce((p.client_id IS NOT NULL AND NOT EXISTS
+                            (SELECT 1 FROM client_accounts c WHERE lower(c.client_id) = lower(p.client_id)))
+                     OR (p.freelancer_id IS NOT NULL AND NOT EXISTS
+                            (SELECT 1 FROM freelancers f WHERE lower(f.freelancer_id) = lower(p.freelancer_id)))
+                     OR (p.category_id IS NOT NULL AND NOT EXISTS
+                            (SELECT 1 FROM categories g WHERE g.category_id = p.category_id)), false) AS fk,
+               p.project_id IS NULL OR p.project_id IN (SELECT project_id FROM dup) AS k,
+               coalesce(length(rtrim(p.title, ' ')) > 100, false) AS ln,
+               p.title IS NULL OR p.status IS NULL OR p.budget IS NULL OR p.start_date IS NULL AS nn,
+               coalesce(p.status NOT IN ('Completed', 'In Progress'), false) AS st,
+               coalesce((p.client_id IS NOT NULL AND NOT regexp_full_match(p.client_id, '{S.UUID_PATTERN}'))
+                     OR (p.freelancer_id IS NOT NULL
+                         AND NOT regexp_full_match(p.freelancer_id, '{S.UUID_PATTERN}')), false) AS uu
+        FROM projects p)
+    SELECT project_id,
+           concat_ws(',', CASE WHEN fk THEN 'foreign_key' END, CASE WHEN k THEN 'key' END,
+                     CASE WHEN ln THEN 'length' END, CASE WHEN nn THEN 'not_null' END,
+                     CASE WHEN st THEN 'status' END, CASE WHEN uu THEN 'uuid' END) AS reasons
+    FROM r
+"""
+
+
 def project_reasons(db: dict) -> DataFrame:
     """Each projects row with the sorted, comma-joined names of the rules it breaks."""
     projects = db["projects"]
@@ -427,6 +476,20 @@ def conform_payment_feed(spark, root=None, feed=None) -> DataFrame:
     return conform_feed(_feed(spark, root, feed))
 
 
+LATE_FEED_EVENTS_SQL = f"""
+    WITH first AS (
+        SELECT * FROM payment_feed
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_at, amount NULLS FIRST,
+                                   payment_date NULLS FIRST, project_id NULLS FIRST) = 1),
+    c AS ({conform_sql("first")})
+    SELECT event_id, payment_date, CAST(received_at AS TIMESTAMP) AS received_at,
+           CAST(datediff('day', payment_date, CAST(timezone('UTC', received_at) AS DATE)) AS INTEGER) AS delay_days
+    FROM c
+    WHERE payment_date IS NOT NULL
+      AND datediff('day', payment_date, CAST(timezone('UTC', received_at) AS DATE)) > 2
+"""
+
+
 def late_feed_events(spark, root=None, days: int = 2, feed=None) -> DataFrame:
     """First deliveries that arrived more than ``days`` days after their payment date (UTC)."""
     first = conform_feed(first_deliveries(_feed(spark, root, feed)))

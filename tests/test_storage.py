@@ -108,8 +108,8 @@ def test_serial_keys_continue_after_stored_maximum(spark, golden):
                                  (5, m("1.00"), d("2024-01-02")), (1, None, None)],
                                 "project_id bigint, amount decimal(10,2), payment_date date")
     got = [tuple(r) for r in ST.assign_serial_keys(new, golden["payments"]).orderBy("payment_id").collect()]
-    assert got == [(11, None, 1, None), (12, d("2024-01-02"), None, m("1.00")),
-                   (13, d("2024-01-02"), 5, m("1.00")), (14, d("2024-01-02"), 5, m("1.00"))]
+    assert got == [(11, 1, None, None), (12, None, m("1.00"), d("2024-01-02")),
+                   (13, 5, m("1.00"), d("2024-01-02")), (14, 5, m("1.00"), d("2024-01-02"))]
 
 
 def test_feed_append_is_idempotent(spark, golden, tmp_path):
