@@ -149,22 +149,44 @@ CHECKED_PAIRS = (
 )
 
 
+def _row_rule_counts(db: dict) -> DataFrame:
+    """Offending cells of the row-level rules (not null, status, length, UUID form).
+
+    One aggregation per table counts every rule at once, so each table is read
+    once for all of them.
+    """
+    frames = []
+    for table in S.LOAD_ORDER:
+        rules = {"not_null": [F.col(c).isNull() for c in S.REQUIRED.get(table, ())],
+                 "length": [measured_length(F.col(c)) > n for c, n in S.MAX_LENGTH.get(table, {}).items()],
+                 "uuid": [F.col(c).isNotNull() & ~is_valid_uuid(F.col(c)) for c in S.UUID_COLUMNS.get(table, ())]}
+        if table == "projects":
+            rules["domain"] = [F.col("status").isNotNull() & ~F.col("status").isin(*S.STATUSES)]
+        aggs = []
+        for name, conds in rules.items():
+            if conds:
+                total = sum((F.count_if(c) for c in conds[1:]), F.count_if(conds[0]))
+                aggs.append(total.alias(name))
+        names = [a for a in rules if rules[a]]
+        stack = ", ".join(f"'{n}', `{n}`" for n in names)
+        frames.append(db[table].agg(*aggs).selectExpr(
+            f"stack({len(names)}, {stack}) AS (check_name, violations)", f"'{table}' AS table_name"))
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
 def violation_summary(db: dict, existing: dict | None = None) -> DataFrame:
-    """Offending cells per check and table, zeros included: the gate before a load."""
+    """Offending cells per check and table, zeros included: the gate before a load.
+
+    Keys and references need grouping and joins; all row-level rules of a
+    table come from one aggregation over it.
+    """
     spark = next(iter(db.values())).sparkSession
     parts = [
         primary_key_violations(db, existing).groupBy("table_name")
         .agg(F.sum("occurrences").alias("violations")).withColumn("check_name", F.lit("primary_key")),
         foreign_key_violations(db).groupBy(F.col("child_table").alias("table_name"))
         .agg(F.sum("rows").alias("violations")).withColumn("check_name", F.lit("foreign_key")),
-        not_null_violations(db).groupBy("table_name")
-        .agg(F.sum("null_rows").alias("violations")).withColumn("check_name", F.lit("not_null")),
-        status_violations(db["projects"]).agg(F.sum("rows").alias("violations"))
-        .select(F.lit("projects").alias("table_name"), "violations", F.lit("domain").alias("check_name")),
-        length_violations(db).groupBy("table_name")
-        .agg(F.sum("violating_rows").alias("violations")).withColumn("check_name", F.lit("length")),
-        uuid_violations(db).groupBy("table_name")
-        .agg(F.sum("rows").alias("violations")).withColumn("check_name", F.lit("uuid")),
+        _row_rule_counts(db),
     ]
     found = reduce(lambda a, b: a.unionByName(b), parts)
     pairs = spark.createDataFrame([(c, t, i) for i, (c, t) in enumerate(CHECKED_PAIRS)],

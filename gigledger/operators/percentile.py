@@ -49,16 +49,23 @@ def _kth(values: DataFrame, k: int, lo: int, hi: int) -> int:
     return lo
 
 
-def percentile_summary(df: DataFrame, col: str, levels, scale: int = 2):
+def stats_columns(col: str):
+    """The count, largest and smallest value aggregates that ``percentile_summary`` needs."""
+    return [F.count(col).alias("n"), F.max(col).alias("largest"), F.min(col).alias("smallest")]
+
+
+def percentile_summary(df: DataFrame, col: str, levels, scale: int = 2, stats=None):
     """Count, largest value and continuous percentiles of the non-null ``col`` values.
 
     Returns ``(n, largest, {level: float})``; with no values, ``largest`` and
     every percentile are None.  ``col`` holds decimals with ``scale`` places.
+    ``stats`` may carry the ``stats_columns`` values already observed while
+    the input was materialized, which saves a pass.
     """
     levels = [float(p) for p in levels]
     values = _cents(df, col, scale)
-    stats = df.agg(F.count(col).alias("n"), F.max(col).alias("largest"),
-                   F.min(col).alias("smallest")).first()
+    if stats is None:
+        stats = df.agg(*stats_columns(col)).first().asDict()
     n = int(stats["n"])
     if n == 0:
         return 0, None, {p: None for p in levels}

@@ -13,13 +13,13 @@ result of a job in DuckDB SQL over views named after the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gigledger.functions.keys import match_key
 from gigledger.operators import joins
 from gigledger.operators.filters import since, with_status
-from gigledger.operators.percentile import percentile_summary
+from gigledger.operators.percentile import percentile_summary, stats_columns
 from gigledger.operators.ranking import (first_k, positions, rank_desc, top_k_with_ties,
                                          top_k_with_ties_by)
 from gigledger.operators.totals import project_totals, totals_by_freelancer as _by_freelancer
@@ -71,6 +71,14 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _materialize_totals(df: DataFrame):
+    """Materialize name totals, observing their count, largest and smallest total on the way."""
+    scratch_root(df.sparkSession)
+    seen = Observation("totals")
+    stored = df.observe(seen, *stats_columns("total_paid")).checkpoint(eager=True)
+    return stored, seen.get
+
+
 # ---------------------------------------------------------------- building blocks
 
 QUALIFYING_PAYMENTS_SQL = _QUALIFYING
@@ -200,18 +208,18 @@ def sorted_totals(spark, root=None, as_of=None, status="Completed", months=12, d
 
 # ---------------------------------------------------------------- percentile report
 
-def thresholds(totals: DataFrame, p: float = 0.95):
+def thresholds(totals: DataFrame, p: float = 0.95, stats=None):
     """(groups, largest total, continuous percentile p) of the non-null totals."""
-    n, largest, values = percentile_summary(totals, "total_paid", [p])
+    n, largest, values = percentile_summary(totals, "total_paid", [p], stats=stats)
     return n, largest, values[float(p)]
 
 
 def _percentile_rows(db, as_of, status, months, p, k, approx: bool = False):
-    totals = _materialize(_by_name(db, as_of, status, months))
+    totals, stats = _materialize_totals(_by_name(db, as_of, status, months))
     if approx:
         n, largest, cut = approx_thresholds(totals, p)
     else:
-        n, largest, cut = thresholds(totals, p)
+        n, largest, cut = thresholds(totals, p, stats)
     if n == 0:
         return totals.limit(0), None
     keep = (F.col("total_paid") == F.lit(largest)) | (F.col("total_paid").cast("double") >= F.lit(cut))
@@ -253,8 +261,8 @@ EARNINGS_THRESHOLDS_SQL = f"""
 def earnings_thresholds(spark, root=None, as_of=None, status="Completed", months=12, p=0.95,
                         db=None) -> DataFrame:
     """The largest name total and the exact p-th percentile the percentile report cuts on."""
-    totals = _materialize(_by_name(_db(spark, root, db), as_of, status, months))
-    n, largest, cut = thresholds(totals, p)
+    totals, stats = _materialize_totals(_by_name(_db(spark, root, db), as_of, status, months))
+    n, largest, cut = thresholds(totals, p, stats)
     return spark.createDataFrame(
         [(n, largest, cut)], "groups bigint, max_total decimal(20,2), percentile_total double")
 
@@ -270,8 +278,8 @@ NAMES_AT_OR_ABOVE_PERCENTILE_SQL = f"""
 def names_at_or_above_percentile(spark, root=None, as_of=None, status="Completed", months=12, p=0.95,
                                  db=None) -> DataFrame:
     """Every name whose total reaches the p-th percentile of name totals; no row limit."""
-    totals = _materialize(_by_name(_db(spark, root, db), as_of, status, months))
-    n, _, cut = thresholds(totals, p)
+    totals, stats = _materialize_totals(_by_name(_db(spark, root, db), as_of, status, months))
+    n, _, cut = thresholds(totals, p, stats)
     if n == 0:
         return totals.limit(0)
     return totals.where(F.col("total_paid").cast("double") >= F.lit(cut))
@@ -290,9 +298,9 @@ NAME_TOTAL_PERCENTILES_SQL = f"""
 def name_total_percentiles(spark, root=None, as_of=None, status="Completed", months=12,
                            levels=DEFAULT_LEVELS, db=None) -> DataFrame:
     """Exact interpolated percentiles of the name totals for each level."""
-    totals = _materialize(_by_name(_db(spark, root, db), as_of, status, months))
+    totals, stats = _materialize_totals(_by_name(_db(spark, root, db), as_of, status, months))
     levels = sorted({float(p) for p in levels})
-    n, _, values = percentile_summary(totals, "total_paid", levels)
+    n, _, values = percentile_summary(totals, "total_paid", levels, stats=stats)
     return spark.createDataFrame([(p, values[p], n) for p in levels],
                                  "p double, value double, groups bigint")
 

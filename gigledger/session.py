@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app: str = "gigledger",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session tuned for the marketplace jobs.
 
     Adaptive execution re-plans joins and coalesces partitions at runtime, and
@@ -31,6 +31,9 @@ def build_session(master: str | None = None, app: str = "gigledger",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        # Takes effect only when this call starts the JVM (in local mode all tasks run there).
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
