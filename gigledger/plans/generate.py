@@ -242,3 +242,111 @@ def gen_projects_like(spark, root, seed: int = 42, as_of=None) -> DataFrame:
 def gen_payments_like(spark, root, seed: int = 42, as_of=None) -> DataFrame:
     sizes = sizes_like(spark, root)
     return gen_payments(spark, sizes["payments"], seed, as_of, sizes["projects"])
+
+
+# ---------------------------------------------------------------- the same values in DuckDB SQL
+
+def _h(row: str, tag: str, seed: int) -> str:
+    return f"CAST(('0x' || substr(md5(concat_ws(':', '{seed}', '{tag}', CAST({row} AS VARCHAR))), 1, 15)) AS BIGINT)"
+
+
+def _uuid_sql(row: str, tag: str, seed: int) -> str:
+    d = f"md5(concat_ws(':', '{seed}', '{tag}', CAST({row} AS VARCHAR)))"
+    return (f"concat(substr({d}, 1, 8), '-', substr({d}, 9, 4), '-4', substr({d}, 14, 3), '-', "
+            f"substr('89ab', CAST(('0x' || substr({d}, 17, 1)) AS INTEGER) % 4 + 1, 1), substr({d}, 18, 3), "
+            f"'-', substr({d}, 21, 12))")
+
+
+def _money_sql(h: str, lo: str, hi: str) -> str:
+    lo_c, hi_c = int(round(float(lo) * 100)), int(round(float(hi) * 100))
+    return f"CAST(({lo_c} + {h} % {hi_c - lo_c + 1}) / 100.0 AS DECIMAL(10,2))"
+
+
+def _date_sql(h: str, days: int = 1095) -> str:
+    return f"CAST(current_date - CAST({h} % {days + 1} AS INTEGER) AS DATE)"
+
+
+def _choice_sql(h: str, values) -> str:
+    items = ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+    return f"[{items}][{h} % {len(values)} + 1]"
+
+
+def _text_sql(row: str, kind: str, seed: int) -> str:
+    from gigledger.functions import synth as Y
+
+    def pick(values, part):
+        return _choice_sql(_h(row, f"{kind}.{part}", seed), values)
+
+    if kind == "company":
+        value = f"concat_ws(' ', {pick(Y.COMPANY_STEMS, 'stem')}, {pick(Y.COMPANY_SUFFIXES, 'suffix')})"
+    elif kind == "country":
+        value = pick(Y.COUNTRIES, "name")
+    elif kind == "email":
+        value = (f"lower({pick(Y.FIRST_NAMES, 'first')}) || '.' || CAST({_h(row, 'email.n', seed)} % 10000 AS VARCHAR)"
+                 f" || '@' || {pick(Y.MAIL_DOMAINS, 'domain')}")
+    elif kind == "person":
+        value = f"concat_ws(' ', {pick(Y.FIRST_NAMES, 'first')}, {pick(Y.LAST_NAMES, 'last')})"
+    else:
+        value = (f"concat_ws(' ', {pick(Y.PHRASE_VERBS, 'verb')}, {pick(Y.PHRASE_ADJECTIVES, 'adj')}, "
+                 f"{pick(Y.PHRASE_NOUNS, 'noun')})")
+    return f"substr({value}, 1, {50 if kind == 'country' else 100})"
+
+
+def _rows_sql(table: str, start: int = 0) -> str:
+    return (f"(SELECT unnest(range({start}, (SELECT COUNT(*) FROM {table}) + {start})) AS row_number) r")
+
+
+GEN_UUID_KEYS_SQL = f"SELECT row_number, {_uuid_sql('row_number', 'freelancer', 42)} AS uuid FROM {_rows_sql('freelancers')}"
+
+GEN_MONEY_SQL = (f"SELECT row_number, {_money_sql(_h('row_number', 'money', 42), '50.00', '2500.00')} AS amount "
+                 f"FROM {_rows_sql('payments')}")
+
+GEN_DATES_SQL = f"SELECT row_number, {_date_sql(_h('row_number', 'date', 42))} AS value FROM {_rows_sql('payments')}"
+
+GEN_CHOICE_SQL = (f"SELECT row_number, {_choice_sql(_h('row_number', 'choice', 42), S.STATUSES)} AS value "
+                  f"FROM {_rows_sql('projects')}")
+
+GEN_TEXT_SQL = f"SELECT row_number, {_text_sql('row_number', 'person', 42)} AS value FROM {_rows_sql('freelancers')}"
+
+GEN_PARENT_KEYS_SQL = f"""
+    WITH keys AS (SELECT project_id AS parent_key, ROW_NUMBER() OVER (ORDER BY project_id) - 1 AS idx
+                  FROM (SELECT DISTINCT project_id FROM projects WHERE project_id IS NOT NULL)),
+    draws AS (SELECT row_number, {_h('row_number', 'parent.project_id', 42)} % (SELECT COUNT(*) FROM keys) AS idx
+              FROM {_rows_sql('payments')})
+    SELECT draws.row_number, keys.parent_key FROM draws JOIN keys ON draws.idx = keys.idx
+"""
+
+GEN_CLIENT_ACCOUNTS_SQL = f"""
+    SELECT {_uuid_sql('row_number', 'client', 42)} AS client_id, {_text_sql('row_number', 'company', 42)} AS client_name,
+           {_text_sql('row_number', 'country', 42)} AS country, {_text_sql('row_number', 'email', 42)} AS email
+    FROM {_rows_sql('client_accounts')}
+"""
+
+GEN_FREELANCERS_SQL = f"""
+    SELECT {_uuid_sql('row_number', 'freelancer', 42)} AS freelancer_id,
+           {_text_sql('row_number', 'person', 42)} AS freelancer_name,
+           {_text_sql('row_number', 'email', 43)} AS email,
+           {_money_sql(_h('row_number', 'hourly_rate', 42), '10.00', '100.00')} AS hourly_rate
+    FROM {_rows_sql('freelancers')}
+"""
+
+GEN_PROJECTS_SQL = f"""
+    WITH n AS (SELECT (SELECT COUNT(*) FROM client_accounts) AS clients, (SELECT COUNT(*) FROM freelancers) AS fl)
+    SELECT row_number AS project_id,
+           {_uuid_sql(_h('row_number', 'project.client', 42) + ' % n.clients', 'client', 42)} AS client_id,
+           {_uuid_sql(_h('row_number', 'project.freelancer', 42) + ' % n.fl', 'freelancer', 42)} AS freelancer_id,
+           CAST({_h('row_number', 'project.category', 42)} % 7 + 1 AS BIGINT) AS category_id,
+           {_text_sql('row_number', 'phrase', 42)} AS title,
+           {_choice_sql(_h('row_number', 'project.status', 42), S.STATUSES)} AS status,
+           {_money_sql(_h('row_number', 'project.budget', 42), '200.00', '5000.00')} AS budget,
+           {_date_sql(_h('row_number', 'project.start', 42))} AS start_date
+    FROM {_rows_sql('projects', 1)}, n
+"""
+
+GEN_PAYMENTS_SQL = f"""
+    SELECT row_number AS payment_id,
+           CAST({_h('row_number', 'payment.project', 42)} % (SELECT COUNT(*) FROM projects) + 1 AS BIGINT) AS project_id,
+           {_money_sql(_h('row_number', 'payment.amount', 42), '50.00', '2500.00')} AS amount,
+           {_date_sql(_h('row_number', 'payment.date', 42))} AS payment_date
+    FROM {_rows_sql('payments', 1)}
+"""

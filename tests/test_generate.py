@@ -78,3 +78,23 @@ def test_loader_skew_pays_the_last_hundred_of_each_block(spark):
     pay = G.gen_payments(spark, 50000, 2, AS_OF, projects=50000, loader_skew=True)
     ids = pay.select("project_id").distinct().collect()
     assert len(ids) == 1000 and all(r.project_id % 5000 in set(range(4901, 5000)) | {0} for r in ids)
+
+
+import pytest
+
+
+@pytest.mark.parametrize("job,sql", [
+    (G.gen_payments_like, G.GEN_PAYMENTS_SQL), (G.gen_projects_like, G.GEN_PROJECTS_SQL),
+    (G.gen_freelancers_like, G.GEN_FREELANCERS_SQL), (G.gen_client_accounts_like, G.GEN_CLIENT_ACCOUNTS_SQL),
+    (G.gen_parent_keys_like, G.GEN_PARENT_KEYS_SQL), (G.gen_text_like, G.GEN_TEXT_SQL),
+])
+def test_generators_match_reference_sql(spark, data_dir, job, sql):
+    from collections import Counter
+
+    import duckdb
+
+    root = f"{data_dir}/sf0.001"
+    con = duckdb.connect()
+    for t in ("payments", "projects", "freelancers", "client_accounts"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
+    assert Counter(map(tuple, job(spark, root).collect())) == Counter(con.execute(sql).fetchall())
