@@ -164,3 +164,26 @@ def test_checks_match_reference_sql(spark, data_dir, job, sql, folder):
 
     want = Counter(tuple(naive(v) for v in r) for r in con.execute(sql).fetchall())
     assert Counter(tuple(r) for r in job(spark, root).collect()) == want
+
+
+def test_amount_rounding_matches_decimal_rounding(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = st.builds(lambda sign, whole, frac: f"{sign}{whole}.{frac}",
+                      st.sampled_from(["", "-", "+"]), st.integers(0, 99_999_999),
+                      st.text("0123456789", min_size=1, max_size=6))
+
+    @settings(max_examples=60, deadline=None)
+    @given(st.lists(texts, min_size=1, max_size=40))
+    def check(values):
+        feed = spark.createDataFrame([(i, 1, v, "2024-01-01", dt.datetime(2024, 1, 2)) for i, v in enumerate(values)],
+                                     raw(S.PAYMENT_FEED))
+        got = {r.event_id: r.amount for r in conform_feed(feed).collect()}
+        for i, v in enumerate(values):
+            want = Decimal(v).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            assert got[i] == (want if abs(want) < 100_000_000 else None)
+
+    check()

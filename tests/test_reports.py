@@ -166,3 +166,35 @@ def test_small_distinct_counts_are_exact(spark, data_dir):
     exact = R.paid_project_counts(spark, root, as_of="2026-06-30")
     assert row.freelancers == exact.count()
     assert row.exact_rows == exact.agg(F.sum("payment_count")).first()[0]
+
+
+def _plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_filters_reach_the_scans(spark, data_dir):
+    text = R.top_earners_ranked(spark, f"{data_dir}/sf0.01", as_of="2026-06-30")._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "GreaterThanOrEqual(payment_date,2025-06-30)" in text
+    assert "EqualTo(status,Completed)" in text
+
+
+def test_hot_project_is_summed_before_any_shuffle(spark):
+    # One made-up project receives a third of all payments.
+    freelancers = [(uid(i), f"F{i}", f"f{i}@mail.test", m("20.00")) for i in range(1, 31)]
+    projects = [(p, None, uid(1 + p % 30), 1, "t", "Completed", m("1.00"), d("2024-01-01")) for p in range(1, 301)]
+    payments = [(i, 1 if i % 3 == 0 else 1 + i % 300, m("1.25"), d("2024-05-01")) for i in range(1, 9001)]
+    db = make_db(spark, freelancers, projects, payments)
+    got = {r.freelancer_name: (r.total_paid, r.project_count) for r in
+           R.totals_by_freelancer(spark, db=db, as_of=AS_OF).collect()}
+    want = {}
+    proj_f = {p: 1 + p % 30 for p in range(1, 301)}
+    for _, p, amount, _ in payments:
+        f = f"F{proj_f[p]}"
+        total, projs = want.get(f, (Decimal("0"), set()))
+        want[f] = (total + amount, projs | {p})
+    assert got == {f: (t, len(ps)) for f, (t, ps) in want.items()}
+    text = _plan(R.top_earners_ranked(spark, db=db, as_of=AS_OF))
+    first_exchange = text.index("Exchange")
+    assert "HashAggregate" in text[first_exchange:], "payments must be partially aggregated before the shuffle"
