@@ -451,7 +451,6 @@ def dedupe_category_names(spark, root=None, target=None, db=None) -> DataFrame:
 
     Stores projects with ``category_id`` rewritten to the surviving id and the
     categories without the duplicate rows under ``target``; returns the mapping.
-    Categories are few, so the mapping joins projects as a broadcast.
     """
     db = _db(spark, root, db, ("categories", "projects"))
     target = target or fresh_dir(spark, "categories")
@@ -462,7 +461,7 @@ def dedupe_category_names(spark, root=None, target=None, db=None) -> DataFrame:
         .write.mode("overwrite").parquet(f"{target}/categories.parquet")
     remap = stored.select(F.col("category_id").alias("_old"), "keep_id")
     projects = db["projects"]
-    rewritten = (projects.join(F.broadcast(remap), projects["category_id"] == remap["_old"], "left")
+    rewritten = (projects.join(remap, projects["category_id"] == remap["_old"], "left")
                  .withColumn("category_id", F.coalesce(F.col("keep_id"), F.col("category_id")))
                  .select(*S.PROJECTS.fieldNames()))
     rewritten.write.mode("overwrite").parquet(f"{target}/projects.parquet")
