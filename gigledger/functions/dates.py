@@ -40,6 +40,21 @@ def cutoff(as_of=None, months: int = 12) -> Column:
     return months_before(as_of_col(as_of), months)
 
 
+def last_counted_day(paid: Column, months: int, last: Column) -> Column:
+    """The last report day, at most ``last``, whose trailing window holds a payment dated ``paid``.
+
+    A report for day d counts payments dated on or after ``months_before(d, months)``,
+    which rises with d, so each payment counts for every day up to one last day.
+    That day is ``paid`` plus ``months`` months, moved on by up to three days when
+    later days clip back onto ``paid`` (2023-02-28 counts for one-month reports up
+    to 2023-03-31).  Payments still counted on ``last`` get ``last`` itself.
+    """
+    base = F.add_months(paid, months)
+    clipped = [F.when(months_before(F.date_add(base, k), months) <= paid, 1).otherwise(0) for k in (1, 2, 3)]
+    return F.when(paid >= months_before(last, months), last).otherwise(
+        F.date_add(base, clipped[0] + clipped[1] + clipped[2]))
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gigledger import schema as S
 from gigledger.functions.conform import conform_feed
-from gigledger.functions.dates import cutoff, month_start
-from gigledger.functions.keys import normalized_uuid
+from gigledger.functions.dates import cutoff, last_counted_day, month_start, months_before
+from gigledger.functions.keys import match_key, normalized_uuid
 from gigledger.operators import integrity
-from gigledger.operators.ranking import exclusive_prefix_sum
+from gigledger.operators.joins import freelancer_keys
+from gigledger.operators.ranking import exclusive_prefix_sum, top_k_with_ties_by
 from gigledger.plans import reports
 from gigledger.plans.validation import first_deliveries
 from gigledger.session import fresh_dir
@@ -430,10 +431,14 @@ def leaderboard_history(spark, root=None, first=None, last=None, target=None, st
                         months=12, k=10, db=None) -> DataFrame:
     """The ranked report for every day from ``first`` to ``last``, one partition per day.
 
-    All days are computed in one job: each payment is paired with the days
-    whose window holds it (a payment counts from its date until ``months``
-    months later), so the work grows with the payments times the days a
-    payment stays in the window, never with all pairs of rows.
+    A day's window has a lower bound only, so a payment counts for every day
+    from ``first`` up to its last counted day, and a freelancer's total on day
+    d is the sum over payments whose last counted day is d or later.  All days
+    are computed in one job: payments are summed per project and last counted
+    day (one pass), a project counts up to the last counted day of its latest payment,
+    and a running sum per freelancer over descending days gives each day's
+    total.  The work before the per-day ranking grows with the payments plus
+    the freelancers times the days, never with the payments times the days.
     """
     db = db or read_marketplace(spark, root, reports.REPORT_TABLES)
     if last is None:
@@ -445,27 +450,30 @@ def leaderboard_history(spark, root=None, first=None, last=None, target=None, st
         last = dt.date.fromisoformat(last) if isinstance(last, str) else last
         first = last - dt.timedelta(days=6)
     first_day, last_day = F.lit(first).cast("date"), F.lit(last).cast("date")
-    pay = db["payments"].where(F.col("payment_date").isNotNull() & F.col("project_id").isNotNull()
-                               & (F.col("payment_date") >= F.add_months(first_day, -months)))
-    # A payment dated p counts for day d when add_months(d, -months) <= p, which
-    # holds for every day from ``first`` up to a few days past add_months(p, months)
-    # (month ends clip); only those days are generated, then checked exactly.
-    upper = F.least(last_day, F.date_add(F.add_months(F.col("payment_date"), months), 3))
-    days = F.when(upper >= first_day, F.sequence(first_day, upper)).otherwise(F.array().cast("array<date>"))
-    per_day = (pay.withColumn("as_of", F.explode(days))
-               .where(F.add_months(F.col("as_of"), -months) <= F.col("payment_date")))
-    paid = (per_day.groupBy("as_of", "project_id")
-            .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("payments")))
+    pay = (db["payments"]
+           .where(F.col("payment_date").isNotNull() & F.col("project_id").isNotNull()
+                  & (F.col("payment_date") >= months_before(first_day, months)))
+           .withColumn("day", last_counted_day(F.col("payment_date"), months, last_day))
+           .where(F.col("day") >= first_day))
+    per_project_day = pay.groupBy("project_id", "day").agg(F.sum("amount").alias("amount"))
     proj = (db["projects"].where((F.col("status") == F.lit(status)) & F.col("freelancer_id").isNotNull())
-            .select("project_id", F.lower("freelancer_id").alias("fkey")))
-    per_key = (paid.join(proj, "project_id").groupBy("as_of", "fkey")
-               .agg(F.sum("total").alias("total_paid"), F.count_distinct("project_id").alias("project_count")))
-    from gigledger.operators.joins import freelancer_keys
-    from gigledger.operators.ranking import top_k_with_ties_by
-
-    rows = (per_key.join(freelancer_keys(db["freelancers"]), "fkey")
-            .select("as_of", F.lower("freelancer_id").alias("freelancer_id"), "freelancer_name",
-                    F.col("total_paid").cast(S.TOTAL).alias("total_paid"),
+            .select("project_id", match_key(F.col("freelancer_id")).alias("fkey")))
+    # Amounts leave the window on their own last day; a project on its latest one.
+    latest = F.max("day").over(Window.partitionBy("project_id"))
+    steps = (per_project_day.join(proj, "project_id")
+             .select("fkey", "day", "amount", F.when(F.col("day") == latest, 1).otherwise(0).alias("projects"))
+             .groupBy("fkey", "day").agg(F.sum("amount").alias("amount"), F.sum("projects").alias("projects")))
+    later_first = Window.partitionBy("fkey").orderBy(F.desc("day"))
+    running = steps.select(
+        "fkey", "day",
+        F.sum("amount").over(later_first).alias("total_paid"),
+        F.sum("projects").over(later_first).alias("project_count"),
+        F.lead("day").over(later_first).alias("earlier_day"))
+    # Each step's totals hold for the days after the next earlier step up to its own day.
+    spans = F.sequence(F.coalesce(F.date_add(F.col("earlier_day"), 1), first_day), F.col("day"))
+    rows = (running.join(freelancer_keys(db["freelancers"]), "fkey")
+            .select(F.explode(spans).alias("as_of"), F.lower("freelancer_id").alias("freelancer_id"),
+                    "freelancer_name", F.col("total_paid").cast(S.TOTAL).alias("total_paid"),
                     F.col("project_count").cast("bigint").alias("project_count")))
     ranked = top_k_with_ties_by(rows, ["as_of"], "total_paid", k)
     path = f"{target or fresh_dir(spark, 'leaderboard')}/leaderboard_history"
@@ -478,8 +486,6 @@ def leaderboard_history(spark, root=None, first=None, last=None, target=None, st
 def daily_totals(payments: DataFrame, projects: DataFrame, freelancers: DataFrame,
                  status: str = "Completed") -> DataFrame:
     """Paid totals per freelancer (lower-case id) and payment day, no date cut."""
-    from gigledger.operators.joins import freelancer_keys
-
     pay = payments.where(F.col("payment_date").isNotNull() & F.col("project_id").isNotNull())
     per = (pay.groupBy("project_id", "payment_date")
            .agg(F.sum("amount").alias("t"), F.count(F.lit(1)).alias("n")))

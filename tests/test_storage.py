@@ -148,6 +148,40 @@ def test_history_equals_daily_reports(spark, golden, tmp_path):
         assert a == b
 
 
+@pytest.mark.parametrize("months", [1, 12])
+def test_history_equals_daily_reports_across_month_ends(spark, tmp_path, months):
+    """Every day of a range crossing clipped month ends, against the one-day report."""
+    freelancers = [(uid(i), f"F{i % 4}", f"f{i}@mail.test", m("20.00")) for i in range(1, 7)]
+    # Upper-case references must still find their freelancer.
+    projects = [(p, uid(100), uid(p % 6 + 1).upper() if p == 3 else uid(p % 6 + 1), 1, f"P{p}",
+                 "Completed" if p != 5 else "Cancelled", m("10.00"), d("2022-01-01")) for p in range(1, 9)]
+    dates = ["2023-01-28", "2023-01-29", "2023-01-31", "2023-02-28", "2023-03-01", "2023-03-31",
+             "2024-01-31", "2024-02-28", "2024-02-29", "2024-03-01", "2024-03-31", "2024-04-30", "2025-06-01"]
+    payments, pid = [], 0
+    for i, day in enumerate(dates):
+        for p in (i % 8 + 1, (i * 3) % 8 + 1):
+            pid += 1
+            payments.append((pid, p, m(f"{(i * 37) % 200 + 1}.25"), d(day)))
+    payments += [(pid + 1, 2, None, d("2024-03-01")), (pid + 1, 2, None, d("2024-03-01")),
+                 (pid + 2, 7, m("5.00"), None), (pid + 3, None, m("5.00"), d("2024-03-01"))]
+    db = make_db(spark, freelancers, projects, payments, [(uid(100), "C", "X", "c@mail.test")])
+    first, last = d("2024-02-26"), d("2024-04-02") if months == 1 else d("2025-04-02")
+    hist = ST.leaderboard_history(spark, db=db, first=first, last=last, months=months, k=3,
+                                  target=str(tmp_path))
+    got = {}
+    for r in hist.collect():
+        got.setdefault(r.as_of, set()).add((r.freelancer_name, r.total_paid, r.project_count, r.rnk))
+    step = dt.timedelta(days=1 if months == 1 else 17)
+    day, checked = first, 0
+    while day <= last:
+        want = {tuple(r) for r in R.top_earners_ranked(spark, db=db, as_of=day, months=months, k=3).collect()}
+        assert got.get(day, set()) == want, day
+        checked += bool(want)
+        day += step
+    assert checked > 10
+    assert min(got) >= first and max(got) <= last
+
+
 def test_merge_twice_changes_nothing(spark, golden, tmp_path):
     state = str(tmp_path / "state")
     args = (golden["projects"], golden["freelancers"])
