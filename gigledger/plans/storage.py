@@ -497,36 +497,71 @@ def daily_totals(payments: DataFrame, projects: DataFrame, freelancers: DataFram
             .agg(F.sum("t").cast(S.TOTAL).alias("total_paid"), F.sum("n").cast("bigint").alias("payments")))
 
 
+DAILY_TOTALS = "freelancer_id string, payment_date date, total_paid decimal(20,2), payments bigint"
+
+
+def _month_key(day):
+    return F.date_format(day, "yyyy-MM")
+
+
+def read_daily_totals(spark: SparkSession, state_path: str) -> DataFrame:
+    """The current per-freelancer daily totals stored at ``state_path``."""
+    current = _current_state(spark, state_path)
+    if current is None:
+        return spark.createDataFrame([], DAILY_TOTALS)
+    return _read_months(spark, [r.path for r in spark.read.parquet(f"{current}/_months").collect()])
+
+
+def _read_months(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], DAILY_TOTALS)
+    return spark.read.schema(DAILY_TOTALS).parquet(*paths)
+
+
 def merge_daily_totals(state_path: str, batch: DataFrame, projects: DataFrame, freelancers: DataFrame,
                        batch_name: str, status: str = "Completed") -> DataFrame:
     """Merge one batch of new payments into the stored per-freelancer daily totals.
 
-    The state keeps the names of merged batches; merging a batch again changes
-    nothing.  The new state is written to a fresh version folder and the
-    pointer file names the current one, so a stop mid-write leaves the old
-    state readable.
+    The totals are stored by payment month, and a merge rewrites only the
+    months its batch has payments in: the old rows of those months and the
+    batch's totals are summed per freelancer and day into a new version
+    folder, and a small listing maps every month to the folder holding its
+    current rows (untouched months keep their earlier folders).  The pointer
+    file names the current version only once that version is complete, so a
+    stop mid-merge leaves the old state readable.  The state keeps the names
+    of merged batches; merging a batch again changes nothing.
     """
     spark = batch.sparkSession
     current = _current_state(spark, state_path)
-    merged_names = set()
+    merged_names, months = set(), {}
     if current is not None:
         merged_names = {r[0] for r in spark.read.parquet(f"{current}/_batches").collect()}
+        months = {r.month: r.path for r in spark.read.parquet(f"{current}/_months").collect()}
     if batch_name in merged_names:
-        return spark.read.parquet(f"{current}/totals")
+        return _read_months(spark, list(months.values()))
+    # One row per calendar month with payments: a few hundred at most over decades.
+    touched = sorted(r[0] for r in batch.where(F.col("payment_date").isNotNull())
+                     .select(_month_key(F.col("payment_date"))).distinct().collect())
     delta = daily_totals(batch, projects, freelancers, status)
-    if current is None:
-        combined = delta
-    else:
-        old = spark.read.parquet(f"{current}/totals")
-        combined = (old.unionByName(delta).groupBy("freelancer_id", "payment_date")
-                    .agg(F.sum("total_paid").cast(S.TOTAL).alias("total_paid"),
-                         F.sum("payments").cast("bigint").alias("payments")))
+    old = _read_months(spark, [months[m] for m in touched if m in months])
+    combined = (old.unionByName(delta).groupBy("freelancer_id", "payment_date")
+                .agg(F.sum("total_paid").cast(S.TOTAL).alias("total_paid"),
+                     F.sum("payments").cast("bigint").alias("payments"))
+                .withColumn("month", _month_key(F.col("payment_date"))))
     version = f"{state_path}/v-{batch_id(batch_name, sorted(merged_names))}"
-    combined.write.mode("overwrite").parquet(f"{version}/totals")
+    combined.write.mode("overwrite").partitionBy("month").parquet(f"{version}/totals")
+    for m in touched:
+        # A month whose payments all fall on other projects writes no folder.
+        if _exists(spark, f"{version}/totals/month={m}"):
+            months[m] = f"{version}/totals/month={m}"
+        else:
+            months.pop(m, None)
+    spark.createDataFrame(sorted(months.items()), "month string, path string") \
+        .write.mode("overwrite").parquet(f"{version}/_months")
     spark.createDataFrame([(b,) for b in sorted(merged_names | {batch_name})], "name string") \
         .write.mode("overwrite").parquet(f"{version}/_batches")
     spark.createDataFrame([(version,)], "path string").write.mode("overwrite").json(f"{state_path}/_current")
-    return spark.read.parquet(f"{version}/totals")
+    return _read_months(spark, list(months.values()))
 
 
 def _current_state(spark, state_path: str):

@@ -182,6 +182,29 @@ def test_history_equals_daily_reports_across_month_ends(spark, tmp_path, months)
     assert min(got) >= first and max(got) <= last
 
 
+def test_merge_rewrites_only_the_months_of_its_batch(spark, golden, tmp_path):
+    state = str(tmp_path / "state")
+    args = (golden["projects"], golden["freelancers"])
+    pay = golden["payments"]
+    extra = spark.createDataFrame(
+        [(11, 1, None, d("2024-01-20")), (12, 1, m("7.00"), None), (12, 1, m("7.00"), None),
+         (13, 6, m("5.00"), d("2022-05-05")), (14, 3, m("1.00"), d("2024-02-01")),
+         (14, 3, m("1.00"), d("2024-02-01"))], raw(S.PAYMENTS))
+    ST.merge_daily_totals(state, pay.where("payment_id <= 6"), *args, "a")
+    first_months = {r.month: r.path for r in spark.read.parquet(f"{ST._current_state(spark, state)}/_months").collect()}
+    merged = ST.merge_daily_totals(state, extra, *args, "b")
+    later_months = {r.month: r.path for r in spark.read.parquet(f"{ST._current_state(spark, state)}/_months").collect()}
+    # The batch pays into January and February 2024 (and May 2022, on a project still in progress).
+    assert {m_ for m_ in later_months if later_months[m_] != first_months.get(m_)} == {"2024-01", "2024-02"}
+    assert "2022-05" not in later_months
+    ST.merge_daily_totals(state, pay.where("payment_id > 6"), *args, "c")
+    everything = pay.unionByName(extra)
+    want = sorted(map(tuple, ST.daily_totals(everything, *args).collect()))
+    assert sorted(map(tuple, ST.read_daily_totals(spark, state).collect())) == want
+    assert sorted(map(tuple, merged.collect())) == sorted(
+        map(tuple, ST.daily_totals(pay.where("payment_id <= 6").unionByName(extra), *args).collect()))
+
+
 def test_merge_twice_changes_nothing(spark, golden, tmp_path):
     state = str(tmp_path / "state")
     args = (golden["projects"], golden["freelancers"])
