@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gigledger.functions.dates import cutoff
 from gigledger.functions.keys import match_key
 from gigledger.operators import joins
 from gigledger.operators.filters import since, with_status
@@ -871,3 +872,101 @@ def first_payment_delay(spark, root=None, db=None) -> DataFrame:
     cats = db["categories"].select("category_id", "category_name")
     return agg.join(cats, "category_id", "left").select(
         "category_id", "category_name", "projects", "paid_before_start", "mean_days", "max_days")
+
+
+REPEAT_CLIENT_RATE_SQL = f"""
+    WITH paid AS (
+        SELECT project_id, MIN(payment_date) AS first_paid, MAX(payment_date) AS last_paid
+        FROM payments WHERE project_id IS NOT NULL AND payment_date IS NOT NULL GROUP BY project_id),
+    pp AS (
+        SELECT lower(pr.freelancer_id) AS fkey, lower(pr.client_id) AS ckey, paid.*
+        FROM paid JOIN projects pr ON paid.project_id = pr.project_id
+        WHERE pr.status = 'Completed' AND pr.freelancer_id IS NOT NULL),
+    pair AS (SELECT fkey, ckey, MIN(first_paid) AS earliest FROM pp WHERE ckey IS NOT NULL GROUP BY ALL),
+    per_key AS (
+        SELECT pp.fkey, COUNT(*) AS paid_projects,
+               COUNT(*) FILTER (WHERE pp.first_paid > pair.earliest) AS repeat_projects
+        FROM pp LEFT JOIN pair ON pp.fkey = pair.fkey AND pp.ckey = pair.ckey
+        WHERE pp.last_paid >= CAST(current_date - INTERVAL 12 MONTH AS DATE)
+        GROUP BY pp.fkey)
+    SELECT f.freelancer_id, f.freelancer_name, k.paid_projects, k.repeat_projects,
+           CAST(k.repeat_projects AS DOUBLE) / k.paid_projects AS repeat_rate
+    FROM per_key k JOIN freelancers f ON k.fkey = lower(f.freelancer_id)
+"""
+
+
+def repeat_client_rate(spark, root=None, as_of=None, status="Completed", months=12, db=None) -> DataFrame:
+    """Per freelancer: paid projects in the trailing period and the share that is repeat business.
+
+    A project is repeat business when its client (compared in lower case)
+    first paid another of the freelancer's projects on an earlier day, going
+    back over all payments; a project's first payment is its earliest one.
+    Paid projects are those with a payment on or after the cutoff, as in the
+    reports.  Projects without a client count as paid but never as repeat.
+
+    Everything is aggregation, one pass over payments: projects are counted
+    per freelancer, client and first-payment day, and per freelancer and
+    client the count on the earliest day is taken with ``min_by``; every other
+    project of the pair is a repeat.  Partial aggregation before each shuffle
+    keeps a pair holding a large share of all projects from filling one task.
+    """
+    db = _db(spark, root, db, ("payments", "projects", "freelancers"))
+    paid = (db["payments"].where(F.col("project_id").isNotNull() & F.col("payment_date").isNotNull())
+            .groupBy("project_id")
+            .agg(F.min("payment_date").alias("first_paid"), F.max("payment_date").alias("last_paid")))
+    proj = (with_status(db["projects"], status).where(F.col("freelancer_id").isNotNull())
+            .select("project_id", match_key(F.col("freelancer_id")).alias("fkey"),
+                    match_key(F.col("client_id")).alias("ckey")))
+    per_day = (paid.join(proj, "project_id", "inner")
+               .groupBy("fkey", "ckey", "first_paid")
+               .agg(F.count_if(F.col("last_paid") >= cutoff(as_of, months)).alias("n")))
+    per_pair = per_day.groupBy("fkey", "ckey").agg(
+        F.sum("n").alias("n"), F.min_by("n", "first_paid").alias("first_day_n"))
+    repeats = F.when(F.col("ckey").isNotNull(), F.col("n") - F.col("first_day_n")).otherwise(F.lit(0))
+    per_key = (per_pair.groupBy("fkey")
+               .agg(F.sum("n").alias("paid_projects"), F.sum(repeats).alias("repeat_projects"))
+               .where(F.col("paid_projects") > 0))
+    return per_key.join(joins.freelancer_keys(db["freelancers"]), "fkey", "inner").select(
+        "freelancer_id", "freelancer_name",
+        F.col("paid_projects").cast("bigint").alias("paid_projects"),
+        F.col("repeat_projects").cast("bigint").alias("repeat_projects"),
+        (F.col("repeat_projects").cast("double") / F.col("paid_projects")).alias("repeat_rate"))
+
+
+def category_price_bands(spark, root=None, status="Completed", accuracy: int = 10_000, db=None) -> DataFrame:
+    """Per category: budget quartiles of projects of ``status`` against what they were paid.
+
+    Each project's paid total covers all its payments.  ``paid_to_budget`` is
+    the category's paid total over its total budget, and ``over_budget``
+    counts projects paid more than their budget.  Projects with no or an
+    unknown category form their own rows, as in ``earnings_by_category``.
+    The quartiles are the smallest budgets with at least a quarter, half and
+    three quarters of the category's budgets at or below them, within a rank
+    error of ``1 / accuracy`` of the category's projects; their state stays
+    bounded however many projects a category holds.
+    """
+    db = _db(spark, root, db, ("payments", "projects", "categories"))
+    paid = (db["payments"].where(F.col("project_id").isNotNull()).groupBy("project_id")
+            .agg(F.sum("amount").alias("paid"), F.count(F.lit(1)).alias("payments")))
+    proj = with_status(db["projects"], status).select("project_id", "category_id", "budget")
+    rows = proj.join(paid, "project_id", "left")
+    q = F.percentile_approx("budget", [0.25, 0.5, 0.75], accuracy)
+    agg = rows.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("projects"),
+        F.count_if(F.col("payments") > 0).alias("paid_projects"),
+        q.alias("q"),
+        F.sum("budget").alias("total_budget"),
+        F.sum("paid").alias("total_paid"),
+        F.count_if(F.col("paid") > F.col("budget")).alias("over_budget"))
+    cats = db["categories"].select("category_id", "category_name")
+    ratio = F.when(F.col("total_budget") > 0,
+                   F.col("total_paid").cast("double") / F.col("total_budget").cast("double"))
+    return agg.join(cats, "category_id", "left").select(
+        "category_id", "category_name",
+        F.col("projects").cast("bigint").alias("projects"),
+        F.col("paid_projects").cast("bigint").alias("paid_projects"),
+        F.col("q")[0].alias("budget_p25"), F.col("q")[1].alias("budget_median"), F.col("q")[2].alias("budget_p75"),
+        F.col("total_budget").cast(TOTAL).alias("total_budget"),
+        F.col("total_paid").cast(TOTAL).alias("total_paid"),
+        ratio.alias("paid_to_budget"),
+        F.col("over_budget").cast("bigint").alias("over_budget"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import d, m, make_db, uid
+from gigledger import schema as S
 from gigledger.operators import percentile as P
 from gigledger.operators import ranking
 from gigledger.plans import reports as R
@@ -142,6 +143,7 @@ def _oracle(root, sql):
     (R.rate_band_earnings, R.RATE_BAND_EARNINGS_SQL),
     (R.client_dependence, R.CLIENT_DEPENDENCE_SQL),
     (R.first_payment_delay, R.FIRST_PAYMENT_DELAY_SQL),
+    (R.repeat_client_rate, R.REPEAT_CLIENT_RATE_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_reports_match_reference_sql(spark, data_dir, job, sql, folder):
@@ -198,3 +200,79 @@ def test_hot_project_is_summed_before_any_shuffle(spark):
     text = _plan(R.top_earners_ranked(spark, db=db, as_of=AS_OF))
     first_exchange = text.index("Exchange")
     assert "HashAggregate" in text[first_exchange:], "payments must be partially aggregated before the shuffle"
+
+
+def test_repeat_client_rate_small_cases(spark):
+    """Made-up projects: repeats need an earlier first payment by the same client, in any case."""
+    freelancers = [(uid(1), "Ann", "a@mail.test", m("30.00")), (uid(2), "Bo", "b@mail.test", m("30.00"))]
+
+    def project(pid, client, f, status="Completed"):
+        return (pid, client, uid(f), 1, f"P{pid}", status, m("100.00"), d("2023-01-01"))
+
+    c1, c2 = uid(101), uid(102)
+    projects = [project(1, c1, 1), project(2, c1.upper(), 1), project(3, c1, 1), project(4, c2, 1),
+                project(5, None, 1), project(6, None, 1), project(7, c1, 2), project(8, c1, 2),
+                project(9, c2, 2, "Cancelled")]
+    payments = [
+        (1, 1, m("10.00"), d("2023-03-01")),  # first for client 1, outside the period
+        (2, 2, m("10.00"), d("2024-08-01")),  # repeat (upper-case client key)
+        (3, 3, m("10.00"), d("2023-03-01")),  # same first day as project 1: not a repeat
+        (4, 3, m("10.00"), d("2024-09-01")),
+        (5, 4, m("10.00"), d("2024-09-01")),  # first for client 2
+        (6, 5, None, d("2024-09-02")),  # no client: paid, never a repeat
+        (7, 7, m("10.00"), d("2024-10-01")),
+        (8, 8, m("10.00"), d("2024-10-01")),  # same day as project 7: not a repeat
+        (9, 8, m("10.00"), d("2024-11-01")),
+        (10, 9, m("10.00"), d("2024-11-01")),  # cancelled project
+        (11, 6, m("10.00"), None),  # no date: never paid
+    ]
+    db = make_db(spark, freelancers, projects, payments, [(c1, "C1", "X", "c@mail.test")])
+    got = {r.freelancer_name: (r.paid_projects, r.repeat_projects, r.repeat_rate)
+           for r in R.repeat_client_rate(spark, db=db, as_of="2025-01-01").collect()}
+    assert got == {"Ann": (4, 1, 0.25), "Bo": (2, 0, 0.0)}
+
+
+def test_category_price_bands_match_brute_force(spark):
+    """Made-up projects over three categories, one unknown and one missing; quartiles by nearest rank."""
+    rnd = random.Random(7)
+    freelancers = [(uid(1), "Ann", "a@mail.test", m("30.00"))]
+    projects, payments, pid = [], [], 0
+    for i in range(1, 121):
+        cat = [1, 2, 3, 99, None][i % 5]
+        budget = Decimal(rnd.randint(100, 9_999)) / 4
+        status = "Completed" if i % 7 else "Cancelled"
+        projects.append((i, uid(100), uid(1), cat, f"P{i}", status, budget.quantize(Decimal("0.01")),
+                         d("2023-01-01")))
+        for _ in range(i % 3):
+            pid += 1
+            amount = None if pid % 11 == 0 else (Decimal(rnd.randint(1, 2_000)) * 2).quantize(Decimal("0.01"))
+            payments.append((pid, i, amount, d("2024-01-01")))
+    db = make_db(spark, freelancers, projects, payments)
+    got = {r.category_id: r for r in R.category_price_bands(spark, db=db).collect()}
+    names = {i + 1: n for i, n in enumerate(S.CATEGORY_NAMES)}
+    want_keys = set()
+    for cat in [1, 2, 3, 99, None]:
+        mine = [p for p in projects if p[3] == cat and p[5] == "Completed"]
+        if not mine:
+            continue
+        want_keys.add(cat)
+        budgets = sorted(p[6] for p in mine)
+        paid = {}
+        for _, proj, amount, _day in payments:
+            if any(p[0] == proj for p in mine):
+                paid.setdefault(proj, [])
+                paid[proj].append(amount)
+        totals = {k: (sum(a for a in v if a is not None) if any(a is not None for a in v) else None)
+                  for k, v in paid.items()}
+        r = got[cat]
+        n = len(budgets)
+        quart = [budgets[max(1, -(-n * q // 4)) - 1] for q in (1, 2, 3)]
+        assert (r.budget_p25, r.budget_median, r.budget_p75) == tuple(quart)
+        assert r.projects == n and r.paid_projects == len(paid)
+        assert r.category_name == names.get(cat)
+        assert r.total_budget == sum(budgets)
+        total_paid = sum(t for t in totals.values() if t is not None)
+        assert r.total_paid == total_paid
+        assert r.over_budget == sum(1 for p in mine if totals.get(p[0]) is not None and totals[p[0]] > p[6])
+        assert r.paid_to_budget == pytest.approx(float(total_paid) / float(sum(budgets)))
+    assert set(got) == want_keys
