@@ -70,6 +70,12 @@ def rank_desc(df: DataFrame, col: str, name: str = "rnk", by=()) -> DataFrame:
     computed within each group of those columns.
     """
     keys = list(by)
+    if not keys:
+        # The global ranks come from separate jobs over the distinct values;
+        # storing the rows once keeps them and the final join from recomputing
+        # the rows from their sources.
+        scratch_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     values = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_n"))
     if keys:
         # Groups are independent; the distinct values per group are few

@@ -398,23 +398,42 @@ RANK_CHANGES_SQL = f"""
 
 def rank_changes(spark, root=None, as_of_a=None, as_of_b=None, status="Completed", months=12, k=10,
                  db=None) -> DataFrame:
-    """How each freelancer's rank moved between two dates, for those ranked ``k`` or better on either."""
+    """How each freelancer's rank moved between two dates, for those ranked ``k`` or better on either.
+
+    Both dates' totals come from one pass over the payments dated on or after
+    the earlier cutoff, with one conditional sum per date; they are stored once
+    and each date is ranked from the stored totals.
+    """
+    from gigledger.functions.dates import as_of_col, months_before
+
     db = _db(spark, root, db)
     if as_of_a is None:
         # By default compare today's ranks with those three months earlier.
-        from gigledger.functions.dates import as_of_col, months_before
-
         as_of_a = months_before(as_of_col(as_of_b), 3)
-
-    def ranks(as_of, tag):
-        t = rank_desc(_by_freelancer(db, as_of, status, months), "total_paid")
+    cut = {"a": cutoff(as_of_a, months), "b": cutoff(as_of_b, months)}
+    pay = db["payments"].where(F.col("project_id").isNotNull()
+                               & (F.col("payment_date") >= F.least(cut["a"], cut["b"])))
+    counted = {t: F.col("payment_date") >= c for t, c in cut.items()}
+    per_project = pay.groupBy("project_id").agg(
+        *[F.sum(F.when(counted[t], F.col("amount"))).alias(f"total_{t}") for t in cut],
+        *[F.count_if(counted[t]).alias(f"n_{t}") for t in cut])
+    proj = (with_status(db["projects"], status).where(F.col("freelancer_id").isNotNull())
+            .select("project_id", match_key(F.col("freelancer_id")).alias("fkey")))
+    per_key = per_project.join(proj, "project_id").groupBy("fkey").agg(
+        *[F.sum(f"total_{t}").cast(TOTAL).alias(f"total_{t}") for t in cut],
+        *[F.sum(f"n_{t}").alias(f"n_{t}") for t in cut])
+    totals = _materialize(per_key.join(joins.freelancer_keys(db["freelancers"]), "fkey", "inner"))
+
+    def ranks(tag):
+        t = rank_desc(totals.where(F.col(f"n_{tag}") > 0)
+                      .select("freelancer_id", "freelancer_name", F.col(f"total_{tag}").alias("total_paid")),
+                      "total_paid")
         return t.select(F.lower("freelancer_id").alias("freelancer_id"),
                         F.col("freelancer_name").alias(f"name_{tag}"),
                         F.col("rnk").alias(f"rnk_{tag}"),
                         F.col("total_paid").alias(f"total_{tag}"))
 
-    a, b = ranks(as_of_a, "a"), ranks(as_of_b, "b")
-    both = a.join(b, "freelancer_id", "full_outer")
+    both = ranks("a").join(ranks("b"), "freelancer_id", "full_outer")
     return (both.where((F.col("rnk_a") <= k) | (F.col("rnk_b") <= k))
             .select("freelancer_id",
                     F.coalesce("name_a", "name_b").alias("freelancer_name"),

@@ -276,3 +276,25 @@ def test_category_price_bands_match_brute_force(spark):
         assert r.over_budget == sum(1 for p in mine if totals.get(p[0]) is not None and totals[p[0]] > p[6])
         assert r.paid_to_budget == pytest.approx(float(total_paid) / float(sum(budgets)))
     assert set(got) == want_keys
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rank_changes_match_two_separate_rankings(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} tables")
+    a_day, b_day, k = "2026-03-31", "2026-09-30", 10
+
+    def ranks(day):
+        return {r.freelancer_id.lower(): (r.freelancer_name, r.rnk, r.total_paid)
+                for r in R.freelancer_earnings_rank(spark, root, as_of=day).collect()}
+
+    a, b = ranks(a_day), ranks(b_day)
+    want = Counter()
+    for fid in set(a) | set(b):
+        ra, rb = a.get(fid, (None, None, None)), b.get(fid, (None, None, None))
+        if (ra[1] is not None and ra[1] <= k) or (rb[1] is not None and rb[1] <= k):
+            change = ra[1] - rb[1] if ra[1] is not None and rb[1] is not None else None
+            want[(fid, ra[0] or rb[0], ra[1], rb[1], ra[2], rb[2], change)] += 1
+    got = Counter(tuple(r) for r in R.rank_changes(spark, root, as_of_a=a_day, as_of_b=b_day, k=k).collect())
+    assert got == want and len(want) >= k
