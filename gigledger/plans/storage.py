@@ -8,6 +8,7 @@ adding it twice, and a failed write commits nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -443,13 +444,13 @@ def leaderboard_history(spark, root=None, first=None, last=None, target=None, st
     db = db or read_marketplace(spark, root, reports.REPORT_TABLES)
     if last is None:
         last = spark.range(1).select(F.current_date()).first()[0]
+    last = _as_date(last)
     if first is None:
         # By default the week ending on ``last``.
-        import datetime as dt
-
-        last = dt.date.fromisoformat(last) if isinstance(last, str) else last
         first = last - dt.timedelta(days=6)
     first_day, last_day = F.lit(first).cast("date"), F.lit(last).cast("date")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    days = (_as_date(last) - _as_date(first)).days + 1
     pay = (db["payments"]
            .where(F.col("payment_date").isNotNull() & F.col("project_id").isNotNull()
                   & (F.col("payment_date") >= months_before(first_day, months)))
@@ -462,6 +463,11 @@ def leaderboard_history(spark, root=None, first=None, last=None, target=None, st
     latest = F.max("day").over(Window.partitionBy("project_id"))
     steps = (per_project_day.join(proj, "project_id")
              .select("fkey", "day", "amount", F.when(F.col("day") == latest, 1).otherwise(0).alias("projects"))
+             # Each step becomes one row per day after this shuffle, so its partition
+             # count is fixed here: sized by the step rows, adaptive execution would
+             # leave a few tasks to expand them all.  A freelancer has at most one
+             # step per day, so no key holds more than the days of the window.
+             .repartition(n, "fkey")
              .groupBy("fkey", "day").agg(F.sum("amount").alias("amount"), F.sum("projects").alias("projects")))
     later_first = Window.partitionBy("fkey").orderBy(F.desc("day"))
     running = steps.select(
@@ -477,12 +483,20 @@ def leaderboard_history(spark, root=None, first=None, last=None, target=None, st
                     F.col("project_count").cast("bigint").alias("project_count")))
     ranked = top_k_with_ties_by(rows, ["as_of"], "total_paid", k)
     path = f"{target or fresh_dir(spark, 'leaderboard')}/leaderboard_history"
-    (ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # The ranked rows are few, but each day is its own file: spread the days over
+    # tasks.  Ranges keep a day in one task and, unlike hashing on the day again,
+    # are not folded into the ranking's own shuffle, which may be coalesced to one task.
+    (ranked.repartitionByRange(max(1, min(n, days)), "as_of")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("as_of").parquet(path))
     return spark.read.parquet(path).select("as_of", "freelancer_id", "freelancer_name", "total_paid",
                                            "project_count", "rnk")
 
 
+def _as_date(day):
+    return dt.date.fromisoformat(day) if isinstance(day, str) else day
+
+
 def daily_totals(payments: DataFrame, projects: DataFrame, freelancers: DataFrame,
                  status: str = "Completed") -> DataFrame:
     """Paid totals per freelancer (lower-case id) and payment day, no date cut."""
