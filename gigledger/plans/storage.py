@@ -563,7 +563,11 @@ def merge_daily_totals(state_path: str, batch: DataFrame, projects: DataFrame, f
                      F.sum("payments").cast("bigint").alias("payments"))
                 .withColumn("month", _month_key(F.col("payment_date"))))
     version = f"{state_path}/v-{batch_id(batch_name, sorted(merged_names))}"
-    combined.write.mode("overwrite").partitionBy("month").parquet(f"{version}/totals")
+    # Ranges on (month, freelancer) keep each task to few month folders while a
+    # busy month is still written by several tasks.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (combined.repartitionByRange(n, "month", "freelancer_id", "payment_date")
+     .write.mode("overwrite").partitionBy("month").parquet(f"{version}/totals"))
     for m in touched:
         # A month whose payments all fall on other projects writes no folder.
         if _exists(spark, f"{version}/totals/month={m}"):

@@ -61,8 +61,14 @@ def read_by_month(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_by_status(projects: DataFrame, path: str, mode: str = "ignore") -> None:
-    """Store projects partitioned by status, values exactly as stored (null kept)."""
-    (projects.repartition("status").write.mode(mode)
+    """Store projects partitioned by status, values exactly as stored (null kept).
+
+    There are only a few statuses and one can hold most projects, so rows are
+    range-partitioned on (status, project_id): a common status is written by
+    several tasks, and each task writes few status folders.
+    """
+    n = int(projects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (projects.repartitionByRange(n, "status", "project_id").write.mode(mode)
      .partitionBy("status").parquet(path))
 
 
