@@ -25,7 +25,7 @@ from gigledger import schema as S
 from gigledger.functions.dates import month_start
 
 MONTH_SCHEMA = T.StructType(S.PAYMENTS.fields + [T.StructField("payment_month", T.DateType(), True)])
-# Tasks per bucket when spreading a bucket's rows before a bucketed write.
+# Write tasks per bucket on average when spreading rows before a bucketed write.
 SALT = 4
 
 
@@ -84,10 +84,17 @@ def bucket_of(key: str, buckets: int):
 
 
 def _spread(df: DataFrame, key: str, buckets: int, salt_by: str | None) -> DataFrame:
+    """Rows grouped by bucket for the write, a hot bucket split over several tasks.
+
+    The salt hashes ``salt_by`` with the row's position in its input split, so
+    it differs even between identical copies of one row.  Range partitioning on
+    (bucket, salt) cuts its ranges by sampled row counts, so a bucket holding a
+    third of all rows gets about a third of the write tasks.
+    """
     if salt_by is None:
         return df.repartition(buckets, key)
     salted = (df.withColumn("_bucket", bucket_of(key, buckets))
-              .withColumn("_salt", F.pmod(F.hash(F.col(salt_by)), F.lit(SALT))))
+              .withColumn("_salt", F.xxhash64(F.col(salt_by), F.monotonically_increasing_id())))
     return salted.repartitionByRange(buckets * SALT, "_bucket", "_salt").drop("_bucket", "_salt")
 
 

@@ -213,3 +213,19 @@ def test_merge_twice_changes_nothing(spark, golden, tmp_path):
     twice = ST.merge_daily_totals(state, golden["payments"].where("payment_id > 5"), *args, "b")
     full = ST.daily_totals(golden["payments"], *args)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_bucketed_write_splits_a_bucket_of_identical_copies(spark, tmp_path):
+    import decimal
+
+    # Made-up payments: one payment copied 300 times, beside 600 distinct ones.
+    copy = (1, 5, decimal.Decimal("12.50"), dt.date(2026, 1, 2))
+    rows = [copy] * 300 + [(i, i % 50 + 10, decimal.Decimal(i) / 4, dt.date(2026, 1, 3)) for i in range(2, 602)]
+    df = spark.createDataFrame(rows, S.PAYMENTS).repartition(4)
+    path = tmp_path / "bucketed"
+    table = layout.write_bucketed(df, layout.unique_table_name("copies"), str(path), "project_id", 4,
+                                  salt_by="payment_id")
+    assert sorted(map(tuple, spark.table(table).collect())) == sorted(rows)
+    per_file = [spark.read.parquet(str(f)).where("payment_id = 1").count() for f in path.glob("*.parquet")]
+    assert sum(per_file) == 300
+    assert max(per_file) < 300
