@@ -44,12 +44,13 @@ def write_by_month(payments: DataFrame, path: str, mode: str = "ignore",
                    rows_per_file: int = 5_000_000) -> None:
     """Store payments partitioned by ``payment_month``; ``ignore`` keeps an existing table.
 
-    Rows are range-partitioned on (month, payment_id) first, so a busy month
-    is written by several tasks and each task writes few month folders.
+    Rows are range-partitioned on (month, payment_id, row position) first, so
+    a busy month is written by several tasks and each task writes few month
+    folders.  The position splits even many copies of one payment.
     """
-    df = with_payment_month(payments)
+    df = with_payment_month(payments).withColumn("_pos", F.monotonically_increasing_id())
     n = int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, "payment_month", "payment_id")
+    (df.repartitionByRange(n, "payment_month", "payment_id", "_pos").drop("_pos")
      .sortWithinPartitions("payment_month", "payment_date")
      .write.mode(mode).option("maxRecordsPerFile", rows_per_file)
      .partitionBy("payment_month").parquet(path))
