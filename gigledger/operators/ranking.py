@@ -63,32 +63,23 @@ def positions(df: DataFrame, order, name: str = "position", start: int = 1) -> D
     return out.withColumn(name, (F.col("_before") + F.lit(start)).cast("bigint")).drop("_before")
 
 
-def rank_desc(df: DataFrame, col: str, name: str = "rnk", by=()) -> DataFrame:
+def rank_desc(df: DataFrame, col: str, name: str = "rnk") -> DataFrame:
     """Tie-aware descending rank of every row: one plus the rows with a larger value.
 
-    Nulls rank after every value and share one rank.  With ``by``, ranks are
-    computed within each group of those columns.
+    Nulls rank after every value and share one rank.  The ranks are computed
+    over the distinct values with their counts, so a value shared by many rows
+    is one row, and numbered with a range-partitioned prefix sum instead of a
+    single-partition window.
     """
-    keys = list(by)
-    if not keys:
-        # The global ranks come from separate jobs over the distinct values;
-        # storing the rows once keeps them and the final join from recomputing
-        # the rows from their sources.
-        scratch_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    values = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_n"))
-    if keys:
-        # Groups are independent; the distinct values per group are few
-        # compared with the rows, so a per-group window over them is bounded.
-        w = (Window.partitionBy(*keys).orderBy(F.desc_nulls_last(col))
-             .rowsBetween(Window.unboundedPreceding, -1))
-        ranked = values.withColumn(name, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("bigint"))
-    else:
-        ranked = exclusive_prefix_sum(values, [F.desc_nulls_last(col)], "_n", name="_before")
-        ranked = ranked.withColumn(name, (F.col("_before") + 1).cast("bigint")).drop("_before")
-    ranked = ranked.drop("_n")
-    cond = [df[k].eqNullSafe(ranked[k]) for k in keys] + [df[col].eqNullSafe(ranked[col])]
-    return df.join(ranked, cond, "inner").select(df["*"], ranked[name])
+    # The ranks come from separate jobs over the distinct values; storing the
+    # rows once keeps them and the final join from recomputing the rows from
+    # their sources.
+    scratch_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
+    values = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = exclusive_prefix_sum(values, [F.desc_nulls_last(col)], "_n", name="_before")
+    ranked = ranked.withColumn(name, (F.col("_before") + 1).cast("bigint")).drop("_before", "_n")
+    return df.join(ranked, df[col].eqNullSafe(ranked[col]), "inner").select(df["*"], ranked[name])
 
 
 def top_k_with_ties(df: DataFrame, col: str, k: int, name: str = "rnk") -> DataFrame:
