@@ -25,10 +25,13 @@ def payments_with_projects(payments: DataFrame, projects: DataFrame) -> DataFram
         "freelancer_id", "status", "start_date")
 
 
-def freelancer_keys(freelancers: DataFrame) -> DataFrame:
-    """Freelancers with the lower-case key their references are matched on."""
+def freelancer_keys(freelancers: DataFrame, *details: str) -> DataFrame:
+    """Freelancers with the lower-case key their references are matched on.
+
+    ``details`` names further freelancer columns to keep.
+    """
     return freelancers.select(
-        match_key(F.col("freelancer_id")).alias("fkey"), "freelancer_id", "freelancer_name")
+        match_key(F.col("freelancer_id")).alias("fkey"), "freelancer_id", "freelancer_name", *details)
 
 
 def projects_with_freelancers(projects: DataFrame, freelancers: DataFrame) -> DataFrame:

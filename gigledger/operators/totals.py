@@ -45,14 +45,14 @@ def _per_key(projects_paid: DataFrame, by=("fkey",)) -> DataFrame:
 
 
 def totals_by_freelancer(db: dict, as_of=None, status: str = "Completed", months: int = 12,
-                         with_payment_count: bool = False) -> DataFrame:
+                         with_payment_count: bool = False, details=()) -> DataFrame:
     """Total paid and paid-project count per freelancer with a qualifying payment.
 
     Namesakes stay separate rows.  Freelancers without a qualifying payment
-    are absent.
+    are absent.  ``details`` names further freelancer columns to carry along.
     """
     per_key = _per_key(project_totals(db, as_of, status, months))
-    out = per_key.join(freelancer_keys(db["freelancers"]), "fkey", "inner")
+    out = per_key.join(freelancer_keys(db["freelancers"], *details), "fkey", "inner")
     cols = [
         "freelancer_id", "freelancer_name",
         F.col("total_paid").cast(TOTAL).alias("total_paid"),
@@ -60,7 +60,7 @@ def totals_by_freelancer(db: dict, as_of=None, status: str = "Completed", months
     ]
     if with_payment_count:
         cols.append(F.col("payment_count").cast("bigint").alias("payment_count"))
-    return out.select(*cols)
+    return out.select(*cols, *details)
 
 
 def totals_by_name(db: dict, as_of=None, status: str = "Completed", months: int = 12) -> DataFrame:

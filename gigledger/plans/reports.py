@@ -798,9 +798,8 @@ def rate_band_earnings(spark, root=None, as_of=None, status="Completed", months=
     Freelancers without a rate are left out.
     """
     db = _db(spark, root, db)
-    totals = _by_freelancer(db, as_of, status, months)
-    rates = db["freelancers"].select("freelancer_id", "hourly_rate").where(F.col("hourly_rate").isNotNull())
-    banded = totals.join(rates, "freelancer_id", "inner").withColumn(
+    totals = _by_freelancer(db, as_of, status, months, details=("hourly_rate",))
+    banded = totals.where(F.col("hourly_rate").isNotNull()).withColumn(
         "rate_band", (F.floor(F.col("hourly_rate") / band) * band).cast("decimal(10,2)"))
     return banded.groupBy("rate_band").agg(
         F.count(F.lit(1)).alias("freelancers"),
