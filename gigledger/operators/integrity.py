@@ -126,15 +126,21 @@ def length_violations(db: dict, limits=S.MAX_LENGTH) -> DataFrame:
 
 
 def uuid_violations(db: dict, columns=S.UUID_COLUMNS) -> DataFrame:
-    """Distinct non-null values not in hyphenated 8-4-4-4-12 hex form, with row counts."""
+    """Distinct non-null values not in hyphenated 8-4-4-4-12 hex form, with row counts.
+
+    A table's UUID columns are unpivoted into (column, value) pairs, so each
+    table is scanned once however many such columns it has.
+    """
     spark = next(iter(db.values())).sparkSession
     frames = []
     for table, cols in columns.items():
-        for c in cols:
-            frames.append(
-                db[table].where(F.col(c).isNotNull() & ~is_valid_uuid(F.col(c)))
-                .groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-                .select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "value", "rows"))
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                    for c in cols]))
+        frames.append(
+            db[table].select(cells.alias("cell")).select("cell.*")
+            .where(F.col("value").isNotNull() & ~is_valid_uuid(F.col("value")))
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(table).alias("table_name"), "column_name", "value", "rows"))
     return _union(frames, "table_name string, column_name string, value string, rows bigint", spark)
 
 
