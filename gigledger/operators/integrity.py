@@ -62,8 +62,11 @@ def _parent_keys(parent: DataFrame, col: str) -> DataFrame:
     return parent.select(key.alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
 
 
-def foreign_key_violations(db: dict, references=S.FOREIGN_KEYS) -> DataFrame:
-    """Non-null references naming no parent row: one row per distinct value with its row count."""
+def foreign_key_violations(db: dict, references=S.FOREIGN_KEYS, existing: dict | None = None) -> DataFrame:
+    """Non-null references naming no parent row: one row per distinct value with its row count.
+
+    With ``existing`` (table name -> stored table), stored parents count too.
+    """
     spark = next(iter(db.values())).sparkSession
     frames = []
     for child, col, parent, pcol in references:
@@ -74,6 +77,8 @@ def foreign_key_violations(db: dict, references=S.FOREIGN_KEYS) -> DataFrame:
         key = match_key(F.col(col)) if isinstance(dtype, T.StringType) else F.col(col)
         values = values.withColumn("_pk", key)
         missing = values.join(_parent_keys(db[parent], pcol), "_pk", "left_anti")
+        if existing and parent in existing:
+            missing = missing.join(_parent_keys(existing[parent], pcol), "_pk", "left_anti")
         frames.append(missing.select(
             F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
             F.col(col).cast("string").alias("value"), F.col("rows").cast("bigint").alias("rows")))
@@ -190,7 +195,7 @@ def violation_summary(db: dict, existing: dict | None = None) -> DataFrame:
     parts = [
         primary_key_violations(db, existing).groupBy("table_name")
         .agg(F.sum("occurrences").alias("violations")).withColumn("check_name", F.lit("primary_key")),
-        foreign_key_violations(db).groupBy(F.col("child_table").alias("table_name"))
+        foreign_key_violations(db, existing=existing).groupBy(F.col("child_table").alias("table_name"))
         .agg(F.sum("rows").alias("violations")).withColumn("check_name", F.lit("foreign_key")),
         _row_rule_counts(db),
     ]

@@ -2,86 +2,46 @@
 
 ``percentile_cont(p)`` over n values sorted ascending as v0..v(n-1) is the value
 at position x = p * (n - 1), interpolated linearly between v(floor x) and
-v(ceil x).  Spark's exact ``percentile`` aggregate merges every distinct value
-in one task, which is fine for a bounded number of values.  Beyond
-``SINGLE_TASK_MAX`` values the order statistics are found by narrowing a
-value range with histograms instead: each round counts values per bucket with
-one aggregation (at most ``BUCKETS`` rows come back), keeps the bucket that
-holds the wanted position, and stops when the range holds one value.  Money
-values are whole cents, so at most a handful of rounds are needed.
+v(ceil x).  The distinct values with their counts get their positions from a
+range-partitioned running total, and only the at most two values per level that
+hold a wanted position come back.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SINGLE_TASK_MAX = 1_000_000
-BUCKETS = 1 << 14
-
-
-def _cents(df: DataFrame, col: str, scale: int) -> DataFrame:
-    return df.where(F.col(col).isNotNull()).select(
-        (F.col(col) * F.lit(10 ** scale)).cast("long").alias("v"))
-
-
-def _kth(values: DataFrame, k: int, lo: int, hi: int) -> int:
-    """The k-th smallest (0-based) of the ``v`` column, known to lie in [lo, hi]."""
-    below = 0  # values smaller than lo
-    while lo < hi:
-        width = max(1, math.ceil((hi - lo + 1) / BUCKETS))
-        hist = (values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-                .groupBy(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).alias("b"))
-                .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"))
-                .orderBy("b").collect())
-        seen = below
-        for row in hist:
-            if seen + row["n"] > k:
-                below, lo, hi = seen, row["mn"], row["mx"]
-                break
-            seen += row["n"]
-        else:
-            raise RuntimeError("position outside the value range")
-        if width == 1:
-            break
-    return lo
+from gigledger.operators.ranking import exclusive_prefix_sum
 
 
 def stats_columns(col: str):
-    """The count, largest and smallest value aggregates that ``percentile_summary`` needs."""
-    return [F.count(col).alias("n"), F.max(col).alias("largest"), F.min(col).alias("smallest")]
+    """The count and largest value aggregates that ``percentile_summary`` needs."""
+    return [F.count(col).alias("n"), F.max(col).alias("largest")]
 
 
-def percentile_summary(df: DataFrame, col: str, levels, scale: int = 2, stats=None):
+def percentile_summary(df: DataFrame, col: str, levels, stats=None):
     """Count, largest value and continuous percentiles of the non-null ``col`` values.
 
     Returns ``(n, largest, {level: float})``; with no values, ``largest`` and
-    every percentile are None.  ``col`` holds decimals with ``scale`` places.
-    ``stats`` may carry the ``stats_columns`` values already observed while
-    the input was materialized, which saves a pass.
+    every percentile are None.  ``stats`` may carry the ``stats_columns`` values
+    already observed while the input was materialized, which saves a pass.
     """
     levels = [float(p) for p in levels]
-    values = _cents(df, col, scale)
     if stats is None:
         stats = df.agg(*stats_columns(col)).first().asDict()
     n = int(stats["n"])
     if n == 0:
         return 0, None, {p: None for p in levels}
-    unit = 10 ** scale
-    if n <= SINGLE_TASK_MAX:
-        row = values.agg(F.percentile(F.col("v").cast("double") / F.lit(float(unit)), levels).alias("q")).first()
-        return n, stats["largest"], dict(zip(levels, [float(x) for x in row["q"]]))
-    lo, hi = int(stats["smallest"] * unit), int(stats["largest"] * unit)
-    found: dict[int, int] = {}
-    out = {}
-    for p in levels:
-        x = p * (n - 1)
-        fl, cl = math.floor(x), math.ceil(x)
-        for pos in {fl, cl}:
-            if pos not in found:
-                found[pos] = _kth(values, pos, lo, hi)
-        v_lo, v_hi = found[fl] / unit, found[cl] / unit
-        out[p] = v_lo + (x - fl) * (v_hi - v_lo)
-    return n, stats["largest"], out
+    places = {p: p * (n - 1) for p in levels}
+    wanted = sorted({end for x in places.values() for end in (math.floor(x), math.ceil(x))})
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("copies"))
+    placed = exclusive_prefix_sum(counts, [F.asc("v")], "copies", name="first")
+    holds = [(F.col("first") <= k) & (F.col("first") + F.col("copies") > k) for k in wanted]
+    found = placed.where(reduce(lambda a, b: a | b, holds)).collect()
+    at = {k: float(next(r["v"] for r in found if r["first"] <= k < r["first"] + r["copies"])) for k in wanted}
+    between = lambda x: at[math.floor(x)] + (x - math.floor(x)) * (at[math.ceil(x)] - at[math.floor(x)])
+    return n, stats["largest"], {p: between(x) for p, x in places.items()}

@@ -3,9 +3,8 @@
 A plain global window sends all rows to a single partition.  The helpers here
 avoid that:
 
-* ``top_k_with_ties`` keeps the window directly under its ``rnk <= k`` filter,
-  so Spark inserts a per-partition ``WindowGroupLimit`` and only each
-  partition's leaders reach the final single partition.
+* ``top_k_with_ties`` ranks only the k highest distinct values and joins the
+  ranks back to the rows.
 * ``exclusive_prefix_sum`` range-partitions rows on a total order, materializes
   them once so the sampled boundaries cannot move, sums within each partition,
   and adds the totals of earlier partitions from a table with one row per
@@ -22,9 +21,6 @@ from pyspark.sql import functions as F
 
 from gigledger.session import scratch_root
 
-# Largest k for which Spark pushes a rank limit below the global window.
-WINDOW_LIMIT_MAX = 1000
-
 
 def _order_cols(order) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -83,11 +79,15 @@ def rank_desc(df: DataFrame, col: str, name: str = "rnk") -> DataFrame:
 
 
 def top_k_with_ties(df: DataFrame, col: str, k: int, name: str = "rnk") -> DataFrame:
-    """Rows ranked ``k`` or better by ``col`` descending (nulls last), ties kept."""
-    if k <= WINDOW_LIMIT_MAX:
-        w = Window.orderBy(F.desc_nulls_last(col))
-        return df.withColumn(name, F.rank().over(w).cast("bigint")).where(F.col(name) <= k)
-    return rank_desc(df, col, name).where(F.col(name) <= k)
+    """Rows ranked ``k`` or better by ``col`` descending (nulls last), ties kept.
+
+    Only the k highest distinct values, with their counts, are ranked in one task.
+    The rows join them afterwards, so any number of ties stays spread out.
+    """
+    highest = first_k(df.groupBy(F.col(col).alias("_value")).agg(F.count(F.lit(1)).alias("_n")), [F.desc_nulls_last("_value")], k)
+    above = Window.orderBy(F.desc_nulls_last("_value")).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = highest.select("_value", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("bigint").alias(name))
+    return df.join(ranked.where(F.col(name) <= k), F.col(col).eqNullSafe(F.col("_value"))).drop("_value")
 
 
 def top_k_with_ties_by(df: DataFrame, group: list[str], col: str, k: int, name: str = "rnk") -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gigledger.functions.conform import strip
 from gigledger.functions.dates import cutoff
 from gigledger.functions.keys import match_key
 from gigledger.operators import joins
@@ -73,7 +74,7 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 
 def _materialize_totals(df: DataFrame):
-    """Materialize name totals, observing their count, largest and smallest total on the way."""
+    """Materialize name totals, observing their count and largest total on the way."""
     scratch_root(df.sparkSession)
     seen = Observation("totals")
     stored = df.observe(seen, *stats_columns("total_paid")).checkpoint(eager=True)
@@ -518,10 +519,10 @@ def top_earners_by_category(spark, root=None, as_of=None, status="Completed", mo
         "total_paid", F.col("project_count").cast("bigint").alias("project_count"), "rnk")
 
 
-CLIENT_SPEND_TOTALS_SQL = """
+CLIENT_SPEND_TOTALS_SQL = r"""
     WITH c AS (
-        SELECT trim(lower(client_id)) AS ckey,
-               CASE WHEN COUNT(DISTINCT trim(client_name)) = 1 THEN MIN(trim(client_name)) END AS client_name
+        SELECT regexp_replace(lower(client_id), '^\s+|\s+$', '', 'g') AS ckey,
+               CASE WHEN COUNT(DISTINCT regexp_replace(client_name, '^\s+|\s+$', '', 'g')) = 1 THEN MIN(regexp_replace(client_name, '^\s+|\s+$', '', 'g')) END AS client_name
         FROM client_accounts WHERE client_id IS NOT NULL GROUP BY 1)
     SELECT c.ckey AS client_id, c.client_name,
            CAST(SUM(p.amount) AS DECIMAL(20,2)) AS total_paid,
@@ -529,7 +530,7 @@ CLIENT_SPEND_TOTALS_SQL = """
            COUNT(DISTINCT p.project_id) AS project_count
     FROM payments p
     JOIN projects pr ON p.project_id = pr.project_id
-    JOIN c ON trim(lower(pr.client_id)) = c.ckey
+    JOIN c ON regexp_replace(lower(pr.client_id), '^\s+|\s+$', '', 'g') = c.ckey
     GROUP BY c.ckey, c.client_name
 """
 
@@ -542,11 +543,11 @@ def client_spend_totals(spark, root=None, db=None) -> DataFrame:
     multiplies payments.
     """
     db = _db(spark, root, db, ("payments", "projects", "client_accounts"))
-    ckey = F.trim(F.lower(F.col("client_id")))
+    ckey = strip(F.lower(F.col("client_id")))
     clients = (db["client_accounts"].where(F.col("client_id").isNotNull())
                .groupBy(ckey.alias("ckey"))
-               .agg(F.count_distinct(F.trim("client_name")).alias("_names"),
-                    F.min(F.trim("client_name")).alias("_name")))
+               .agg(F.count_distinct(strip(F.col("client_name"))).alias("_names"),
+                    F.min(strip(F.col("client_name"))).alias("_name")))
     clients = clients.select("ckey", F.when(F.col("_names") == 1, F.col("_name")).alias("client_name"))
     pay = (db["payments"].where(F.col("project_id").isNotNull())
            .groupBy("project_id")
@@ -710,74 +711,43 @@ def top_earners_percentile_approx(spark, root=None, as_of=None, status="Complete
                       F.lit(cut).cast("double").alias("threshold"))
 
 
-# Sketch estimates below this are replaced by exact counts (cheap at that size).
-EXACT_BELOW = 2000
+PAID_FREELANCERS_SQL = f"""
+    SELECT COUNT(DISTINCT lower(freelancer_id)) AS freelancers, COUNT(DISTINCT project_id) AS projects,
+           COUNT(*) AS exact_rows
+    FROM ({_QUALIFYING}) q
+"""
 
 
-def paid_freelancers_approx(spark, root=None, as_of=None, status="Completed", months=12,
-                            rsd: float = 0.01, db=None) -> DataFrame:
-    """Approximate distinct paid freelancers and projects; exact qualifying row count.
+def paid_freelancers_approx(spark, root=None, as_of=None, status="Completed", months=12, db=None) -> DataFrame:
+    """Distinct paid freelancers and projects, and the number of qualifying payment rows.
 
-    HyperLogLog++ sketches merge map-side, so the cost is one pass with
-    constant memory per task.
+    Payments are summed per project first and projects per freelancer next, so the
+    exact counts take one pass and no estimate is needed.
     """
     db = _db(spark, root, db)
-    paid = project_totals(db, as_of, status, months)
     known = db["freelancers"].select(match_key(F.col("freelancer_id")).alias("fkey"))
-    paid = paid.join(known, "fkey", "inner")
-    row = paid.agg(
-        F.approx_count_distinct("fkey", rsd).alias("freelancers"),
-        F.approx_count_distinct("project_id", rsd).alias("projects"),
-        F.coalesce(F.sum("payments"), F.lit(0)).cast("bigint").alias("exact_rows")).first()
-    freelancers, projects = row["freelancers"], row["projects"]
-    if min(freelancers, projects) < EXACT_BELOW:
-        # Small counts are recounted exactly; this second pass only runs when they are small.
-        exact = paid.agg(F.count_distinct("fkey"), F.count_distinct("project_id")).first()
-        freelancers = exact[0] if freelancers < EXACT_BELOW else freelancers
-        projects = exact[1] if projects < EXACT_BELOW else projects
-    return spark.createDataFrame([(int(freelancers), int(projects), int(row["exact_rows"]))],
-                                 "freelancers bigint, projects bigint, exact_rows bigint")
-
-
-def paid_projects_approx(spark, root=None, as_of=None, status="Completed", months=12,
-                         rsd: float = 0.02, db=None) -> DataFrame:
-    """Exact totals per freelancer with a sketch estimate of distinct paid projects."""
-    db = _db(spark, root, db)
-    q = joins.qualifying_payments(db, as_of, status, months)
-    return q.groupBy("freelancer_id", "freelancer_name").agg(
-        F.sum("amount").cast(TOTAL).alias("total_paid"),
-        F.approx_count_distinct("project_id", rsd).cast("bigint").alias("project_count_approx"))
+    paid = project_totals(db, as_of, status, months).join(known, "fkey", "left_semi")
+    per_freelancer = paid.groupBy("fkey").agg(F.count(F.lit(1)).alias("projects"), F.sum("payments").alias("payments"))
+    return per_freelancer.agg(
+        F.count(F.lit(1)).alias("freelancers"),
+        F.coalesce(F.sum("projects"), F.lit(0)).cast("bigint").alias("projects"),
+        F.coalesce(F.sum("payments"), F.lit(0)).cast("bigint").alias("exact_rows"))
 
 
-def top_earners_heavy_hitters_approx(spark, root=None, as_of=None, status="Completed", months=12, k=10,
-                                     capacity: int = 1000, db=None) -> DataFrame:
-    """Approximate top freelancers by total paid in one bounded-memory pass over payments.
+PAID_PROJECTS_SQL = f"""
+    SELECT freelancer_id, freelancer_name, total_paid, project_count AS project_count_approx FROM ({_BY_FREELANCER}) t
+"""
 
-    Each task summarizes its qualifying payments with a weighted Space-Saving
-    sketch of ``capacity`` freelancers; the sketches merge with one small
-    aggregation.  ``max_error`` bounds how much ``total_paid_estimate``
-    may over-count (refunds aside).
-    """
-    from gigledger.operators.heavy_hitters import heavy_hitters
 
-    db = _db(spark, root, db)
-    pay = since(db["payments"], "payment_date", as_of, months).select("project_id", "amount")
-    proj = (with_status(db["projects"], status).where(F.col("freelancer_id").isNotNull())
-            .select("project_id", match_key(F.col("freelancer_id")).alias("fkey")))
-    rows = pay.join(proj, "project_id", "inner")
-    top = heavy_hitters(rows, "fkey", "amount", k, capacity)
-    names = joins.freelancer_keys(db["freelancers"])
-    ranked = top.join(names, top["key"] == names["fkey"], "inner")
-    order = [F.desc("estimate"), F.asc("freelancer_id")]
-    # At most k freelancers remain after the merge, so one ordered window is bounded.
-    return ranked.select(
-        "freelancer_id", "freelancer_name",
-        F.round("estimate", 2).alias("total_paid_estimate"),
-        F.round("error", 2).alias("max_error"),
-        F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank")).orderBy("rank")
+def paid_projects_approx(spark, root=None, as_of=None, status="Completed", months=12, db=None) -> DataFrame:
+    """Totals and paid projects per freelancer.
 
+    Payments are summed per project before they meet a freelancer, so counting
+    those sums is exact and costs less than a sketch per freelancer.
+    """
+    totals = _by_freelancer(_db(spark, root, db), as_of, status, months)
+    return totals.select("freelancer_id", "freelancer_name", "total_paid", F.col("project_count").alias("project_count_approx"))
 
-# ---------------------------------------------------------------- further marketplace views
 
 RATE_BAND_EARNINGS_SQL = f"""
     SELECT CAST(floor(f.hourly_rate / 10) * 10 AS DECIMAL(10,2)) AS rate_band,

@@ -13,6 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gigledger import schema as S
 from gigledger.functions.conform import conform_feed
@@ -25,7 +26,7 @@ from gigledger.plans import reports
 from gigledger.plans.validation import first_deliveries
 from gigledger.session import fresh_dir
 from gigledger.sources import layout
-from gigledger.sources.tables import read_marketplace, read_table, table_path, table_row_counts
+from gigledger.sources.tables import read_marketplace, read_table, stored_files, table_path, table_row_counts
 
 BATCH = "batch"
 
@@ -48,22 +49,62 @@ def write_batch(df: DataFrame, path: str, batch: str, rows_per_file: int | None
     w.parquet(path)
 
 
+def read_without(spark: SparkSession, target: str, table: str, batch: str) -> DataFrame:
+    """A stored table less the rows that ``batch`` has written so far."""
+    own = F.col("_metadata.file_path").contains(f"/{BATCH}={batch}/")
+    return read_table(spark, target, table).where(~own)
+
+
+def read_batch(spark: SparkSession, path: str, batch: str, schema) -> DataFrame:
+    """The rows that ``batch`` has written to the table at ``path``; none if it wrote no file."""
+    part = f"{path}/{BATCH}={batch}"
+    return spark.read.schema(schema).parquet(part) if _exists(spark, part) else spark.createDataFrame([], schema)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave a mark in shared storage that a step of a job has been reached."""
+    spark.range(1).write.mode("overwrite").parquet(path)
+
+
+def content_id(df: DataFrame) -> tuple:
+    """Row count and an order-free hash sum: equal for equal rows, however they are stored."""
+    row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return int(row[0]), row[1]
+
+
 def batch_id(*parts) -> str:
     """A stable id for one logical batch, so a rerun of it lands in the same partition."""
     return hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
 
 
+def _exactly(name: str, source: T.DataType, target: T.DataType):
+    """The column cast to ``target``; a value that the cast would alter raises."""
+    value = F.col(name)
+    if source == target or isinstance(source, T.NullType):
+        return value.cast(target)
+    cast = value.cast(target)
+    if isinstance(target, T.DateType) and isinstance(source, T.StringType):
+        same = F.date_format(cast, "yyyy-MM-dd") == value
+    elif isinstance(target, T.NumericType):
+        same = cast.cast("decimal(38,12)") == value.cast("decimal(38,12)")
+    else:
+        same = cast.cast(source) == value
+    problem = F.concat(F.lit(f"{name} does not fit {target.simpleString()}: "), value.cast("string"))
+    return F.when(value.isNull() | same, cast).otherwise(F.raise_error(problem).cast(target))
+
+
 def conform_to(df: DataFrame, table: str) -> DataFrame:
-    """Columns matched to the declared ones by name and cast to the declared types.
+    """Columns matched to the declared ones by name and converted to the declared types.
 
-    A missing or extra column raises; under ANSI casting a value that does not
-    fit its type fails the write, so nothing is committed.
+    A missing or extra column raises.  So does a value that its type cannot hold
+    as it is, when the rows are written: nothing is rounded or cut, and nothing
+    is committed.
     """
     declared = S.SCHEMAS[table]
     have, want = set(df.columns), set(declared.fieldNames())
     if have != want:
         raise ValueError(f"{table}: missing {sorted(want - have)}, extra {sorted(have - want)}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+    return df.select(*[_exactly(f.name, df.schema[f.name].dataType, f.dataType).alias(f.name) for f in declared.fields])
 
 
 # ---------------------------------------------------------------- layouts
@@ -169,7 +210,7 @@ def monthly_payment_totals(spark, root=None, first=None, last=None, layout_path=
 # ---------------------------------------------------------------- tables and loads
 
 def create_marketplace_tables(spark, root=None, namespace: str = "marketplace", location=None) -> DataFrame:
-    """Drop the five tables if present (children first) and create them empty.
+    """Drop the five tables and their rows if present (children first) and create them empty.
 
     Returns one row per created column: table, position, name, type, nullability.
     """
@@ -179,14 +220,12 @@ def create_marketplace_tables(spark, root=None, namespace: str = "marketplace",
         spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
     for table in S.LOAD_ORDER:
         cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.SCHEMAS[table].fields)
-        spark.sql(f"CREATE TABLE {namespace}.{table} ({cols}) USING parquet "
-                  f"LOCATION '{location}/{table}.parquet'")
+        spark.sql(f"CREATE TABLE {namespace}.{table} ({cols}) USING parquet")
     rows = []
     for table in S.LOAD_ORDER:
-        declared = S.SCHEMAS[table]
         stored = spark.table(f"{namespace}.{table}").schema
         for i, f in enumerate(stored.fields, start=1):
-            rows.append((table, i, f.name, f.dataType.simpleString(), declared[f.name].nullable))
+            rows.append((table, i, f.name, f.dataType.simpleString(), f.nullable))
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, nullable boolean")
 
@@ -205,26 +244,33 @@ def load(db: dict, target: str, mode: str = "overwrite", batch: str | None = Non
     """Validate the five tables together, then store all of them or none.
 
     Returns table_name, rows_in, violations, rows_written per table.  With
-    ``append``, keys already stored at ``target`` count as repeats.  Tables are
-    written parents first; each goes into one batch partition, so a rerun after
-    a stop replaces the same batch and leaves the same tables as one clean run.
+    ``append``, keys already stored at ``target`` count as repeats, and references
+    may name stored rows.
+
+    A load is named by its content unless ``batch`` gives a name.  Tables are written
+    parents first, each into the partition of that batch, and a marker follows the
+    last one.  A rerun after a stop finds no marker, leaves the rows of the stopped
+    run out of the checks and replaces them.
     """
     spark = next(iter(db.values())).sparkSession
     db = {t: conform_to(db[t], t) for t in S.LOAD_ORDER}
+    content = {t: content_id(db[t]) for t in S.LOAD_ORDER}
+    batch = batch or batch_id("load", *content.values())
+    done = f"{target}/loads/{batch}"
     existing = None
     if mode == "append":
-        existing = {t: read_table(spark, target, t) for t in S.LOAD_ORDER
-                    if _exists(spark, table_path(target, t))}
+        stored = [t for t in S.LOAD_ORDER if _exists(spark, table_path(target, t))]
+        complete = _exists(spark, done)
+        existing = {t: read_table(spark, target, t) if complete else read_without(spark, target, t, batch) for t in stored}
     summary = integrity.violation_summary(db, existing).groupBy("table_name").agg(
         F.sum("violations").alias("violations")).collect()
     violations = {r["table_name"]: int(r["violations"]) for r in summary}
-    counts = {t: db[t].count() for t in S.LOAD_ORDER}
     clean = sum(violations.values()) == 0
     if clean:
-        batch = batch or batch_id("load", target, *[counts[t] for t in S.LOAD_ORDER])
         for t in S.LOAD_ORDER:
             write_batch(lower_uuids(db[t], t), table_path(target, t), batch, replace_all=(mode == "overwrite"))
-    rows = [(t, counts[t], violations.get(t, 0), counts[t] if clean else 0) for t in S.LOAD_ORDER]
+        mark(spark, done)
+    rows = [(t, content[t][0], violations.get(t, 0), content[t][0] if clean else 0) for t in S.LOAD_ORDER]
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, violations bigint, rows_written bigint")
 
 
@@ -347,65 +393,61 @@ def _append_feed_sql() -> str:
 APPEND_PAYMENT_FEED_SQL = _append_feed_sql()
 
 
-def append_payment_feed(spark, root=None, target=None, feed=None, payments=None, projects=None) -> DataFrame:
-    """Append accepted feed events to payments with consecutive ids; quarantine the rest.
+FEED_LOG = "event_id bigint, payment_id bigint"
+
 
-    Stored payments are read from ``target`` when it holds them, else from
-    ``root``.  Events already appended by an earlier batch at ``target`` are
-    skipped, and a batch's rows are written under an id derived from its
-    events, so a rerun or restart appends no event twice.
+def append_payment_feed(spark, root=None, target=None, feed=None, payments=None, projects=None) -> DataFrame:
+    """Append accepted feed events to the payments stored at ``target``; quarantine the rest.
+
+    A target without payments starts with those of ``payments``, by default the
+    table under ``root``.  Accepted events get consecutive ids after the largest
+    stored one.  Every decided event, rejected ones included, enters a log last.  A
+    batch is named by its events and left out when ids are assigned, so a rerun
+    after a stop gives the same ids and replaces what the stopped run wrote; a
+    rerun after the end finds all events in the log and adds nothing.
     """
     target = target or fresh_dir(spark, "feed_append")
     feed = feed if feed is not None else read_table(spark, root, "payment_feed")
     projects = projects if projects is not None else read_table(spark, root, "projects")
-    log_path = f"{target}/feed_events.parquet"
-    if payments is None:
-        payments = read_table(spark, root, "payments")
+    log_path, stored_path = f"{target}/feed_events.parquet", table_path(target, "payments")
+    begun, copied = f"{target}/stored_payments/begun", f"{target}/stored_payments/copied"
+    if not _exists(spark, stored_path) or (_exists(spark, begun) and not _exists(spark, copied)):
+        mark(spark, begun)
+        write_batch(payments if payments is not None else read_table(spark, root, "payments"), stored_path, "stored")
+        mark(spark, copied)
     decided = feed_acceptance(feed, projects)
-    top = payments.agg(F.max("payment_id")).first()[0] or 0
     if _exists(spark, log_path):
-        # Only batches recorded in the event log are complete; a batch stopped
-        # before its log write is recomputed with the same ids and replaced.
-        done = spark.read.parquet(log_path)
+        done = stored_files(spark).schema(FEED_LOG).parquet(log_path)
         decided = decided.join(done.select("event_id"), "event_id", "left_anti")
-        top = max(top, done.agg(F.max("payment_id")).first()[0] or 0)
     decided = decided.checkpoint(eager=True)
-    start = int(top) + 1
-    accepted = number_accepted(decided.where("accepted"), start)
-    accepted = accepted.checkpoint(eager=True)
-    stats = decided.agg(F.min("event_id"), F.max("event_id"), F.count(F.lit(1))).first()
-    batch = batch_id("feed", start, *stats)
-    write_batch(decided.where(~F.col("accepted")).drop("accepted"),
-                f"{target}/payments_quarantine.parquet", batch)
-    write_batch(accepted.drop("event_id"), table_path(target, "payments"), batch)
-    write_batch(accepted.select("event_id", "payment_id"), log_path, batch)
-    return (spark.read.parquet(table_path(target, "payments")).where(F.col(BATCH) == batch)
-            .join(spark.read.parquet(log_path).where(F.col(BATCH) == batch).drop(BATCH), "payment_id")
+    events = content_id(decided.select("event_id"))
+    batch = batch_id("feed", *events)
+    if events[0]:
+        top = read_without(spark, target, "payments", batch).agg(F.max("payment_id")).first()[0] or 0
+        accepted = number_accepted(decided.where("accepted"), int(top) + 1).checkpoint(eager=True)
+        write_batch(decided.where(~F.col("accepted")).drop("accepted"), f"{target}/payments_quarantine.parquet", batch)
+        write_batch(accepted.drop("event_id"), stored_path, batch)
+        log = decided.select("event_id").join(accepted.select("event_id", "payment_id"), "event_id", "left")
+        write_batch(log, log_path, batch)
+    new = read_batch(spark, stored_path, batch, S.PAYMENTS)
+    return (new.join(read_batch(spark, log_path, batch, FEED_LOG), "payment_id")
             .select("payment_id", "event_id", "project_id", "amount", "payment_date"))
 
 
 # ---------------------------------------------------------------- stored reports
 
-def write_day(report: DataFrame, path: str, as_of) -> None:
-    """Replace only the ``as_of`` partition of a results table partitioned by day."""
-    (report.withColumn("as_of", F.lit(as_of).cast("date")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path))
-
-
 def leaderboard_refresh(spark, root=None, target=None, as_of=None, status="Completed", months=12, k=10,
                         db=None) -> DataFrame:
     """Store the ranked report for ``as_of`` as that day's partition and read it back."""
-    import datetime as dt
-
     db = db or read_marketplace(spark, root, reports.REPORT_TABLES)
     day = as_of or spark.range(1).select(F.current_date()).first()[0]
-    if isinstance(day, str):
-        day = dt.date.fromisoformat(day)
-    path = f"{target or fresh_dir(spark, 'leaderboard')}/leaderboard"
+    day = _as_date(day)
+    path = f"{target or fresh_dir(spark, 'leaderboard')}/leaderboard/as_of={day}"
     rows = reports.top_earners_ranked(spark, db=db, as_of=day, status=status, months=months, k=k)
-    write_day(rows, path, day)
-    stored = spark.read.parquet(path).where(F.col("as_of") == F.lit(day))
-    return stored.select("as_of", "freelancer_name", "total_paid", "project_count", "rnk")
+    # Naming the partition replaces it also by a day without rows.
+    rows.write.mode("overwrite").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(F.lit(day).alias("as_of"), "freelancer_name", "total_paid", "project_count", "rnk")
 
 
 LEADERBOARD_HISTORY_SQL = """
@@ -486,11 +528,14 @@ def leaderboard_history(spark, root=None, first=None, last=None, target=None, st
     # The ranked rows are few, but each day is its own file: spread the days over
     # tasks.  Ranges keep a day in one task and, unlike hashing on the day again,
     # are not folded into the ranking's own shuffle, which may be coalesced to one task.
-    (ranked.repartitionByRange(max(1, min(n, days)), "as_of")
+    # A row without a freelancer stands for each day, so that days without payments
+    # replace what was stored for them.
+    calendar = spark.range(1).select(F.explode(F.sequence(first_day, last_day)).alias("as_of"))
+    (ranked.unionByName(calendar, allowMissingColumns=True).repartitionByRange(max(1, min(n, days)), "as_of")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("as_of").parquet(path))
-    return spark.read.parquet(path).select("as_of", "freelancer_id", "freelancer_name", "total_paid",
-                                           "project_count", "rnk")
+    stored = spark.read.parquet(path).where(F.col("freelancer_id").isNotNull() & F.col("as_of").between(first_day, last_day))
+    return stored.select("as_of", "freelancer_id", "freelancer_name", "total_paid", "project_count", "rnk")
 
 
 def _as_date(day):
@@ -540,8 +585,8 @@ def merge_daily_totals(state_path: str, batch: DataFrame, projects: DataFrame, f
     months its batch has payments in: the old rows of those months and the
     batch's totals are summed per freelancer and day into a new version
     folder, and a small listing maps every month to the folder holding its
-    current rows (untouched months keep their earlier folders).  The pointer
-    file names the current version only once that version is complete, so a
+    current rows (untouched months keep their earlier folders).  A pointer
+    names the current version only once that version is complete, so a
     stop mid-merge leaves the old state readable.  The state keeps the names
     of merged batches; merging a batch again changes nothing.
     """
@@ -578,14 +623,17 @@ def merge_daily_totals(state_path: str, batch: DataFrame, projects: DataFrame, f
         .write.mode("overwrite").parquet(f"{version}/_months")
     spark.createDataFrame([(b,) for b in sorted(merged_names | {batch_name})], "name string") \
         .write.mode("overwrite").parquet(f"{version}/_batches")
-    spark.createDataFrame([(version,)], "path string").write.mode("overwrite").json(f"{state_path}/_current")
+    # Pointers are only ever added, so a stop in between leaves the earlier one in force.
+    spark.createDataFrame([(len(merged_names) + 1, version)], "merges int, path string").write.mode("append").json(f"{state_path}/_current")
     return _read_months(spark, list(months.values()))
 
 
 def _current_state(spark, state_path: str):
     if not _exists(spark, f"{state_path}/_current"):
         return None
-    return spark.read.json(f"{state_path}/_current").first()["path"]
+    pointers = spark.read.schema("merges int, path string").json(f"{state_path}/_current")
+    last = pointers.orderBy(F.desc("merges")).first()
+    return last["path"] if last else None
 
 
 MERGE_FREELANCER_DAILY_TOTALS_SQL = """

@@ -33,16 +33,25 @@ def with_payment_month(payments: DataFrame) -> DataFrame:
     return payments.withColumn("payment_month", month_start(F.col("payment_date")))
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _located(spark, path)
     return fs.exists(hpath)
 
 
-def write_by_month(payments: DataFrame, path: str, mode: str = "ignore",
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, in any store that Spark reads."""
+    fs, hpath = _located(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def write_by_month(payments: DataFrame, path: str, mode: str = "overwrite",
                    rows_per_file: int = 5_000_000) -> None:
-    """Store payments partitioned by ``payment_month``; ``ignore`` keeps an existing table.
+    """Store payments partitioned by ``payment_month``, in place of any earlier layout at ``path``.
 
     Rows are range-partitioned on (month, payment_id, row position) first, so
     a busy month is written by several tasks and each task writes few month
@@ -61,7 +70,7 @@ def read_by_month(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MONTH_SCHEMA).parquet(path)
 
 
-def write_by_status(projects: DataFrame, path: str, mode: str = "ignore") -> None:
+def write_by_status(projects: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store projects partitioned by status, values exactly as stored (null kept).
 
     There are only a few statuses and one can hold most projects, so rows are
@@ -101,7 +110,7 @@ def _spread(df: DataFrame, key: str, buckets: int, salt_by: str | None) -> DataF
 
 def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int,
                    partition_by: str | None = None, salt_by: str | None = None,
-                   mode: str = "ignore") -> str:
+                   mode: str = "overwrite") -> str:
     """Store ``df`` as catalog table ``table`` at ``path``, bucketed and sorted on ``key``."""
     writer = (_spread(df, key, buckets, salt_by).write.mode(mode).format("parquet")
               .option("path", path).bucketBy(buckets, key).sortBy(key))

@@ -18,6 +18,11 @@ from gigledger import schema as S
 MARKETPLACE = S.LOAD_ORDER
 
 
+def stored_files(spark: SparkSession):
+    """A reader of all files of a stored table, those of appended batches in subfolders included."""
+    return spark.read.option("recursiveFileLookup", "true")
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
@@ -39,7 +44,7 @@ _CHECKED: set[str] = set()
 def _check_schema(spark: SparkSession, path: str, name: str) -> None:
     declared = S.SCHEMAS[name]
     try:
-        stored_df = spark.read.parquet(path)
+        stored_df = stored_files(spark).parquet(path)
     except AnalysisException as err:
         # A stored table with no rows can have no data files to take a schema from.
         if "UNABLE_TO_INFER_SCHEMA" not in str(err):
@@ -69,7 +74,7 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = False)
         _CHECKED.add(path)
     declared = S.SCHEMAS[name]
     nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in declared.fields])
-    return spark.read.schema(nullable).parquet(path)
+    return stored_files(spark).schema(nullable).parquet(path)
 
 
 def read_marketplace(spark: SparkSession, root: str, names=MARKETPLACE, strict: bool = False) -> dict[str, DataFrame]:

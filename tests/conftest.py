@@ -1,13 +1,14 @@
-import datetime as dt
 import os
 import sys
-from decimal import Decimal
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+HERE = os.path.dirname(os.path.abspath(__file__))
+sys.path[:0] = [os.path.dirname(HERE), HERE]
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([os.path.dirname(HERE), os.environ.get("PYTHONPATH", "")])
 
-from gigledger import schema as S
+from market_rows import d, m, make_db, uid
 
 
 @pytest.fixture(scope="session")
@@ -25,39 +26,6 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
-def uid(n: int) -> str:
-    """A made-up lower-case UUID for test rows."""
-    return f"{n:08x}-0000-4000-8000-{n:012x}"
-
-
-def d(text: str) -> dt.date:
-    return dt.date.fromisoformat(text)
-
-
-def m(text: str) -> Decimal:
-    return Decimal(text)
-
-
-def raw(schema):
-    """The schema with every column nullable, as raw tables arrive."""
-    from pyspark.sql import types as T
-
-    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
-
-
-def make_db(spark, freelancers=(), projects=(), payments=(), clients=(), categories=None):
-    """Marketplace tables from literal rows, with the declared schemas."""
-    if categories is None:
-        categories = [(i + 1, n) for i, n in enumerate(S.CATEGORY_NAMES)]
-    return {
-        "categories": spark.createDataFrame(list(categories), raw(S.CATEGORIES)),
-        "client_accounts": spark.createDataFrame(list(clients), raw(S.CLIENT_ACCOUNTS)),
-        "freelancers": spark.createDataFrame(list(freelancers), raw(S.FREELANCERS)),
-        "projects": spark.createDataFrame(list(projects), raw(S.PROJECTS)),
-        "payments": spark.createDataFrame(list(payments), raw(S.PAYMENTS)),
-    }
-
-
 @pytest.fixture(scope="session")
 def golden(spark):
     """Six made-up freelancers (two named Ann) and ten payments around a 2024-06-30 report date."""

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import d, m, make_db, raw, uid
+from market_rows import d, m, make_db, raw, uid
 from gigledger import schema as S
 from gigledger.functions.conform import conform_feed
 from gigledger.operators import integrity as I
@@ -187,3 +187,10 @@ def test_amount_rounding_matches_decimal_rounding(spark):
             assert got[i] == (want if abs(want) < 100_000_000 else None)
 
     check()
+
+
+def test_uuid_with_a_final_newline_is_malformed(spark):
+    from gigledger.functions.keys import is_valid_uuid
+
+    df = spark.createDataFrame([(uid(1),), (uid(1) + "\n",)], "id string")
+    assert [r[0] for r in df.select(is_valid_uuid(df.id)).collect()] == [True, False]

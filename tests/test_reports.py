@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import d, m, make_db, uid
+from market_rows import d, m, make_db, uid
 from gigledger import schema as S
 from gigledger.operators import percentile as P
 from gigledger.operators import ranking
@@ -75,22 +75,19 @@ def test_boundary_cases(spark, totals, pct, q1_rows, q2_rows):
     assert len(rows(R.top_earners_ranked(spark, db=db, as_of=AS_OF))) == q2_rows
 
 
-def test_percentile_histogram_path_matches_single_task(spark, monkeypatch):
+def test_percentiles_match_brute_force(spark):
     rnd = random.Random(7)
     values = [Decimal(rnd.randint(-5000, 900000)) / 100 for _ in range(3000)] + [Decimal("12.34")] * 500
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "total_paid decimal(20,2)")
     levels = [0.0, 0.01, 0.5, 0.95, 0.999, 1.0]
-    n1, mx1, exact = P.percentile_summary(df, "total_paid", levels)
-    monkeypatch.setattr(P, "SINGLE_TASK_MAX", 10)
-    monkeypatch.setattr(P, "BUCKETS", 16)
-    n2, mx2, narrowed = P.percentile_summary(df, "total_paid", levels)
+    n, largest, found = P.percentile_summary(df, "total_paid", levels)
     srt = sorted(float(v) for v in values)
     for p in levels:
         x = p * (len(srt) - 1)
         lo, hi = int(x // 1), -int(-x // 1)
-        brute = srt[lo] + (x - lo) * (srt[hi] - srt[lo])
-        assert exact[p] == pytest.approx(brute) and narrowed[p] == pytest.approx(brute)
-    assert n1 == n2 == 3500 and mx1 == mx2 == max(values)
+        assert found[p] == pytest.approx(srt[lo] + (x - lo) * (srt[hi] - srt[lo]))
+    assert n == 3500 and largest == max(values)
+    assert P.percentile_summary(df.limit(0), "total_paid", [0.5]) == (0, None, {0.5: None})
 
 
 def test_rank_and_positions_match_brute_force(spark):
@@ -107,18 +104,20 @@ def test_rank_and_positions_match_brute_force(spark):
     assert [r["pos"] for r in pos] == list(range(1, len(data) + 1))
 
 
-def test_top_k_with_ties_large_k_uses_distributed_rank(spark):
+def test_top_k_with_ties_keeps_all_ties_for_any_k(spark):
     df = spark.createDataFrame([(i, i // 3) for i in range(5000)], "id int, v int")
     small = {r["id"] for r in ranking.top_k_with_ties(df, "v", 10).collect()}
     big = ranking.top_k_with_ties(df, "v", 1500).collect()
     assert small == set(range(4989, 5000))
     # Ranks 1 (two rows), then groups of three ranked 3, 6, ..., 1500.
     assert len(big) == 1502 and min(r["v"] for r in big) == 1166
+    few = spark.createDataFrame([(1, None), (2, None), (3, 7)], "id int, v int")
+    assert sorted((r["id"], r["rnk"]) for r in ranking.top_k_with_ties(few, "v", 2).collect()) == [(1, 2), (2, 2), (3, 1)]
 
 
 def test_ranked_plan_limits_rows_before_the_single_partition(spark, golden):
     plan = R.top_earners_ranked(spark, db=golden, as_of=AS_OF)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    assert "TakeOrderedAndProject" in plan and plan.index("Window ") < plan.index("TakeOrderedAndProject")
 
 
 def _oracle(root, sql):
@@ -155,13 +154,6 @@ def test_reports_match_reference_sql(spark, data_dir, job, sql, folder):
     assert got == _oracle(root, sql)
 
 
-def test_heavy_hitters_find_the_true_leaders(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
-    exact = rows(R.top_earners_first_k(spark, root, as_of="2026-06-30", k=3))
-    approx = rows(R.top_earners_heavy_hitters_approx(spark, root, as_of="2026-06-30", k=3, capacity=2000))
-    assert [r[0] for r in approx] == [r[0] for r in exact]
-
-
 def test_small_distinct_counts_are_exact(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     row = R.paid_freelancers_approx(spark, root, as_of="2026-06-30").first()

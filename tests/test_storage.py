@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import d, m, make_db, raw, uid
+from market_rows import d, m, make_db, raw, uid
 from gigledger import schema as S
 from gigledger.plans import reports as R
 from gigledger.plans import storage as ST
@@ -126,7 +126,98 @@ def test_feed_append_is_idempotent(spark, golden, tmp_path):
     got = sorted(tuple(r) for r in ST.append_payment_feed(spark, **args).collect())
     assert got == [(11, 13, 3, m("7.00"), d("2024-01-01")), (12, 10, 3, m("5.00"), d("2024-01-01"))]
     assert ST.append_payment_feed(spark, **args).count() == 0
-    assert spark.read.parquet(f"{target}/payments.parquet").count() == 2
+    assert read_table(spark, target, "payments").count() == 12
+    assert spark.read.parquet(f"{target}/payments_quarantine.parquet").count() == 2
+
+
+def stop_at(monkeypatch, name):
+    """Make the write of the named table fail once, as if the job were stopped there."""
+    write = ST.write_batch
+
+    def failing(df, path, *args, **kwargs):
+        if f"/{name}" in path:
+            raise InterruptedError(name)
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(ST, "write_batch", failing)
+
+
+@pytest.mark.parametrize("stop", ["payments_quarantine", "payments.parquet", "feed_events"])
+def test_stopped_feed_append_ends_like_a_clean_run(spark, golden, tmp_path, monkeypatch, stop):
+    feed = spark.createDataFrame([(k, 3, text, "2024-01-01", dt.datetime(2024, 1, k)) for k, text in ((1, "5.00"), (2, "abc"), (3, "6.00"))],
+                                 raw(S.PAYMENT_FEED))
+    target = str(tmp_path)
+    first = feed.where("event_id = 0")
+    ST.append_payment_feed(spark, target=target, feed=first, payments=golden["payments"], projects=golden["projects"])
+    with monkeypatch.context() as patch:
+        stop_at(patch, stop)
+        with pytest.raises(InterruptedError):
+            ST.append_payment_feed(spark, target=target, feed=feed, projects=golden["projects"])
+    got = ST.append_payment_feed(spark, target=target, feed=feed, projects=golden["projects"])
+    assert sorted((r.payment_id, r.event_id) for r in got.collect()) == [(11, 1), (12, 3)]
+    assert read_table(spark, target, "payments").count() == 12
+    assert spark.read.parquet(f"{target}/payments_quarantine.parquet").count() == 1
+
+
+def small_batch(spark, first, project=None):
+    """Made-up rows with keys from ``first`` on; the payment may name another project."""
+    return make_db(spark, [(uid(first), "Ann", "a@mail.test", m("20.00"))],
+                   [(first, None, uid(first), first, "Site", "Completed", m("5.00"), d("2024-01-01"))],
+                   [(first, project or first, m("2.00"), d("2024-01-02"))], categories=[(first, f"Category {first}")])
+
+
+def stored_ids(spark, target):
+    return sorted(r.payment_id for r in read_table(spark, target, "payments").collect())
+
+
+def test_appended_loads_of_equal_size_all_stay(spark, tmp_path):
+    target = str(tmp_path)
+    ST.load(small_batch(spark, 1), target)
+    for first, project in ((2, None), (3, 1)):  # the last one pays a project stored before
+        out = ST.load(small_batch(spark, first, project), target, mode="append").collect()
+        assert {r.rows_written for r in out if r.table_name != "client_accounts"} == {1}
+    assert stored_ids(spark, target) == [1, 2, 3]
+    bad = ST.load(small_batch(spark, 4, project=99), target, mode="append").collect()
+    assert sum(r.violations for r in bad) == 1 and stored_ids(spark, target) == [1, 2, 3]
+    again = {t: read_table(spark, target, t) for t in S.LOAD_ORDER}
+    assert sum(r.rows_written for r in ST.load(again, f"{target}/copy").collect()) == 12
+
+
+def test_stopped_append_load_can_be_rerun(spark, tmp_path, monkeypatch):
+    target = str(tmp_path)
+    ST.load(small_batch(spark, 1), target)
+    with monkeypatch.context() as patch:
+        stop_at(patch, "payments.parquet")
+        with pytest.raises(InterruptedError):
+            ST.load(small_batch(spark, 2), target, mode="append")
+    assert sum(r.violations for r in ST.load(small_batch(spark, 2), target, mode="append").collect()) == 0
+    assert stored_ids(spark, target) == [1, 2] and read_table(spark, target, "projects").count() == 2
+
+
+def test_append_to_a_plain_folder_keeps_its_rows(spark, golden, tmp_path):
+    target = str(tmp_path)
+    golden["payments"].write.parquet(f"{target}/payments.parquet")
+    out = ST.append_rows(golden["payments"].limit(1), target).first()
+    assert tuple(out) == (10, 1, 11) and read_table(spark, target, "payments").columns == S.PAYMENTS.fieldNames()
+
+
+@pytest.mark.parametrize("amount, day", [("1.005", "2026-01-01"), ("1.00", "2026")])
+def test_append_refuses_values_it_would_alter(spark, tmp_path, amount, day):
+    row = spark.createDataFrame([(1, 1, amount, day)], "payment_id bigint, project_id bigint, amount string, payment_date string")
+    with pytest.raises(Exception, match="does not fit"):
+        ST.append_rows(row, str(tmp_path))
+
+
+def test_emptied_days_leave_the_leaderboards(spark, golden, tmp_path):
+    target = str(tmp_path)
+    none = dict(golden, payments=golden["payments"].limit(0))
+    assert ST.leaderboard_refresh(spark, db=none, target=target, as_of="2024-06-30").count() == 0
+    assert ST.leaderboard_refresh(spark, db=golden, target=target, as_of="2024-06-30").count() == 4
+    assert ST.leaderboard_refresh(spark, db=none, target=target, as_of="2024-06-30").count() == 0
+    ST.leaderboard_history(spark, db=golden, target=target, first="2024-06-01", last="2024-06-03")
+    later = ST.leaderboard_history(spark, db=golden, target=target, first="2024-06-03", last="2024-06-04")
+    assert {str(r.as_of) for r in later.collect()} == {"2024-06-03", "2024-06-04"}
+    assert ST.leaderboard_history(spark, db=none, target=target, first="2024-06-03", last="2024-06-04").count() == 0
 
 
 def test_leaderboard_refresh_replaces_only_its_day(spark, golden, tmp_path):
