@@ -75,9 +75,9 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """The quality score of each document, by a model learned from the labels of three quarters of them."""
     docs = _table(spark, tables, "documents")
     model = quality_model.train(docs.filter(~is_held_out(F.col("doc_id"))), _table(spark, tables, "labels"))
-    scored = docs.select("doc_id", quality_model.quality_score(model, F.col("text")).alias("score"))
-    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
-                         F.when(F.col("score") >= GOOD_SCORE, 1).otherwise(0).alias("predicted"))
+    return quality_model.score_documents(docs, model).select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
+        F.when(F.col("score") >= GOOD_SCORE, 1).otherwise(0).alias("predicted"))
 
 
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:

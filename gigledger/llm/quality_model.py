@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigledger.llm.store import materialize
@@ -195,14 +195,30 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return QualityModel(mean, spread, whole, raw, calibrated)
 
 
-def quality_score(model: QualityModel, text: Column) -> Column:
-    """The calibrated probability (0 to 1) that a text is of good quality.
+def _scores(model: QualityModel, texts: pa.Array) -> np.ndarray:
+    return np.concatenate([np.zeros(0), *(model.score(statistics(block)) for block in text_blocks(texts))])
+
+
+def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """(doc_id, score): the calibrated probability (0 to 1) that a text is of good quality.
 
     Uses the whole text and nothing else.  Null, empty and blank texts share one score.
+    Each row of ``docs`` gives one row.
     """
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *(model.score(statistics(block)) for block in text_blocks(texts))]))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(model, batch.column(1)))], ["doc_id", "score"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+
+
+def keep_scored(docs: DataFrame, model: QualityModel, least: float) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more."""
+    text = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(model, batch.column(text)) >= least))
 
-    return score(text)
+    return docs.mapInArrow(run, docs.schema)

@@ -45,20 +45,21 @@ def test_no_language_is_learned_from_no_labels(spark):
 def test_quality_of_held_out_texts(spark, tables):
     docs, labels = tables
     model = quality_model.train(docs.filter(~is_held_out(F.col("doc_id"))), labels)
-    held = docs.filter(is_held_out(F.col("doc_id"))).join(labels, "doc_id").select(
-        "quality", quality_model.quality_score(model, F.col("text")).alias("score")).collect()
+    held = quality_model.score_documents(docs.filter(is_held_out(F.col("doc_id"))), model).join(labels, "doc_id").collect()
     assert area_under_curve([r.score for r in held], [r.quality for r in held]) > 0.9
 
-    odd = spark.createDataFrame(document_rows(ODD_TEXTS), DOCUMENTS).select(
-        quality_model.quality_score(model, F.col("text")).alias("score")).collect()
+    texts = spark.createDataFrame(document_rows(ODD_TEXTS), DOCUMENTS)
+    odd = quality_model.score_documents(texts, model).orderBy("doc_id").collect()
     assert len(odd) == len(ODD_TEXTS) and all(0 <= r.score <= 1 for r in odd)
     assert len({r.score for r in odd[:3]}) == 1
+    least = sorted(r.score for r in odd)[5]
+    kept = quality_model.keep_scored(texts, model, least).collect()
+    assert {r.doc_id: r.text for r in kept} == {r.doc_id: ODD_TEXTS[r.doc_id] for r in odd if r.score >= least}
 
 
 def test_quality_without_labels_and_with_one_class(spark):
     docs = spark.createDataFrame([(k, f"text number {k}") for k in range(20)], "doc_id long, text string")
     labels = spark.createDataFrame([(k, 1) for k in range(20)] + [(None, 0), (3, None)], "doc_id long, quality int")
-    score = lambda labels: {round(r[0], 6) for r in docs.select(
-        quality_model.quality_score(quality_model.train(docs, labels), F.col("text"))).collect()}
+    score = lambda labels: {round(r.score, 6) for r in quality_model.score_documents(docs, quality_model.train(docs, labels)).collect()}
     assert score(labels.limit(0)) == {0.5}
     assert score(labels.filter("quality = 1")) == {1.0}
