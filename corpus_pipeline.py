@@ -20,7 +20,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality classifier scores 0.7 or higher."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     model = quality_model.train(docs.filter(~is_held_out(F.col("doc_id"))), labels)
-    return docs.filter(quality_model.quality_score(model, F.col("text")) >= GOOD_SCORE)
+    return quality_model.keep_scored(docs, model, GOOD_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
