@@ -186,7 +186,15 @@ def drop_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     """
     lists = removed.groupBy(F.col("doc_id").alias("removed_id")).agg(F.collect_set("line").alias("removed_lines"))
     joined = docs.join(lists, F.col("doc_id") == F.col("removed_id"), "left")
-    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed_lines", i))
-    untouched = F.col("removed_lines").isNull()
-    return joined.withColumn("text", F.when(untouched, F.col("text")).otherwise(F.array_join(left, "\n"))).filter(
-        untouched | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+
+    def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        out = []
+        for text, gone in zip(texts, removed, strict=True):
+            gone = set(gone.as_py() or ())
+            text = text.as_py()
+            out.append("\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone) if gone else text)
+        return pa.array(out, pa.string())
+
+    left = F.arrow_udf(cut, "string")("text", "removed_lines")
+    return joined.withColumn("text", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(left)).filter(
+        F.col("removed_lines").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)

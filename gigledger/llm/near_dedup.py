@@ -8,10 +8,12 @@
    within that distance shares a key.  Sets at similarity 0.8 differ in 6.4 places on
    average and in more than 15 with a probability of about 1 in 10,000; nearer ones
    far more rarely, and keys are shared by most pairs beyond the distance too.
-3. Classes that share keys directly or through others form a cluster.  Inside a
-   cluster the full shingle sets are compared; clusters larger than a task should
-   hold are cut into blocks, and each pair of blocks is a task of its own.
-4. Confirmed links are contracted to components.
+3. Classes that share keys directly or through others form a cluster.  Each class is
+   first compared, on its full shingle set, with one leader of its keys.  That joins
+   most of a large family of copies by one comparison for each.
+4. What a cluster still has in several groups is compared between the groups: all but
+   the largest group ask every member, in blocks that fit a task.
+5. Confirmed links are contracted to components.
 """
 
 from __future__ import annotations
@@ -118,28 +120,44 @@ def _index(classes: DataFrame) -> DataFrame:
     return classes.select("node", "signature").mapInArrow(run, "key long, node long")
 
 
-def linked_pairs(nodes: np.ndarray, blocks: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray],
-                 percent: int, across: bool) -> list[tuple[int, int]]:
-    """Links that join the given documents to all components their similar pairs make.
+def _common(own: np.ndarray, other: np.ndarray) -> int:
+    return len(np.intersect1d(own, other, assume_unique=True))
 
-    Pairs already joined by earlier links are not compared again.  With ``across``
-    only pairs from different blocks count; the others belong to another task.
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (node, leader) whose full shingle sets are similar."""
+
+    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
+        out = []
+        for x, y in zip(a, b, strict=True):
+            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            common = _common(x, y)
+            out.append(100 * common >= percent * (len(x) + len(y) - common))
+        return pa.array(out, pa.bool_())
+
+    leading = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("leading"))
+    return pairs.join(sets.select("node", "shingles"), "node").join(leading, "leader").filter(
+        F.arrow_udf(similar, "boolean")("shingles", "leading")).select("node", "leader")
+
+
+def linked_pairs(nodes: np.ndarray, groups: np.ndarray, n_asking: int, signatures: np.ndarray, sets: list[np.ndarray],
+                 percent: int) -> list[tuple[int, int]]:
+    """Links between the first ``n_asking`` documents and all others, as far as they join groups.
+
+    Documents of one group are joined already, by earlier steps or by links found
+    here, and are not compared.
     """
     n = len(nodes)
     sizes = np.array([len(x) for x in sets])
-    values = np.concatenate(sets)
-    _, local = np.unique(values, return_inverse=True)
+    _, local = np.unique(np.concatenate(sets), return_inverse=True)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     marked = np.zeros(local.max() + 1, np.int64)
-    group = np.arange(n)
+    group = groups.copy()
     found = []
-    for a in range(n - 1):
+    for a in range(min(n_asking, n - 1)):
         rest = np.arange(a + 1, n)
         small, large = np.minimum(sizes[a], sizes[rest]), np.maximum(sizes[a], sizes[rest])
-        fit = (group[rest] != group[a]) & (100 * small >= percent * large)
-        if across:
-            fit &= blocks[rest] != blocks[a]
-        rest = rest[fit]
+        rest = rest[(group[rest] != group[a]) & (100 * small >= percent * large)]
         rest = rest[(signatures[rest] != signatures[a]).sum(axis=1) <= MAX_DISTANCE]
         if not len(rest):
             continue
@@ -158,56 +176,75 @@ def linked_pairs(nodes: np.ndarray, blocks: np.ndarray, signatures: np.ndarray,
     return found
 
 
-def _verified_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (u, v) between classes of a cluster whose full shingle sets are similar."""
-    members = classes.join(clusters, "node")
-    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
-    parts = F.ceil(F.col("total") / TASK_SHINGLES).cast("int")
-    groups = sizes.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0] // TASK_SHINGLES + 1
-    placed = members.join(sizes, "component").select(
-        "node", "component", "set_a", "set_b", "signature", parts.alias("parts"),
-        F.pmod(F.xxhash64("node"), parts).cast("int").alias("block"))
+def _shingle_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """``members`` (node, set_a, ...) with their sorted shingle hashes as ``shingles``."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             expected = batch.column("set_a").to_numpy(zero_copy_only=False)
             for block in text_blocks(batch.column("text")):
                 grams, rows = shingle_rows(block_words(block), width)
                 own = [np.unique(grams[rows[k]:rows[k + 1]]) for k in range(len(rows) - 1)]
+                # Rows may share a doc_id; the text of the class is the one with its hash.
                 right = [x.sum(dtype=np.uint64).view(np.int64) == expected[block.first + k] for k, x in enumerate(own)]
-                part = batch.select(["node", "component", "parts", "block", "signature"]).slice(block.first, block.last - block.first)
+                part = batch.select(members.columns).slice(block.first, block.last - block.first)
                 part = part.append_column("shingles", pa.array([x.tobytes() for x in own], pa.binary()))
                 yield part.filter(pa.array(right, pa.bool_()))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    schema = "node long, component long, parts int, block int, signature binary, shingles binary"
-    loaded = placed.join(texts, "node").mapInArrow(sets, schema)
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    tasks = loaded.withColumn("other", other).select(
-        "node", "component", "block", "signature", "shingles",
-        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(groups)))
-        .otherwise(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))).alias("task"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").filter("node is not null")
+    schema = members.withColumn("shingles", F.lit(b"")).schema
+    return materialize(members.join(texts, "node").mapInArrow(run, schema).dropDuplicates(["node", "set_a"]), "shingle-sets")
+
+
+def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
+    """Links (u, v) between different groups of a cluster.
+
+    ``members`` has node, component (the cluster), joined (the group), n_shingles,
+    signature and shingles.  The largest group of each cluster asks nothing; all
+    others ask every member.  Both sides are cut into blocks that fit a task.
+    """
+    groups = members.groupBy("component", "joined").agg(F.sum("n_shingles").alias("total"))
+    clusters = groups.groupBy("component").agg(
+        F.sum("total").alias("total"), F.max(F.struct("total", "joined")).alias("largest"), F.count("*").alias("n_groups")
+    ).filter("n_groups > 1")
+    blocks = lambda size: F.ceil(size / TASK_SHINGLES).cast("int")
+    clusters = clusters.select(
+        "component", "total", F.col("largest.joined").alias("largest"), blocks(F.col("total")).alias("parts"),
+        blocks(F.col("total") - F.col("largest.total")).alias("asking_parts"))
+    tasks = clusters.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0] // TASK_SHINGLES + 1
+
+    placed = members.join(clusters, "component")
+    block = lambda parts: F.pmod(F.xxhash64("node"), F.col(parts)).cast("int")
+    every = lambda parts: F.sequence(F.lit(0), F.col(parts) - 1)
+    place = lambda asking, asked, asks: F.struct(asking.alias("asking"), asked.alias("asked"), F.lit(asks).alias("asks"))
+    answers = F.transform(every("asking_parts"), lambda k: place(k, block("parts"), False))
+    asks = F.transform(every("parts"), lambda k: place(block("asking_parts"), k, True))
+    placed = placed.withColumn("place", F.explode(F.when(F.col("joined") == F.col("largest"), answers).otherwise(F.concat(answers, asks))))
+    whole = (F.col("parts") == 1) & (F.col("asking_parts") == 1)
+    dealt = placed.select(
+        "node", "set_a", "component", "joined", "signature", "shingles", "place.asking", "place.asked", "place.asks",
+        F.when(whole, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.xxhash64("component", "place.asking", "place.asked")).alias("task"))
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("component", "ascending"), ("low", "ascending"), ("high", "ascending"), ("node", "ascending")])
+        order = {"component": "ascending", "asking": "ascending", "asked": "ascending", "asks": "descending", "node": "ascending", "set_a": "ascending"}
+        table = table.sort_by(list(order.items()))
         column = lambda name: table.column(name).to_numpy()
-        keys = np.stack([column("component"), column("low"), column("high")])
-        nodes, blocks = column("node"), column("block")
+        keys = np.stack([column("component"), column("asking"), column("asked")])
+        nodes, joined, asks = column("node"), column("joined"), column("asks")
+        members = np.stack([nodes, column("set_a")], axis=1)
         signatures = _as_matrix(table.column("signature"))
         shingles = table.column("shingles")
         cuts = np.flatnonzero(np.any(keys[:, 1:] != keys[:, :-1], axis=0)) + 1
         found = []
         for first, last in zip([0, *cuts], [*cuts, len(nodes)], strict=True):
-            repeat = np.zeros(last - first, bool)
-            repeat[1:] = nodes[first + 1:last] == nodes[first:last - 1]
-            own = np.arange(first, last)[~repeat]
+            # A member that asks and answers here stands twice; the first time it asks.
+            own = first + np.sort(np.unique(members[first:last], axis=0, return_index=True)[1])
             if len(own) > 1:
-                sets = [np.frombuffer(shingles[int(k)].as_py(), np.uint64) for k in own]
-                found += linked_pairs(nodes[own], blocks[own], signatures[own], sets, percent, keys[1, first] != keys[2, first])
+                sets = [np.frombuffer(shingles[int(k)].as_buffer(), np.uint64) for k in own]
+                found += linked_pairs(nodes[own], joined[own], int(asks[own].sum()), signatures[own], sets, percent)
         return pa.table({"u": pa.array([x[0] for x in found], pa.int64()), "v": pa.array([x[1] for x in found], pa.int64())})
 
-    return tasks.groupBy("task").applyInArrow(compare, "u long, v long")
+    return dealt.groupBy("task").applyInArrow(compare, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -228,9 +265,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "classes")
     index = _index(classes)
     leaders = index.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last")
-    clusters = connected_components(index.join(leaders, "key").select(F.col("node").alias("u"), F.col("leader").alias("v")))
-    links = _verified_links(docs, classes, clusters, width, percent)
-    components = connected_components(links)
+    led = materialize(index.join(leaders, "key").groupBy("node", "leader").agg(F.count("*").alias("n_keys")), "shared-keys")
+    clusters = connected_components(led.select(F.col("node").alias("u"), F.col("leader").alias("v")))
+    sets = _shingle_sets(docs, classes.select("node", "set_a", "n_shingles", "signature").join(clusters, "node"), width)
+
+    # The leader that shares the most keys with a document is the likeliest to be similar.
+    nearest = led.filter("node != leader").groupBy("node").agg(F.max(F.struct("n_keys", "leader"))["leader"].alias("leader"))
+    joined = connected_components(_confirmed(nearest, sets, percent).select(F.col("node").alias("u"), F.col("leader").alias("v")))
+    grouped = sets.join(joined.withColumnRenamed("component", "joined"), "node", "left").withColumn("joined", F.coalesce("joined", "node"))
+    links = _links_between_groups(grouped, percent)
+    components = connected_components(links.unionByName(joined.select(F.col("node").alias("u"), F.col("component").alias("v"))))
     named = classes.join(components, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("component"))
     alone = F.col("n_shingles") == 0
