@@ -178,6 +178,7 @@ def linked_pairs(nodes: np.ndarray, groups: np.ndarray, n_asking: int, signature
 
 def _shingle_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
     """``members`` (node, set_a, ...) with their sorted shingle hashes as ``shingles``."""
+    columns = members.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,7 +188,7 @@ def _shingle_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
                 own = [np.unique(grams[rows[k]:rows[k + 1]]) for k in range(len(rows) - 1)]
                 # Rows may share a doc_id; the text of the class is the one with its hash.
                 right = [x.sum(dtype=np.uint64).view(np.int64) == expected[block.first + k] for k, x in enumerate(own)]
-                part = batch.select(members.columns).slice(block.first, block.last - block.first)
+                part = batch.select(columns).slice(block.first, block.last - block.first)
                 part = part.append_column("shingles", pa.array([x.tobytes() for x in own], pa.binary()))
                 yield part.filter(pa.array(right, pa.bool_()))
 
