@@ -218,30 +218,29 @@ def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
     block = lambda parts: F.pmod(F.xxhash64("node"), F.col(parts)).cast("int")
     every = lambda parts: F.sequence(F.lit(0), F.col(parts) - 1)
     place = lambda asking, asked, asks: F.struct(asking.alias("asking"), asked.alias("asked"), F.lit(asks).alias("asks"))
-    answers = F.transform(every("asking_parts"), lambda k: place(k, block("parts"), False))
-    asks = F.transform(every("parts"), lambda k: place(block("asking_parts"), k, True))
-    placed = placed.withColumn("place", F.explode(F.when(F.col("joined") == F.col("largest"), answers).otherwise(F.concat(answers, asks))))
+    asks = F.when(F.col("joined") != F.col("largest"), F.transform(every("parts"), lambda k: place(block("asking_parts"), k, True)))
+    # Where a member asks its own block, it need not answer there too.
+    answering = F.filter(every("asking_parts"), lambda k: (F.col("joined") == F.col("largest")) | (k != block("asking_parts")))
+    answers = F.transform(answering, lambda k: place(k, block("parts"), False))
+    placed = placed.withColumn("place", F.explode(F.concat(answers, F.coalesce(asks, F.array()))))
     whole = (F.col("parts") == 1) & (F.col("asking_parts") == 1)
     dealt = placed.select(
-        "node", "set_a", "component", "joined", "signature", "shingles", "place.asking", "place.asked", "place.asks",
+        "node", "component", "joined", "signature", "shingles", "place.asking", "place.asked", "place.asks",
         F.when(whole, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.xxhash64("component", "place.asking", "place.asked")).alias("task"))
 
     def compare(table: pa.Table) -> pa.Table:
-        order = {"component": "ascending", "asking": "ascending", "asked": "ascending", "asks": "descending", "node": "ascending", "set_a": "ascending"}
-        table = table.sort_by(list(order.items()))
+        table = table.sort_by([("component", "ascending"), ("asking", "ascending"), ("asked", "ascending"), ("asks", "descending")])
         column = lambda name: table.column(name).to_numpy()
         keys = np.stack([column("component"), column("asking"), column("asked")])
         nodes, joined, asks = column("node"), column("joined"), column("asks")
-        members = np.stack([nodes, column("set_a")], axis=1)
         signatures = _as_matrix(table.column("signature"))
         shingles = table.column("shingles")
         cuts = np.flatnonzero(np.any(keys[:, 1:] != keys[:, :-1], axis=0)) + 1
         found = []
         for first, last in zip([0, *cuts], [*cuts, len(nodes)], strict=True):
-            # A member that asks and answers here stands twice; the first time it asks.
-            own = first + np.sort(np.unique(members[first:last], axis=0, return_index=True)[1])
-            if len(own) > 1:
-                sets = [np.frombuffer(shingles[int(k)].as_buffer(), np.uint64) for k in own]
+            own = slice(first, last)
+            if asks[first] and last - first > 1:
+                sets = [np.frombuffer(shingles[int(k)].as_buffer(), np.uint64) for k in range(first, last)]
                 found += linked_pairs(nodes[own], joined[own], int(asks[own].sum()), signatures[own], sets, percent)
         return pa.table({"u": pa.array([x[0] for x in found], pa.int64()), "v": pa.array([x[1] for x in found], pa.int64())})
 
