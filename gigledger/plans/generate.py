@@ -61,22 +61,25 @@ def gen_choice(spark, n: int, seed: int = 42, values=S.STATUSES) -> DataFrame:
     return _rows(spark, n).select("row_number", choice(row_hash(r, "choice", seed), values).alias("value"))
 
 
-def gen_parent_keys(spark, n: int, parent: DataFrame, key: str, seed: int = 42) -> DataFrame:
-    """For each child row number, a parent key drawn uniformly with replacement.
+def draw_parent_keys(rows: DataFrame, draw, parent: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with the column ``name``: a key of ``parent``, picked by the hash ``draw``.
 
     Parent keys are numbered 0..P-1 in key order with a distributed prefix
-    count, so the draw depends only on the seed, the row number and the set of
-    keys, never on row order or partitioning.
+    count, so the pick depends only on the hash and the set of keys, never on row
+    order or partitioning.
     """
-    keys = parent.select(F.col(key).alias("parent_key")).where(F.col("parent_key").isNotNull()).distinct()
-    numbered = positions(keys, ["parent_key"], "_idx", start=0)
-    numbered = numbered.checkpoint(eager=True)
-    p = numbered.count()
-    if p == 0:
+    keys = parent.select(F.col(key).alias(name)).where(F.col(name).isNotNull()).distinct()
+    numbered = positions(keys, [name], "_idx", start=0).checkpoint(eager=True)
+    n_keys = numbered.count()
+    if n_keys == 0:
         raise ValueError("the parent table has no keys to draw from")
-    r = F.col("row_number")
-    draws = _rows(spark, n).select("row_number", F.pmod(row_hash(r, f"parent.{key}", seed), F.lit(p)).alias("_idx"))
-    return draws.join(numbered, "_idx", "inner").select("row_number", "parent_key")
+    return rows.withColumn("_idx", F.pmod(draw, F.lit(n_keys))).join(numbered, "_idx").drop("_idx")
+
+
+def gen_parent_keys(spark, n: int, parent: DataFrame, key: str, seed: int = 42) -> DataFrame:
+    """For each child row number, a parent key drawn uniformly with replacement."""
+    draw = row_hash(F.col("row_number"), f"parent.{key}", seed)
+    return draw_parent_keys(_rows(spark, n), draw, parent, key, "parent_key").select("row_number", "parent_key")
 
 
 def gen_client_accounts(spark, n: int = DEFAULT_SIZES["client_accounts"], seed: int = 42) -> DataFrame:
@@ -235,13 +238,23 @@ def gen_freelancers_like(spark, root, seed: int = 42) -> DataFrame:
 
 
 def gen_projects_like(spark, root, seed: int = 42, as_of=None) -> DataFrame:
-    sizes = sizes_like(spark, root)
-    return gen_projects(spark, sizes["projects"], seed, as_of, sizes["client_accounts"], sizes["freelancers"])
+    """One generated project per stored one, on clients, freelancers and categories that are stored."""
+    drawn = gen_projects(spark, _count(spark, root, "projects"), seed, as_of)
+    parents = (("client_accounts", "client_id", "client"), ("freelancers", "freelancer_id", "freelancer"),
+               ("categories", "category_id", "category"))
+    rows = drawn.drop(*(key for _, key, _ in parents))
+    for table, key, tag in parents:
+        draw = row_hash(F.col("project_id"), f"project.{tag}", seed)
+        rows = draw_parent_keys(rows, draw, read_table(spark, root, table), key, key)
+    return rows.select(*drawn.columns)
 
 
 def gen_payments_like(spark, root, seed: int = 42, as_of=None) -> DataFrame:
-    sizes = sizes_like(spark, root)
-    return gen_payments(spark, sizes["payments"], seed, as_of, sizes["projects"])
+    """One generated payment per stored one, on projects that are stored."""
+    drawn = gen_payments(spark, _count(spark, root, "payments"), seed, as_of)
+    draw = row_hash(F.col("payment_id"), "payment.project", seed)
+    rows = draw_parent_keys(drawn.drop("project_id"), draw, read_table(spark, root, "projects"), "project_id", "project_id")
+    return rows.select(*drawn.columns)
 
 
 # ---------------------------------------------------------------- the same values in DuckDB SQL
@@ -330,23 +343,27 @@ GEN_FREELANCERS_SQL = f"""
     FROM {_rows_sql('freelancers')}
 """
 
+def _keys_sql(table: str, key: str) -> str:
+    return (f"(SELECT {key}, ROW_NUMBER() OVER (ORDER BY {key}) - 1 AS i, COUNT(*) OVER () AS n "
+            f"FROM (SELECT DISTINCT {key} FROM {table} WHERE {key} IS NOT NULL))")
+
+
 GEN_PROJECTS_SQL = f"""
-    WITH n AS (SELECT (SELECT COUNT(*) FROM client_accounts) AS clients, (SELECT COUNT(*) FROM freelancers) AS fl)
-    SELECT row_number AS project_id,
-           {_uuid_sql(_h('row_number', 'project.client', 42) + ' % n.clients', 'client', 42)} AS client_id,
-           {_uuid_sql(_h('row_number', 'project.freelancer', 42) + ' % n.fl', 'freelancer', 42)} AS freelancer_id,
-           CAST({_h('row_number', 'project.category', 42)} % 7 + 1 AS BIGINT) AS category_id,
+    SELECT row_number AS project_id, c.client_id, f.freelancer_id, k.category_id,
            {_text_sql('row_number', 'phrase', 42)} AS title,
            {_choice_sql(_h('row_number', 'project.status', 42), S.STATUSES)} AS status,
            {_money_sql(_h('row_number', 'project.budget', 42), '200.00', '5000.00')} AS budget,
            {_date_sql(_h('row_number', 'project.start', 42))} AS start_date
-    FROM {_rows_sql('projects', 1)}, n
+    FROM {_rows_sql('projects', 1)}
+    JOIN {_keys_sql('client_accounts', 'client_id')} c ON c.i = {_h('row_number', 'project.client', 42)} % c.n
+    JOIN {_keys_sql('freelancers', 'freelancer_id')} f ON f.i = {_h('row_number', 'project.freelancer', 42)} % f.n
+    JOIN {_keys_sql('categories', 'category_id')} k ON k.i = {_h('row_number', 'project.category', 42)} % k.n
 """
 
 GEN_PAYMENTS_SQL = f"""
-    SELECT row_number AS payment_id,
-           CAST({_h('row_number', 'payment.project', 42)} % (SELECT COUNT(*) FROM projects) + 1 AS BIGINT) AS project_id,
+    SELECT row_number AS payment_id, p.project_id,
            {_money_sql(_h('row_number', 'payment.amount', 42), '50.00', '2500.00')} AS amount,
            {_date_sql(_h('row_number', 'payment.date', 42))} AS payment_date
     FROM {_rows_sql('payments', 1)}
+    JOIN {_keys_sql('projects', 'project_id')} p ON p.i = {_h('row_number', 'payment.project', 42)} % p.n
 """

@@ -535,6 +535,15 @@ CLIENT_SPEND_TOTALS_SQL = r"""
 """
 
 
+def client_names(clients: DataFrame) -> DataFrame:
+    """One row per client key (``ckey``, stripped and in lower case), with its name if all rows agree on it."""
+    names = (clients.where(F.col("client_id").isNotNull())
+             .groupBy(strip(F.lower(F.col("client_id"))).alias("ckey"))
+             .agg(F.count_distinct(strip(F.col("client_name"))).alias("_names"),
+                  F.min(strip(F.col("client_name"))).alias("_name")))
+    return names.select("ckey", F.when(F.col("_names") == 1, F.col("_name")).alias("client_name"))
+
+
 def client_spend_totals(spark, root=None, db=None) -> DataFrame:
     """Total paid, payment rows and distinct paid projects per client key, all dates and statuses.
 
@@ -544,11 +553,7 @@ def client_spend_totals(spark, root=None, db=None) -> DataFrame:
     """
     db = _db(spark, root, db, ("payments", "projects", "client_accounts"))
     ckey = strip(F.lower(F.col("client_id")))
-    clients = (db["client_accounts"].where(F.col("client_id").isNotNull())
-               .groupBy(ckey.alias("ckey"))
-               .agg(F.count_distinct(strip(F.col("client_name"))).alias("_names"),
-                    F.min(strip(F.col("client_name"))).alias("_name")))
-    clients = clients.select("ckey", F.when(F.col("_names") == 1, F.col("_name")).alias("client_name"))
+    clients = client_names(db["client_accounts"])
     pay = (db["payments"].where(F.col("project_id").isNotNull())
            .groupBy("project_id")
            .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("payments")))

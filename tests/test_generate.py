@@ -95,6 +95,6 @@ def test_generators_match_reference_sql(spark, data_dir, job, sql):
 
     root = f"{data_dir}/sf0.001"
     con = duckdb.connect()
-    for t in ("payments", "projects", "freelancers", "client_accounts"):
+    for t in ("payments", "projects", "freelancers", "client_accounts", "categories"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
     assert Counter(map(tuple, job(spark, root).collect())) == Counter(con.execute(sql).fetchall())
