@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from gigledger.llm.store import in_small_batches
 from gigledger.llm.words import TextBlock, text_blocks
 
 BITS = 13
@@ -93,7 +94,7 @@ def _frequencies(docs: DataFrame) -> DataFrame:
                 part = batch.select(["lang", "draw"]).slice(block.first, block.last - block.first)
                 yield part.append_column("frequencies", pa.array(rows, pa.binary()))
 
-    return docs.select("lang", "draw", "text").mapInArrow(run, "lang string, draw long, frequencies binary")
+    return in_small_batches(docs).select("lang", "draw", "text").mapInArrow(run, "lang string, draw long, frequencies binary")
 
 
 def train(docs: DataFrame, precision: float = 0.99) -> LanguageModel:
@@ -178,5 +179,5 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                      pa.array(score), pa.array(lettered & (score >= model.least_score) & (best < len(model.languages)))],
                     ["doc_id", "lang_pred", "score", "accepted"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, lang_pred string, score double, accepted boolean")

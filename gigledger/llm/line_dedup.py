@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigledger.llm.lines import block_lines, int64, run_hash, sequence_sums
-from gigledger.llm.store import materialize
+from gigledger.llm.store import in_small_batches, materialize
 from gigledger.llm.words import mix, text_blocks
 
 #: Lines with fewer words are kept: they repeat by chance.
@@ -70,7 +70,7 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
                     ["doc_id", "line", "hash_a", "hash_b", "n_words", *HALVES, "codes"])
                 yield table.filter(pa.array(lines.n_words >= MIN_WORDS))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, LINE_SCHEMA)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, LINE_SCHEMA)
 
 
 SUBSTITUTED, SHORTENED, WHOLE = 0, 1, 2

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigledger.llm.components import connected_components
-from gigledger.llm.store import materialize
+from gigledger.llm.store import in_small_batches, materialize
 from gigledger.llm.words import BlockWords, block_words, mix, text_blocks
 
 CHUNKS, CHUNK = 8, 4
@@ -89,7 +89,7 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
                     pa.array([x.tobytes() for x in signatures], pa.binary()),
                 ], ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SKETCH_SCHEMA)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SKETCH_SCHEMA)
 
 
 def chunk_keys(signatures: np.ndarray) -> np.ndarray:

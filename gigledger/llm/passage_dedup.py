@@ -17,7 +17,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from gigledger.llm.lines import block_lines, int64
-from gigledger.llm.store import materialize
+from gigledger.llm.store import in_small_batches, materialize
 from gigledger.llm.words import text_blocks
 
 MIN_WORDS = 50
@@ -42,7 +42,7 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
                     int64(lines.n_words), int64(lines.hash_a), int64(lines.hash_b),
                 ], ["doc_id", "place", "start", "end", "n_words", "hash_a", "hash_b"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, LINE_SCHEMA)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, LINE_SCHEMA)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

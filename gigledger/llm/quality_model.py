@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigledger.llm.store import materialize
+from gigledger.llm.store import in_small_batches, materialize
 from gigledger.llm.words import TextBlock, block_words, text_blocks
 
 FOLDS = 5
@@ -109,7 +109,7 @@ def _describe(docs: DataFrame) -> DataFrame:
                 stats = pa.array([x.tobytes() for x in statistics(block)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(block.first, block.last - block.first), stats], ["doc_id", "stats"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, stats binary")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, stats binary")
 
 
 def _sums(labelled: DataFrame, transform, width: int) -> np.ndarray:
@@ -210,7 +210,7 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(model, batch.column(1)))], ["doc_id", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
 
 def keep_scored(docs: DataFrame, model: QualityModel, least: float) -> DataFrame:
@@ -221,4 +221,4 @@ def keep_scored(docs: DataFrame, model: QualityModel, least: float) -> DataFrame
         for batch in batches:
             yield batch.filter(pa.array(_scores(model, batch.column(text)) >= least))
 
-    return docs.mapInArrow(run, docs.schema)
+    return in_small_batches(docs).mapInArrow(run, docs.schema)

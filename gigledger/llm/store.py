@@ -1,4 +1,4 @@
-"""Materialized stages in the shared scratch folder, so that lost executors cost no rework."""
+"""How corpus steps hand on their data: stored stages, and Arrow batches of bounded size."""
 
 from __future__ import annotations
 
@@ -15,3 +15,19 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Rows of an Arrow batch at most.  Whole texts are long, and a task holds several batches at once.
+BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after lowering the session's Arrow batch size to ``BATCH_ROWS`` if it is above.
+
+    The setting stays, since Spark reads it only when a result is computed.
+    """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        conf.set(BATCH_SETTING, BATCH_ROWS)
+    return docs
