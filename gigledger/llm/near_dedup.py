@@ -33,7 +33,7 @@ CHUNKS, CHUNK = 8, 4
 SIGNATURE = CHUNKS * CHUNK
 MAX_DISTANCE = 2 * CHUNKS - 1
 #: Shingles whose sets one verification task holds.
-TASK_SHINGLES = 1_500_000
+TASK_SHINGLES = 500_000
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
 
