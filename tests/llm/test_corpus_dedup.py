@@ -156,3 +156,41 @@ def test_repeated_passages_keep_the_earliest_and_give_offsets(spark):
     assert got == {(1, passage, 60, 0), (4, passage, 60, 0), (4, passage.upper(), 60, 0)}
     cut = {r.doc_id: r.text for r in passage_dedup.cut_passages(docs, found).collect()}
     assert cut == {**dict(enumerate(texts)), 1: f"é😀 {own[2]}\n", 4: f"\n\n{own[5]}\n"}
+
+
+def brute_passages(texts, size):
+    """Word ranges of each text whose windows of ``size`` words occur earlier, without overlap."""
+    first, out = {}, {}
+    for doc, text in enumerate(texts):
+        w = words(lower(text))
+        repeated = set()
+        for k in range(len(w) - size + 1):
+            kept_doc, place = first.setdefault(tuple(w[k:k + size]), (doc, k))
+            if kept_doc != doc or k - place >= size:
+                repeated.update(range(k, k + size))
+        starts = sorted(k for k in repeated if k - 1 not in repeated)
+        ends = sorted(k + 1 for k in repeated if k + 1 not in repeated)
+        if starts:
+            out[doc] = list(zip(starts, ends, strict=True))
+    return out
+
+
+@pytest.mark.parametrize("size", [50, 7])
+def test_repeated_passages_begin_and_end_anywhere(spark, size):
+    rng = random.Random(9)
+    texts = [sentence(rng, 300) for _ in range(6)]
+    for _ in range(60):
+        parts = []
+        for _ in range(rng.randrange(1, 4)):
+            source = rng.choice(texts).split(" ")
+            at = rng.randrange(len(source))
+            parts += [sentence(rng, rng.randrange(1, 20)), " ".join(source[at:at + rng.randrange(1, 150)])]
+        texts.append(" ".join(parts))
+    texts += [edited(rng, texts[0], 1), texts[1].replace(" ", "\n", 90).upper(), *ODD_TEXTS, "x " * 300, "é x y z " * 100, "x " * 49]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(document_rows(texts), DOCUMENTS), size).collect()
+    got = {}
+    for r in sorted(found, key=lambda r: (r.doc_id, r.start)):
+        before, own = words(texts[r.doc_id][:r.start]), words(texts[r.doc_id][r.start:r.end])
+        assert len(own) == r.n_words and r.kept_doc_id <= r.doc_id
+        got.setdefault(r.doc_id, []).append((len(before), len(before) + len(own)))
+    assert got == brute_passages(texts, size)
