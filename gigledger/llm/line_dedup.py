@@ -23,10 +23,9 @@ from gigledger.llm.lines import block_lines, int64, run_hash, sequence_sums
 from gigledger.llm.store import in_small_batches, materialize
 from gigledger.llm.words import mix, text_blocks
 
-#: Lines with fewer words are kept: they repeat by chance.
-MIN_WORDS = 4
-#: Words from which on a line may also repeat but for one word.
-MIN_WORDS_NEAR = 10
+#: Words from which on a line may also repeat but for one word.  In a shorter line, one
+#: word is a third of it or more, and what is left says little.
+MIN_WORDS_NEAR = 4
 
 HALVES = ("head", "tail", "other_head", "other_tail")
 LINE_SCHEMA = ("doc_id long, line int, hash_a long, hash_b long, n_words int, "
@@ -44,7 +43,7 @@ def half_sizes(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """One row per line of at least ``MIN_WORDS`` words, with a 16-bit code of each word."""
+    """One row per line with words, with a 16-bit code of each word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,7 +54,8 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
                 halves = []
                 for k, size in enumerate(half_sizes(lines.n_words)):
                     size = np.minimum(size, lines.n_words)
-                    absent = ~near if k == 0 else ~near | (lines.n_words % 4 != 0)
+                    # The shortest lines have no shorter ones to meet.
+                    absent = ~near if k == 0 else ~near | (lines.n_words % 4 != 0) | (lines.n_words == MIN_WORDS_NEAR)
                     seeds = size.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                     head = mix(run_hash(sums, lines.first, lines.first + size) + seeds, 1)
                     tail = mix(run_hash(sums, ends - size, ends) + seeds, 2)
@@ -64,11 +64,10 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
                 offsets = np.append(lines.first, len(codes)).astype(np.int32) * 2
                 binary = pa.Array.from_buffers(pa.binary(), len(lines.first), [None, pa.py_buffer(offsets), pa.py_buffer(codes)])
                 ids = batch.column("doc_id").take(pa.array(lines.rows + block.first))
-                table = pa.RecordBatch.from_arrays(
+                yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(lines.numbers.astype(np.int32)), int64(lines.hash_a), int64(lines.hash_b),
                      pa.array(lines.n_words.astype(np.int32)), *halves, binary],
                     ["doc_id", "line", "hash_a", "hash_b", "n_words", *HALVES, "codes"])
-                yield table.filter(pa.array(lines.n_words >= MIN_WORDS))
 
     return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, LINE_SCHEMA)
 
@@ -158,8 +157,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     A line goes if an earlier one, by doc_id and then position, has the same words
     (edits 0), or if its words are one substitution, insertion or deletion away from
     an earlier one (edits 1).  Lines are numbered from 0; white space and the case of
-    A-Z do not count.  Lines of fewer than 4 words stay, and those of fewer than 10
-    need an exact match.  Null and blank texts have no lines.  Rows without a doc_id
+    A-Z do not count.  Lines of fewer than 4 words need an exact match.  Null and blank texts have no lines.  Rows without a doc_id
     keep all lines.  Copies of a row count as one document and keep theirs.
 
     Word codes have 16 bits, so a line two words away is taken for one word away with

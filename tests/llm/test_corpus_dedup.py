@@ -92,10 +92,10 @@ def brute_lines(texts):
     for doc, text in enumerate(texts):
         for number, line in enumerate((text or "").split("\n")):
             w = words(lower(line))
-            if len(w) < line_dedup.MIN_WORDS:
+            if not w:
                 continue
             exact = next((at for at, other in seen if other == w), None)
-            near = next((at for at, other in seen if other != w and min(len(w), len(other)) >= line_dedup.MIN_WORDS_NEAR and one_edit(w, other)), None)
+            near = next((at for at, other in seen if other != w and min(len(w), len(other)) >= 4 and one_edit(w, other)), None)
             if exact or near:
                 out[doc, number] = exact is None
             seen.append(((doc, number), w))
@@ -115,7 +115,9 @@ def line_texts(rng):
 
 
 def test_repeated_lines_are_those_equal_or_one_word_from_an_earlier_line(spark):
-    texts = [*line_texts(random.Random(8)), *ODD_TEXTS, "a b c d\na b c d\n\na  B\tc d"]
+    rng = random.Random(8)
+    short = ["\n".join(" ".join(rng.choice("abcdefgh") for _ in range(rng.randrange(1, 10))) for _ in range(6)) for _ in range(40)]
+    texts = [*line_texts(rng), *ODD_TEXTS, "a b c d\na b c d\n\na  B\tc d", *short, "All rights reserved.", "New\nall rights  reserved."]
     docs = spark.createDataFrame(document_rows(texts), DOCUMENTS)
     got = line_dedup.repeated_lines(docs)
     rows = got.collect()
