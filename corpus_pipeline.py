@@ -23,15 +23,33 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return quality_model.keep_scored(docs, model, GOOD_SCORE)
 
 
+def distinct_rows(docs: DataFrame) -> DataFrame:
+    """One row per doc_id and text, each with a ``doc_id`` of its own; ``given_id`` has the one it came with.
+
+    Only rows that share a doc_id, or have none, get another: a hash of both, above
+    usual ids, so that of equal texts the one with an id to itself counts as the first.
+    """
+    shared = materialize(docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select(
+        F.col("doc_id").alias("shared_id")), "shared-ids")
+    is_shared = F.col("doc_id").eqNullSafe(F.col("shared_id"))
+    own_id = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    alone = docs.join(shared, is_shared, "left_anti").withColumn("given_id", F.col("doc_id"))
+    others = docs.join(shared, is_shared, "left_semi").dropDuplicates(["doc_id", "text"])
+    return alone.unionByName(others.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", own_id))
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without the lines that an earlier one has; those with no other lines go."""
-    return line_dedup.drop_lines(docs, line_dedup.repeated_lines(docs))
+    rows = distinct_rows(docs)
+    left = line_dedup.drop_lines(rows, line_dedup.repeated_lines(rows))
+    return left.withColumn("doc_id", F.col("given_id")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    surplus = near_dedup.near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    rows = distinct_rows(docs)
+    surplus = near_dedup.near_duplicates(rows).filter("not kept").select("doc_id")
+    return rows.join(surplus, "doc_id", "left_anti").withColumn("doc_id", F.col("given_id")).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """The pipeline on the small tables and on odd rows: columns, order of stages and whole results."""
 
-from corpus_rows import DOCUMENTS, ODD_TEXTS, document_rows
+import random
+
+import pytest
+from corpus_rows import DOCUMENTS, ODD_TEXTS, document_rows, sentence
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -25,3 +28,13 @@ def test_stages_take_odd_and_no_rows(spark, data_dir):
     for docs in (odd, odd.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             stage(spark, docs, f"{data_dir}/sf0.001").collect()
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates])
+def test_rows_that_share_an_id_are_told_apart_by_text(spark, stage):
+    rng = random.Random(11)
+    copied, known, clean, unnamed = (sentence(rng, 40) for _ in range(4))
+    rows = [(7, copied), (7, copied), (7, copied), (3, known), (8, known), (8, clean), (None, unnamed), (None, unnamed), (None, known)]
+    docs = spark.createDataFrame([(k, text, "en", "s", len(text)) for k, text in rows], DOCUMENTS)
+    left = [(r.doc_id, r.text) for r in stage(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(7, copied), (3, known), (8, clean), (None, unnamed)], key=str)
