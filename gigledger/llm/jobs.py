@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from gigledger.llm import (
     passage_dedup,
     quality_model,
     quality_rules,
+    text_likelihood,
+    token_alignment,
     url_rules,
     vector_search,
 )
@@ -94,3 +98,17 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near-duplicates of each document, by shingles of four words."""
     return near_dedup.near_duplicates(_table(spark, tables, "documents"), width=4)
+
+
+def text_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The log10 probability of each document, by a model learned from four fifths of them."""
+    return text_likelihood.score_texts(_table(spark, tables, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def token_links(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies fit together in each document.
+
+    ``tokenizers`` is the folder with both, by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_texts(_table(spark, tables, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")

@@ -9,7 +9,7 @@ current k-th score.  The best of all shards are merged by rank.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,20 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from gigledger.llm.products import exact_products
+
 #: Vectors of a shard and queries of a block that meet in one task.
 SHARD_ROWS = 20_000
 QUERY_ROWS = 1_000
-#: Quantized components beyond this could overflow a 64-bit score.
-LARGEST = 2**26
 
-PARTS = "vec_id long, parts array<long>"
+PARTS = "vec_id long, parts array<double>"
 
 
-def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """(vec_id, parts): each component x as floor(``scale`` * x).
+def quantize(vectors: DataFrame, scale: int = 256, keep: Sequence[str] = ()) -> DataFrame:
+    """(vec_id, parts): each component x as floor(``scale`` * x), a whole number kept as a float.
 
-    Vectors that are null or hold a null or non-finite component are left out.  A
-    quantized component beyond 2**26 raises, since scores could overflow.
+    Columns named in ``keep`` follow.  Vectors that are null or hold a null or non-finite component are left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,14 +41,14 @@ def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
             bad = np.concatenate([[0], np.cumsum(~np.isfinite(values))])
             whole = (sizes >= 0) & (bad[bounds[1:]] == bad[bounds[:-1]])
             kept = values[np.repeat(whole, np.maximum(sizes, 0))]
-            scaled = np.floor(scale * kept)
-            if len(scaled) and np.abs(scaled).max() > LARGEST:
-                raise ValueError(f"a vector component exceeds {LARGEST // scale}")
             offsets = np.concatenate([[0], np.cumsum(sizes[whole])]).astype(np.int32)
-            parts = pa.ListArray.from_arrays(pa.array(offsets), pa.array(scaled.astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(whole)), parts], ["vec_id", "parts"])
+            parts = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.floor(scale * kept)))
+            others = [batch.column(k).filter(pa.array(whole)) for k in (0, *range(2, 2 + len(keep)))]
+            yield pa.RecordBatch.from_arrays([others[0], parts, *others[1:]], ["vec_id", "parts", *keep])
 
-    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(run, PARTS)
+    taken = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), *keep)
+    kinds = "".join(f", `{c}` {taken.schema[c].dataType.simpleString()}" for c in keep)
+    return taken.mapInArrow(run, PARTS + kinds)
 
 
 def _matrix(parts: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -66,29 +65,35 @@ def best_in_shard(query: np.ndarray, own: int, ids: np.ndarray, shard: np.ndarra
     """(ids, scores) of the k best vectors of a shard for one query, ties to smaller ids.
 
     ``ids`` ascend; the vector with the id ``own`` is the query itself.  Columns of
-    ``shard`` are dimensions, bounded by ``high`` and ``low``.
+    ``shard`` are dimensions, bounded by ``high`` and ``low``.  Sums of floats only decide
+    which vectors can still compete, with room for rounding; their final scores are exact.
     """
     bounds = np.maximum(query * high, query * low)
     worth = bounds - np.minimum(query * high, query * low)
     terms = np.argsort(-worth, kind="stable")
     rest = np.concatenate([np.cumsum(bounds[terms][::-1])[::-1], [0.0]])
     essential = max(1, int(np.searchsorted(np.cumsum(worth[terms]), 0.6 * worth.sum()))) if len(terms) else 0
+    # Sums below 2**53 are exact; larger ones are off by less than this.
+    reach = np.abs(query) @ np.maximum(np.abs(high), np.abs(low))
+    room = 0.0 if reach < 2**53 else reach * (len(terms) + 4) * 2**-51
     scores = shard[:, terms[:essential]] @ query[terms[:essential]]
     alive = np.flatnonzero(ids != own)
     if not len(alive):
-        return ids[:0], scores[:0]
+        return ids[:0], np.zeros(0, np.int64)
     # The full scores of the most promising vectors give the score to beat.
     first = alive[np.argsort(-scores[alive], kind="stable")[:4 * k]]
     full = shard[first] @ query
     least = np.sort(full)[-k] if len(full) >= k else -np.inf
     scores = scores[alive]
     for at in range(essential, len(terms), 8):
-        competitive = scores + rest[at] >= least
+        competitive = scores + rest[at] + room >= least - room
         alive, scores = alive[competitive], scores[competitive]
         probe = terms[at:at + 8]
         scores = scores + shard[np.ix_(alive, probe)] @ query[probe]
-    best = np.lexsort((ids[alive], -scores))[:k]
-    return ids[alive[best]], scores[best]
+    alive = alive[scores + room >= least - room]
+    exact = exact_products(query[None], shard[alive])[0]
+    best = np.lexsort((ids[alive], ~exact))[:k]
+    return ids[alive[best]], exact[best]
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -98,7 +103,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     (from 1), vec_id and score; ties go to the smaller vec_id.  A vector is never
     found by the query with its own id; fewer than ``k`` others are returned all.
     Vectors of different lengths are compared as if filled up with zeros.  Rows
-    without a vec_id take no part.
+    without a vec_id take no part.  Scores are exact whatever the size of the components;
+    one too high for a long raises.
 
     Vectors and queries are dealt into blocks of bounded size, and each pair of blocks
     is one task, so the work splits evenly whatever the values are.
@@ -120,7 +126,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 best, scores = best_in_shard(query, own, ids, matrix, high, low, k)
                 found[0].append(np.full(len(best), own))
                 found[1].append(best)
-                found[2].append(scores.astype(np.int64))
+                found[2].append(scores)
         columns = [pa.array(np.concatenate(x).astype(np.int64) if x else np.zeros(0, np.int64)) for x in found]
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 

@@ -3,6 +3,9 @@
 import math
 import random
 
+import numpy as np
+import pytest
+
 from gigledger.llm import vector_search
 
 
@@ -37,3 +40,16 @@ def test_fewer_vectors_than_asked_for(spark):
     check(spark, [(7, [1.0, 2.0]), (8, [0.5, -1.0]), (14, [0.0, 0.0])])
     check(spark, [(7, [1.0])])
     check(spark, [(1, [1.0])])
+
+
+def test_large_components_are_scored_exactly(spark):
+    rng = random.Random(3)
+    rows = [(k, [rng.uniform(-2e5, 2e5) for _ in range(20)]) for k in range(60)]
+    rows += [(70, [3e5] + [0.0] * 19), (77, [-4e8] + [0.0] * 19), (84, [5.0] + [0.0] * 19)]
+    rows = [(k, [float(np.float32(x)) for x in v]) for k, v in rows]
+    check(spark, rows)
+
+
+def test_a_score_too_high_for_a_long_raises(spark):
+    with pytest.raises(Exception, match="does not fit a long"):
+        check(spark, [(7, [1e15]), (14, [1e15])])
