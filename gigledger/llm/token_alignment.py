@@ -32,7 +32,7 @@ from sentencepiece import SentencePieceProcessor
 from gigledger.llm.store import in_small_batches, materialize
 
 #: Distinct pieces and texts after which a block ends.
-BLOCK_PIECES = 300_000
+BLOCK_PIECES = 120_000
 BLOCK_TEXTS = 8_000
 TEXTS_AT_ONCE = 1_000
 #: Pieces that are encoded as one text.
