@@ -1,4 +1,4 @@
-"""Account checks: what clients still owe, and payments that may have been made twice.
+"""Accounts: balances, possible double payments, statements of freelancers and a cube of all spending.
 
 Each job takes ``(spark, root, **parameters)``, or ``db`` with the tables as DataFrames.
 Rows of ``payments`` with the same payment_id are copies of one payment and count
@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigledger.functions.conform import strip
-from gigledger.plans.reports import client_names
+from gigledger.functions.dates import month_start, months_before
+from gigledger.plans.reports import REPORT_TABLES, client_names
 from gigledger.schema import TOTAL
+from gigledger.session import scratch_root
 from gigledger.sources.tables import read_marketplace
 
 _PAYMENTS_SQL = "SELECT DISTINCT ON (payment_id) * FROM payments"
@@ -98,3 +100,116 @@ def suspected_double_payments(spark, root=None, days: int = 7, db=None) -> DataF
     apart = F.when(F.col("same_day_id").isNotNull(), 0).otherwise(F.datediff("payment_date", "before_date"))
     return same_day.join(before, day).withColumn("days_apart", apart).where(F.col("days_apart") <= days).select(
         "payment_id", *day, F.coalesce("same_day_id", "before_id").alias("earlier_payment_id"), "days_apart")
+
+
+FREELANCER_STATEMENTS_SQL = f"""
+    WITH l AS (
+        SELECT lower(f.freelancer_id) AS freelancer_id, p.*, COALESCE(p.amount, 0) AS paid
+        FROM ({_PAYMENTS_SQL}) p
+        JOIN projects pr ON p.project_id = pr.project_id
+        JOIN freelancers f ON lower(pr.freelancer_id) = lower(f.freelancer_id)
+        WHERE p.payment_date IS NOT NULL)
+    SELECT freelancer_id, ROW_NUMBER() OVER lines AS line, payment_id, project_id, payment_date, amount,
+           CAST(SUM(paid) OVER lines AS DECIMAL(20,2)) AS running_total,
+           CAST(SUM(paid) OVER (PARTITION BY freelancer_id ORDER BY payment_date
+                                RANGE BETWEEN INTERVAL 12 MONTHS PRECEDING AND CURRENT ROW)
+                - SUM(paid) OVER (PARTITION BY freelancer_id, payment_date)
+                + SUM(paid) OVER (PARTITION BY freelancer_id, payment_date ORDER BY payment_id) AS DECIMAL(20,2))
+               AS trailing_year_total
+    FROM l
+    WINDOW lines AS (PARTITION BY freelancer_id ORDER BY payment_date, payment_id ROWS UNBOUNDED PRECEDING)
+"""
+
+#: Payments of one day whose ids lie in a range of this size are added up in one window.
+IDS_OF_RANGE = 100_000
+
+
+def freelancer_statements(spark, root=None, months: int = 12, db=None) -> DataFrame:
+    """Every payment of every freelancer in date order, with the totals at that point.
+
+    ``running_total`` adds up a freelancer's payments up to the line, and
+    ``trailing_year_total`` those of them dated within ``months`` calendar months.  Payments
+    without a date, a known project or a known freelancer are left out.
+
+    A freelancer may have any share of all payments, so no window holds all of one's
+    lines.  Payments are summed by day and range of ids first.  Windows then run
+    over a freelancer's days, over the ranges of a day, and over the lines of a range, each
+    of bounded size, and what came before is added up from all three.
+    """
+    db = db or read_marketplace(spark, root, REPORT_TABLES)
+    scratch_root(spark)
+    day, ids = ["freelancer_id", "payment_date"], ["freelancer_id", "payment_date", "ids"]
+    known = db["freelancers"].select(F.lower("freelancer_id").alias("freelancer_id")).distinct()
+    owners = db["projects"].select("project_id", F.lower("freelancer_id").alias("freelancer_id")).join(known, "freelancer_id", "left_semi")
+    lines = (db["payments"].where(F.col("payment_date").isNotNull() & F.col("project_id").isNotNull()).dropDuplicates(["payment_id"])
+             .join(owners, "project_id")
+             .withColumn("ids", F.floor(F.col("payment_id") / IDS_OF_RANGE))
+             .withColumn("paid", F.coalesce("amount", F.lit(0)).cast(TOTAL))).checkpoint()
+
+    def before(keys, order, column):
+        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(w), F.lit(0))
+
+    ranges = lines.groupBy(*ids).agg(F.count(F.lit(1)).alias("n"), F.sum("paid").cast(TOTAL).alias("total"))
+    days = ranges.groupBy(*day).agg(F.sum("n").alias("n"), F.sum("total").cast(TOTAL).alias("total"))
+    # What a day's trailing total leaves out: cutoffs take their place among the days, before the payments of the same date.
+    paid = days.select("freelancer_id", F.col("payment_date").alias("at"), "total", F.lit(None).cast("date").alias("payment_date"))
+    cutoffs = days.select("freelancer_id", months_before(F.col("payment_date"), months).alias("at"), F.lit(0).cast(TOTAL).alias("total"), "payment_date")
+    in_order = Window.partitionBy("freelancer_id").orderBy("at", F.col("payment_date").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    expired = paid.unionByName(cutoffs).withColumn("expired", F.sum("total").over(in_order)).where("payment_date is not null").select(*day, "expired")
+    earlier_days = days.select(*day, before(["freelancer_id"], "payment_date", "n").alias("day_n"),
+                               before(["freelancer_id"], "payment_date", "total").alias("day_total")).join(expired, day)
+    earlier = ranges.select(*ids, before(day, "ids", "n").alias("range_n"), before(day, "ids", "total").alias("range_total")).join(earlier_days, day)
+    own = Window.partitionBy(*ids).orderBy("payment_id").rowsBetween(Window.unboundedPreceding, 0)
+    running = F.col("day_total") + F.col("range_total") + F.col("own_total")
+    return (lines.withColumn("own_n", F.row_number().over(own)).withColumn("own_total", F.sum("paid").over(own)).join(earlier, ids)
+            .select("freelancer_id", (F.col("day_n") + F.col("range_n") + F.col("own_n")).cast("bigint").alias("line"),
+                    "payment_id", "project_id", "payment_date", "amount",
+                    running.cast(TOTAL).alias("running_total"), (running - F.col("expired")).cast(TOTAL).alias("trailing_year_total")))
+
+
+MARKETPLACE_SPEND_CUBE_SQL = rf"""
+    WITH c AS (
+        SELECT regexp_replace(lower(client_id), '^\s+|\s+$', '', 'g') AS client,
+               CASE WHEN COUNT(DISTINCT country) = 1 AND COUNT(country) = COUNT(*) THEN MIN(country) END AS country
+        FROM client_accounts WHERE client_id IS NOT NULL GROUP BY 1),
+    r AS (
+        SELECT c.client, c.country, g.category_name, CAST(date_trunc('month', p.payment_date) AS DATE) AS month, p.amount
+        FROM ({_PAYMENTS_SQL}) p
+        LEFT JOIN projects pr ON p.project_id = pr.project_id
+        LEFT JOIN categories g ON pr.category_id = g.category_id
+        LEFT JOIN c ON regexp_replace(lower(pr.client_id), '^\s+|\s+$', '', 'g') = c.client)
+    SELECT GROUPING(country) = 0 AS by_country, GROUPING(category_name) = 0 AS by_category, GROUPING(month) = 0 AS by_month,
+           country, category_name, month, COUNT(*) AS payments, CAST(SUM(amount) AS DECIMAL(20,2)) AS total_paid,
+           COUNT(DISTINCT client) AS clients
+    FROM r GROUP BY CUBE (country, category_name, month)
+"""
+
+
+def marketplace_spend_cube(spark, root=None, db=None) -> DataFrame:
+    """Payments, money and paying clients by country, category and month, in every combination of the three.
+
+    A payment without a known country, category or month counts under null, so each
+    combination has all payments; ``by_country``, ``by_category`` and ``by_month`` tell a null value from a
+    dimension that a row doesn't have.  A client whose rows name different countries has none.
+
+    Payments are summed by project and month, then by client and the three dimensions,
+    before the eight combinations multiply the rows.
+    """
+    db = db or read_marketplace(spark, root, ("payments", "projects", "categories", "client_accounts"))
+    dimensions = ["country", "category_name", "month"]
+    paid = db["payments"].dropDuplicates(["payment_id"]).groupBy("project_id", month_start(F.col("payment_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid"))
+    agreed = (F.min("country") == F.max("country")) & (F.count("country") == F.count(F.lit(1)))
+    clients = db["client_accounts"].where(F.col("client_id").isNotNull()).groupBy(strip(F.lower("client_id")).alias("client")).agg(
+        F.when(agreed, F.min("country")).alias("country"))
+    projects = (db["projects"].select("project_id", "category_id", strip(F.lower("client_id")).alias("ckey"))
+                .join(clients, F.col("ckey") == F.col("client"), "left")
+                .join(db["categories"], "category_id", "left").select("project_id", "client", "country", "category_name"))
+    summed = paid.join(projects, "project_id", "left").groupBy(*dimensions, "client").agg(
+        F.sum("payments").alias("payments"), F.sum("paid").cast(TOTAL).alias("paid"))
+    has = {"by_country": "country", "by_category": "category_name", "by_month": "month"}
+    return summed.cube(*dimensions).agg(
+        *((F.grouping(c) == 0).alias(name) for name, c in has.items()), F.sum("payments").cast("bigint").alias("payments"),
+        F.sum("paid").cast(TOTAL).alias("total_paid"), F.count_distinct("client").alias("clients")).select(
+        *has, *dimensions, "payments", "total_paid", "clients")

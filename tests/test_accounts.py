@@ -1,6 +1,8 @@
 """Outstanding balances and suspected double payments on made-up rows."""
 
-from collections import Counter
+import datetime as dt
+import random
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
@@ -43,14 +45,66 @@ def test_double_payments_name_the_one_directly_before(spark):
     assert found(0) == {(4, 3, 0), (5, 4, 0)}
 
 
+def year_before(day):
+    return day.replace(year=day.year - 1, day=28) if (day.month, day.day) == (2, 29) else day.replace(year=day.year - 1)
+
+
+def test_statements_match_a_row_by_row_sum(spark, monkeypatch):
+    """One freelancer holds half of all payments, many of them on one day."""
+    monkeypatch.setattr(accounts, "IDS_OF_RANGE", 7)
+    rng = random.Random(1)
+    freelancers = [(uid(k).upper() if k == 2 else uid(k), "made up", "x", m("10.00")) for k in range(1, 6)]
+    owners = {p: 1 if p % 2 else rng.choice([2, 3, 4, 5, 99, None]) for p in range(1, 21)}
+    projects = [(p, None, f and uid(f), 1, "made up", "In Progress", m("1.00"), d("2024-01-01")) for p, f in owners.items()]
+    days = [dt.date(2023, 2, 27) + dt.timedelta(days=rng.randrange(800)) for _ in range(60)] + [d("2024-02-29"), d("2023-02-28"), d("2023-03-01")] * 15
+    payments = [(k, rng.choice([*owners, None, 77]) if k % 2 else 1, rng.choice([None, m("-5.00"), m("12.34"), m("2500.00")]), rng.choice([*days, None]))
+                for k in rng.sample(range(-50, 900), 600)]
+    want, by_owner = set(), defaultdict(list)
+    for k, p, amount, day in payments:
+        owner = owners.get(p)
+        if day and owner and owner != 99:
+            by_owner[uid(owner)].append((day, k, p, amount))
+    for owner, own in by_owner.items():
+        own.sort(key=lambda x: x[:2])
+        for n, (day, k, p, amount) in enumerate(own, 1):
+            total = lambda since: sum((x[3] or 0 for x in own[:n] if x[0] >= since), m("0.00"))
+            want.add((owner, n, k, p, day, amount, total(dt.date.min), total(year_before(day))))
+    got = accounts.freelancer_statements(spark, db=make_db(spark, freelancers, projects, payments + payments[:80]))
+    rows = [tuple(r) for r in got.collect()]
+    assert len(rows) == len(want) > 400 and set(rows) == want
+
+
+def test_every_combination_of_the_cube_has_all_payments(spark):
+    clients = [(uid(1), "A", "UA", "x"), (uid(1).upper(), "A", "UA", "y"), (uid(2), "B", "UA", "x"), (uid(2), "B", None, "x"), (uid(3), "C", "PL", "x")]
+    projects = [(1, uid(1), None, 1, "t", "x", m("1.00"), None), (2, uid(2), None, 2, "t", "x", m("1.00"), None), (3, uid(3), None, None, "t", "x", m("1.00"), None),
+                (4, uid(9), None, 3, "t", "x", m("1.00"), None)]
+    payments = [(1, 1, m("10.00"), d("2024-01-31")), (1, 1, m("10.00"), d("2024-01-31")), (2, 2, m("5.00"), d("2024-01-01")), (3, 3, None, d("2024-02-01")),
+                (4, 4, m("1.00"), None), (5, None, m("2.00"), d("2024-02-02")), (6, 1, m("-3.00"), d("2024-02-02"))]
+    categories = [(1, "Web"), (2, "Web"), (3, "Text")]
+    rows = accounts.marketplace_spend_cube(spark, db=make_db(spark, (), projects, payments, clients, categories)).collect()
+    found = {tuple(r)[:6]: tuple(r)[6:] for r in rows}
+    assert len(found) == len(rows)
+    assert found[False, False, False, None, None, None] == (6, m("15.00"), 3)
+    assert found[True, False, False, "UA", None, None] == (2, m("7.00"), 1)
+    assert found[True, False, False, None, None, None] == (3, m("8.00"), 1)
+    assert found[True, False, False, "PL", None, None] == (1, None, 1)
+    assert found[False, True, False, None, "Web", None] == (3, m("12.00"), 2)
+    assert found[True, True, True, "UA", "Web", d("2024-01-01")] == (1, m("10.00"), 1)
+    for subset in {r[:3] for r in found}:
+        assert sum(n for key, (n, *_) in found.items() if key[:3] == subset) == 6
+    assert len({r[:3] for r in found}) == 8
+
+
 @pytest.mark.parametrize("job,sql", [
     (accounts.client_outstanding_balances, accounts.CLIENT_OUTSTANDING_BALANCES_SQL),
     (accounts.suspected_double_payments, accounts.SUSPECTED_DOUBLE_PAYMENTS_SQL),
+    (accounts.freelancer_statements, accounts.FREELANCER_STATEMENTS_SQL),
+    (accounts.marketplace_spend_cube, accounts.MARKETPLACE_SPEND_CUBE_SQL),
 ])
 def test_account_jobs_match_reference_sql(spark, data_dir, job, sql):
     root = f"{data_dir}/sf0.01"
     con = duckdb.connect()
-    for name in ("payments", "projects", "client_accounts"):
+    for name in ("payments", "projects", "client_accounts", "freelancers", "categories"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{root}/{name}.parquet'")
     got = job(spark, root)
     want = con.execute(sql)
