@@ -3,8 +3,8 @@
 A plain global window sends all rows to a single partition.  The helpers here
 avoid that:
 
-* ``top_k_with_ties`` ranks only the k highest distinct values and joins the
-  ranks back to the rows.
+* ``top_k_with_ties`` ranks only the k highest rows and joins their values back
+  to all rows.
 * ``exclusive_prefix_sum`` range-partitions rows on a total order, materializes
   them once so the sampled boundaries cannot move, sums within each partition,
   and adds the totals of earlier partitions from a table with one row per
@@ -81,13 +81,14 @@ def rank_desc(df: DataFrame, col: str, name: str = "rnk") -> DataFrame:
 def top_k_with_ties(df: DataFrame, col: str, k: int, name: str = "rnk") -> DataFrame:
     """Rows ranked ``k`` or better by ``col`` descending (nulls last), ties kept.
 
-    Only the k highest distinct values, with their counts, are ranked in one task.
-    The rows join them afterwards, so any number of ties stays spread out.
+    The k highest rows hold every row above any value among them, so they alone give
+    the ranks.  The rows join these values, so any number of ties stays spread out.
     """
-    highest = first_k(df.groupBy(F.col(col).alias("_value")).agg(F.count(F.lit(1)).alias("_n")), [F.desc_nulls_last("_value")], k)
-    above = Window.orderBy(F.desc_nulls_last("_value")).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = highest.select("_value", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("bigint").alias(name))
-    return df.join(ranked.where(F.col(name) <= k), F.col(col).eqNullSafe(F.col("_value"))).drop("_value")
+    highest = first_k(df.select(F.col(col).alias("_value")), [F.desc_nulls_last("_value")], k)
+    order = Window.orderBy(F.desc_nulls_last("_value"))
+    ranked = highest.select("_value", F.rank().over(order).cast("bigint").alias(name), F.row_number().over(order).alias("_row"))
+    values = ranked.where(F.col("_row") == F.col(name)).drop("_row")
+    return df.join(values, F.col(col).eqNullSafe(F.col("_value"))).drop("_value")
 
 
 def top_k_with_ties_by(df: DataFrame, group: list[str], col: str, k: int, name: str = "rnk") -> DataFrame:

@@ -216,17 +216,19 @@ def thresholds(totals: DataFrame, p: float = 0.95, stats=None):
     return n, largest, values[float(p)]
 
 
-def _percentile_rows(db, as_of, status, months, p, k, approx: bool = False):
-    totals, stats = _materialize_totals(_by_name(db, as_of, status, months))
-    if approx:
-        n, largest, cut = approx_thresholds(totals, p)
-    else:
-        n, largest, cut = thresholds(totals, p, stats)
-    if n == 0:
-        return totals.limit(0), None
-    keep = (F.col("total_paid") == F.lit(largest)) | (F.col("total_paid").cast("double") >= F.lit(cut))
-    top = first_k(totals.where(keep), [F.desc_nulls_last("total_paid"), F.asc("freelancer_name")], k)
-    return top, cut
+def highest_reaching(totals: DataFrame, p: float, k: int) -> DataFrame:
+    """The ``k`` highest totals that are the largest or reach the continuous percentile ``p``.
+
+    Of n totals in ascending order, those from position p * (n - 1) on, rounded up, reach the
+    percentile, and so do equal ones.  The k highest rows and n tell which do.
+    """
+    order = [F.desc_nulls_last("total_paid"), F.asc("freelancer_name")]
+    top = first_k(totals.where(F.col("total_paid").isNotNull()), order, k)
+    n = totals.agg(F.count("total_paid")).scalar()
+    # At most k rows remain.  The lowest that must pass may lie below them all.
+    placed = top.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    lowest = F.max(F.when(F.col("place") == n - F.ceil(F.lit(float(p)) * (n - 1)), F.col("total_paid"))).over(Window.partitionBy())
+    return placed.withColumn("lowest", lowest).where(F.col("lowest").isNull() | (F.col("total_paid") >= F.col("lowest"))).orderBy("place").drop("place", "lowest")
 
 
 TOP_EARNERS_PERCENTILE_SQL = f"""
@@ -246,10 +248,9 @@ def top_earners_percentile(spark, root=None, as_of=None, status="Completed", mon
     """Up to ``k`` names whose total is the largest or reaches the p-th percentile.
 
     Names are grouped exactly as stored, so namesakes merge.  Ties at the cut
-    go to the smaller name.  The name totals are materialized once and reused
-    by the threshold jobs and the final cut.
+    go to the smaller name.
     """
-    top, _ = _percentile_rows(_db(spark, root, db), as_of, status, months, p, k)
+    top = highest_reaching(_by_name(_db(spark, root, db), as_of, status, months), p, k)
     return top.select("freelancer_name", "total_paid", "project_count")
 
 
@@ -365,7 +366,7 @@ def report_variant_diff(spark, root=None, as_of=None, status="Completed", months
     """Rows on which the percentile report and the ranked report disagree, with counts."""
     db = _db(spark, root, db)
     cols = ["freelancer_name", "total_paid", "project_count"]
-    pct, _ = _percentile_rows(db, as_of, status, months, p, k)
+    pct = highest_reaching(_by_name(db, as_of, status, months), p, k)
     a = pct.groupBy(*cols).agg(F.count(F.lit(1)).alias("in_percentile"))
     b = (ranked_rows(db, as_of, status, months, k).groupBy(*cols)
          .agg(F.count(F.lit(1)).alias("in_ranked"))
@@ -711,7 +712,10 @@ def approx_thresholds(totals: DataFrame, p: float, accuracy: int = 10_000):
 def top_earners_percentile_approx(spark, root=None, as_of=None, status="Completed", months=12, p=0.95,
                                   k=10, db=None) -> DataFrame:
     """The percentile report with an approximate threshold, for very many names."""
-    top, cut = _percentile_rows(_db(spark, root, db), as_of, status, months, p, k, approx=True)
+    totals, _ = _materialize_totals(_by_name(_db(spark, root, db), as_of, status, months))
+    _, largest, cut = approx_thresholds(totals, p)
+    reaching = (F.col("total_paid") == F.lit(largest)) | (F.col("total_paid").cast("double") >= F.lit(cut))
+    top = first_k(totals.where(reaching), [F.desc_nulls_last("total_paid"), F.asc("freelancer_name")], k)
     return top.select("freelancer_name", "total_paid", "project_count",
                       F.lit(cut).cast("double").alias("threshold"))
 

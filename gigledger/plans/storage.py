@@ -250,13 +250,14 @@ def load(db: dict, target: str, mode: str = "overwrite", batch: str | None = Non
     A load is named by its content unless ``batch`` gives a name.  Tables are written
     parents first, each into the partition of that batch, and a marker follows the
     last one.  A rerun after a stop finds no marker, leaves the rows of the stopped
-    run out of the checks and replaces them.
+    run out of the checks and replaces them.  Markers lie with the first table, so
+    overwriting the tables ends them too.
     """
     spark = next(iter(db.values())).sparkSession
     db = {t: conform_to(db[t], t) for t in S.LOAD_ORDER}
     content = {t: content_id(db[t]) for t in S.LOAD_ORDER}
     batch = batch or batch_id("load", *content.values())
-    done = f"{target}/loads/{batch}"
+    done = f"{table_path(target, S.LOAD_ORDER[0])}/_loads/{batch}"
     existing = None
     if mode == "append":
         stored = [t for t in S.LOAD_ORDER if _exists(spark, table_path(target, t))]

@@ -194,6 +194,21 @@ def test_stopped_append_load_can_be_rerun(spark, tmp_path, monkeypatch):
     assert stored_ids(spark, target) == [1, 2] and read_table(spark, target, "projects").count() == 2
 
 
+def test_overwritten_loads_leave_no_marker_behind(spark, tmp_path, monkeypatch):
+    """A load that was overwritten, then appended again and stopped, can still be finished."""
+    target = str(tmp_path)
+    ST.load(small_batch(spark, 1), target)
+    ST.load(small_batch(spark, 2), target, mode="append")
+    ST.load(small_batch(spark, 1), target)
+    assert stored_ids(spark, target) == [1]
+    with monkeypatch.context() as patch:
+        stop_at(patch, "payments.parquet")
+        with pytest.raises(InterruptedError):
+            ST.load(small_batch(spark, 2), target, mode="append")
+    assert sum(r.violations for r in ST.load(small_batch(spark, 2), target, mode="append").collect()) == 0
+    assert stored_ids(spark, target) == [1, 2] and read_table(spark, target, "categories").count() == 2
+
+
 def test_append_to_a_plain_folder_keeps_its_rows(spark, golden, tmp_path):
     target = str(tmp_path)
     golden["payments"].write.parquet(f"{target}/payments.parquet")
