@@ -102,12 +102,12 @@ def gen_freelancers(spark, n: int = DEFAULT_SIZES["freelancers"], seed: int = 42
 
 def gen_projects(spark, n: int = DEFAULT_SIZES["projects"], seed: int = 42, as_of=None,
                  clients: int = DEFAULT_SIZES["client_accounts"],
-                 freelancers: int = DEFAULT_SIZES["freelancers"], categories: int = 7) -> DataFrame:
-    """Projects 1..n over generated parents of the given sizes (keys recomputed, not joined)."""
+                 freelancers: int = DEFAULT_SIZES["freelancers"], categories: int = 7, first: int = 1) -> DataFrame:
+    """Projects numbered from ``first`` over generated parents of the given sizes (keys recomputed, not joined)."""
     r = F.col("row_number")
     client_row = F.pmod(row_hash(r, "project.client", seed), F.lit(clients))
     freelancer_row = F.pmod(row_hash(r, "project.freelancer", seed), F.lit(freelancers))
-    return _rows(spark, n, 1).select(
+    return _rows(spark, n, first).select(
         r.alias("project_id"),
         uuid_key(client_row, "client", seed).alias("client_id"),
         uuid_key(freelancer_row, "freelancer", seed).alias("freelancer_id"),
@@ -132,12 +132,12 @@ def loader_skew_project(h, projects: int):
 
 
 def gen_payments(spark, n: int = DEFAULT_SIZES["payments"], seed: int = 42, as_of=None,
-                 projects: int = DEFAULT_SIZES["projects"], loader_skew: bool = False) -> DataFrame:
-    """Payments 1..n on projects 1..``projects`` drawn uniformly (or with the loader's skew)."""
+                 projects: int = DEFAULT_SIZES["projects"], loader_skew: bool = False, first: int = 1) -> DataFrame:
+    """Payments numbered from ``first`` on projects 1..``projects`` drawn uniformly (or with the loader's skew)."""
     r = F.col("row_number")
     h = row_hash(r, "payment.project", seed)
     project = loader_skew_project(h, projects) if loader_skew else (F.pmod(h, F.lit(projects)) + 1)
-    return _rows(spark, n, 1).select(
+    return _rows(spark, n, first).select(
         r.alias("payment_id"),
         project.cast("bigint").alias("project_id"),
         uniform_money(row_hash(r, "payment.amount", seed), "50.00", "2500.00").alias("amount"),
