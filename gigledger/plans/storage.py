@@ -119,6 +119,8 @@ LAYOUT_PROJECTS_BY_STATUS_SQL = "SELECT * FROM projects"
 
 LAYOUT_FOR_JOIN_SQL = "SELECT * FROM payments"
 
+LAYOUT_BY_DATE_AND_PROJECT_SQL = "SELECT * FROM payments"
+
 TOP_EARNERS_RANKED_ON_LAYOUT_SQL = reports.TOP_EARNERS_RANKED_SQL
 
 LEADERBOARD_REFRESH_SQL = f"""
@@ -146,6 +148,17 @@ def layout_projects_by_status(spark, root=None, target=None, db=None) -> DataFra
     return layout.read_by_status(spark, path)
 
 
+def layout_by_date_and_project(spark, root=None, target=None, files: int | None = None, db=None) -> DataFrame:
+    """Store payments once, so that filters on date and on project each skip most files; read them back.
+
+    The table lies at ``<target>/payments.parquet``, where every job finds its payments.
+    """
+    payments = db["payments"] if db else read_table(spark, root, "payments")
+    target = target or fresh_dir(spark, "layout")
+    layout.write_by_date_and_project(payments, table_path(target, "payments"), files or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return read_table(spark, target, "payments")
+
+
 def layout_for_join(spark, root=None, target=None, buckets: int | None = None, db=None) -> DataFrame:
     """Store payments and projects bucketed alike on project_id; return stored payments."""
     db = db or read_marketplace(spark, root, ("payments", "projects"))

@@ -7,6 +7,9 @@
   the per-project aggregation and the payments-projects join need no
   exchange on the stored tables.
 
+* Payments along a space-filling curve over date and project: one table in
+  which filters on either column skip most files.
+
 Bucketed tables are catalog tables whose files live at an explicit path.
 Before writing, rows are range-partitioned on (bucket, salt) so each task
 writes few buckets, and a hot project's bucket is spread over several tasks
@@ -15,9 +18,10 @@ instead of one.
 
 from __future__ import annotations
 
+import math
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,3 +149,37 @@ def read_laid_out(spark: SparkSession, tables: dict, freelancers: DataFrame) ->
         "projects": spark.table(tables["projects"]).select(*S.PROJECTS.fieldNames()),
         "freelancers": freelancers,
     }
+
+
+def _slice_of(c: str, bounds: list) -> Column:
+    """How many of the ascending ``bounds`` a value has reached; 0 for null."""
+    reached = F.filter(F.lit(bounds), lambda bound: bound <= F.col(c))
+    return F.when(F.col(c).isNull(), 0).otherwise(F.size(reached)) if bounds else F.lit(0)
+
+
+def along_curve(first: Column, second: Column, bits: int) -> Column:
+    """The place of a cell on a curve that takes turns between the bits of both coordinates."""
+    place = F.lit(0).cast("bigint")
+    for bit in range(bits):
+        for shift, c in ((2 * bit, first), (2 * bit + 1, second)):
+            place = place + F.shiftleft(F.shiftright(c.cast("bigint"), bit).bitwiseAND(F.lit(1)), shift)
+    return place
+
+
+def write_by_date_and_project(payments: DataFrame, path: str, files: int) -> None:
+    """Store payments in ``files`` files, each of which holds a small range of dates and of projects.
+
+    Dates and projects are cut into slices of about equally many payments, and the cells
+    of this grid are laid out along a space-filling curve, so that neighbours in either
+    direction mostly share a file.  Parquet keeps the range of values of each file, and a
+    filter on either column skips the files outside.  A project with very many payments fills
+    several files of its own.  An existing table raises and stays as it is.
+    """
+    bits = min(8, math.ceil(math.log2(max(files, 2)) / 2) + 1)
+    levels = [k / 2**bits for k in range(1, 2**bits)]
+    day = F.unix_date("payment_date")
+    found = payments.agg(F.percentile_approx(day, levels, 10_000).alias("days"), F.percentile_approx("project_id", levels, 10_000).alias("projects")).first()
+    days, projects = (sorted(set(x or ())) for x in (found.days, found.projects))
+    placed = payments.withColumn("_day", day).withColumn("_place", along_curve(_slice_of("_day", days), _slice_of("project_id", projects), bits))
+    (placed.repartitionByRange(files, "_place", "project_id", "payment_date", "payment_id").sortWithinPartitions("project_id", "payment_date")
+     .drop("_day", "_place").write.mode("errorifexists").parquet(path))
