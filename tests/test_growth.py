@@ -35,3 +35,21 @@ def test_grown_payments_match_reference_sql(spark, data_dir):
     got, want = growth.grow_marketplace(spark, root), con.execute(growth.GROW_MARKETPLACE_SQL)
     assert got.columns == [c[0] for c in want.description]
     assert Counter(map(tuple, got.collect())) == Counter(want.fetchall())
+
+
+def test_payments_are_drawn_by_popularity(spark):
+    counts = {1: 4000, 2: 900, 3: 90, **dict.fromkeys(range(4, 60), 2)}
+    owners = [p for p, n in counts.items() for _ in range(n)] + [None, 99]
+    payments = [(k, p, m("1.00"), None) for k, p in enumerate(owners, 1)]
+    projects = [(p, None, None, 1, "made up", "x", m("1.00"), None) for p in range(1, 70)]
+    db = make_db(spark, projects=projects, payments=payments + payments[:500])
+    draw = lambda tables=db, **more: sorted(tuple(r) for r in growth.generate_payments_by_popularity(spark, n=20_000, as_of="2026-01-01", db=tables, **more).collect())
+    first = draw()
+    assert [r[0] for r in first] == list(range(1, 20_001))
+    for skew, rows in ((1, first), (0, draw(skew=0)), (1.5, draw(skew=1.5))):
+        drawn, weights = Counter(r[1] for r in rows), {p: n**skew for p, n in counts.items()}
+        assert drawn.keys() <= counts.keys()
+        for p, weight in weights.items():
+            expected = 20_000 * weight / sum(weights.values())
+            assert abs(drawn[p] - expected) <= 5 + 6 * expected**0.5
+    assert draw({**db, "payments": db["payments"].repartition(7, "payment_id")}) == first != draw(seed=1)
