@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigledger.llm.lines import block_lines, int64, run_hash, sequence_sums
-from gigledger.llm.store import in_small_batches, materialize
+from gigledger.llm.store import in_small_batches, materialize, unused_name
 from gigledger.llm.words import mix, text_blocks
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 #: Words from which on a line may also repeat but for one word.  In a shorter line, one
 #: word is a third of it or more, and what is left says little.
 MIN_WORDS_NEAR = 4
@@ -177,22 +179,48 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.when(F.col("near").isNull(), 0).otherwise(1).alias("edits"))
 
 
-def drop_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """``docs`` without their ``removed`` lines; a document that had no other lines goes.
-
-    Other rows and columns stay as they are, null and blank texts included.
-    """
-    lists = removed.groupBy(F.col("doc_id").alias("removed_id")).agg(F.collect_set("line").alias("removed_lines"))
-    joined = docs.join(lists, F.col("doc_id") == F.col("removed_id"), "left")
+def _without_lines(docs: DataFrame, removed: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column for what is left of each text (null: all of it), and the name of that column."""
+    key, lines, left = (unused_name(docs, name) for name in ("removed_id", "removed_lines", "text_left"))
+    lists = removed.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("line").alias(lines))
 
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
         out = []
         for text, gone in zip(texts, removed, strict=True):
             gone = set(gone.as_py() or ())
-            text = text.as_py()
-            out.append("\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone) if gone else text)
+            out.append("\n".join(x for k, x in enumerate(text.as_py().split("\n")) if k not in gone) if gone else None)
         return pa.array(out, pa.string())
 
-    left = F.arrow_udf(cut, "string")("text", "removed_lines")
-    return joined.withColumn("text", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(left)).filter(
-        F.col("removed_lines").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+    joined = docs.join(lists, F.col("doc_id") == F.col(key), "left")
+    return joined.withColumn(left, F.arrow_udf(cut, "string")("text", lines)), left
+
+
+def drop_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """``docs`` without their ``removed`` lines; a document that had no other lines goes.
+
+    Other rows and columns stay as they are, null and blank texts included.
+    """
+    cut, left = _without_lines(docs, removed)
+    return cut.filter(F.col(left).isNull() | F.col(left).rlike(WORD)).withColumn("text", F.coalesce(left, "text")).select(*docs.columns)
+
+
+def drop_repeats(docs: DataFrame, removed: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` without documents that mostly repeat others, and without the ``removed`` lines of the rest.
+
+    A document goes whole if its removed lines hold ``percent`` % of its words or more.
+    Without that, the few lines in which a near copy differs would stay as a text of
+    their own.  Where such a document was the one to keep a line for others, the first
+    of the others keeps it instead, so no line is lost to the rest of the corpus.
+    ``removed`` is what ``repeated_lines`` returns for ``docs``, whose rows need ids of
+    their own; other rows and columns stay as they are.
+    """
+    removed = materialize(removed, "repeated-lines")
+    cut, left = _without_lines(docs, removed)
+    words = lambda text: F.regexp_count(text, F.lit(WORD))
+    copies = materialize(cut.filter(F.col(left).isNotNull()).filter(
+        100 * words(F.col(left)) <= (100 - percent) * words(F.col("text"))).select(F.col("doc_id").alias("copy_id")).distinct(), "copies")
+    others = removed.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    unkept = others.join(copies, F.col("kept_doc_id") == F.col("copy_id"), "left_semi")
+    again = materialize(unkept.groupBy("line_hash").agg(F.min(F.struct("doc_id", "line")).alias("first")).select("first.*"), "kept-lines")
+    rest = docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    return drop_lines(rest, others.join(again, ["doc_id", "line"], "left_anti"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from gigledger.llm.store import materialize
+from gigledger.llm.store import materialize, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -134,10 +134,10 @@ def training_stream(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     A document of which the mix takes only a part comes whole.  Rows that share a
     doc_id share their uses; rows without a doc_id are never used.
     """
-    uses = mixed.filter(F.size("positions") > 0).groupBy(F.col("doc_id").alias("used_id")).agg(
-        F.max("positions").alias("use_positions"))
-    copies = docs.join(uses, F.col("doc_id") == F.col("used_id")).withColumn("use_position", F.explode("use_positions"))
-    return copies.orderBy("use_position", "used_id").select(*[docs[c] for c in docs.columns])
+    used, positions, position = (unused_name(docs, name) for name in ("used_id", "use_positions", "use_position"))
+    uses = mixed.filter(F.size("positions") > 0).groupBy(F.col("doc_id").alias(used)).agg(F.max("positions").alias(positions))
+    copies = docs.join(uses, F.col("doc_id") == F.col(used)).withColumn(position, F.explode(positions))
+    return copies.orderBy(position, used).select(*docs.columns)
 
 
 def repeating_weights(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0)) -> DataFrame:

@@ -6,22 +6,30 @@ that it does not conflict with.  A sequence never holds two pieces of one cluste
 duplicates, nor more than a few pieces of one source.  Sequences stand in order of
 their room and carry bitmaps of what they hold; the search goes on to the next larger
 room until a compatible one is found.
+
+Where documents come in an order for training, the groups are stretches of it, and the
+sequences are numbered along it.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from gigledger.llm.mixing import count_words
-from gigledger.llm.store import materialize
+from gigledger.llm.mixing import WORD, count_words
+from gigledger.llm.store import ROW_BITS, in_small_batches, materialize
 
 SEQUENCE_LENGTH = 2048
 MAX_PER_SOURCE = 8
 #: Pieces that are packed together, on average.
 GROUP_PIECES = 10_000
+#: The same where the order counts and the pieces carry their texts.
+ORDERED_GROUP_PIECES = 1_000
 
 
 def best_fit(lengths: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capacity: int,
@@ -121,3 +129,55 @@ def pack(docs: DataFrame, capacity: int = SEQUENCE_LENGTH, per_source: int = MAX
 
     return dealt.select(F.col("doc_id").cast("long"), "source", "cluster", "doc_start", "n_words", "pack_group").groupBy(
         "pack_group").applyInArrow(fill, "sequence_id long, slot_start long, doc_id long, doc_start long, n_words long, source string")
+
+
+def split_words(text: str, capacity: int) -> list[str]:
+    """``text`` in pieces of ``capacity`` words and a rest; joined, they are the text again."""
+    starts = [word.start() for word in re.finditer(WORD, text)][::capacity]
+    return [text[a:b] for a, b in zip([0, *starts[1:]], [*starts[1:], None], strict=True)]
+
+
+def pack_in_order(docs: DataFrame, place: Column, capacity: int = SEQUENCE_LENGTH, per_source: int = MAX_PER_SOURCE,
+                  group_pieces: int = ORDERED_GROUP_PIECES) -> DataFrame:
+    """Packed pieces with their texts, in sequences that follow the order of ``docs``.
+
+    ``place`` numbers the rows as ``with_places`` does.  Returns the columns of ``pack``
+    and text, the piece itself; the pieces of a document, joined, are its text.
+    Sequences with smaller ids hold earlier documents, up to the mixing within a group
+    of about ``group_pieces`` pieces.  What may share a sequence, and what becomes of
+    null and blank texts, is as in ``pack``; rows without a doc_id are packed too.
+    """
+    part, row = F.shiftright("place", ROW_BITS), F.col("place").bitwiseAND(F.lit(2**ROW_BITS - 1))
+    sized = docs.select(
+        F.col("doc_id").cast("long"), "source", "text", F.xxhash64("text").alias("cluster"), count_words(F.col("text")).alias("size"),
+        place.alias("place")).filter("size > 0").withColumn("part", part)
+    # One row for each stored part tells how many pieces come before it.
+    parts = sized.groupBy(F.col("part").alias("number")).agg(
+        F.sum(F.ceil(F.col("size") / capacity)).alias("pieces"), (F.max(row) + 1).alias("rows"))
+    before = F.coalesce(F.sum("pieces").over(W.orderBy("number").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    parts = materialize(parts.withColumn("before", before), "parts")
+    group = F.floor((F.col("before") + F.col("pieces") * row / F.col("rows")) / group_pieces)
+
+    def split(texts: pa.Array) -> pa.Array:
+        return pa.array([None if text is None else split_words(text, capacity) for text in texts.to_pylist()], pa.list_(pa.string()))
+
+    too_long = F.when(F.col("size") > capacity, F.col("text"))
+    texts = F.coalesce(F.arrow_udf(split, "array<string>")(too_long), F.array("text"))
+    pieces = in_small_batches(sized).join(parts, F.col("part") == F.col("number")).select(
+        "doc_id", "source", "cluster", "place", "size", group.alias("pack_group"), F.posexplode(texts).alias("piece", "text")).withColumn(
+        "doc_start", F.col("piece").cast("long") * capacity).withColumn("n_words", F.least(F.col("size") - F.col("doc_start"), F.lit(capacity)))
+
+    def fill(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("place", "ascending"), ("doc_id", "ascending"), ("doc_start", "ascending"), ("cluster", "ascending")])
+        bins, offsets = best_fit(table.column("n_words").to_numpy(), _codes(table.column("source"), False),
+                                 _codes(table.column("cluster"), True), capacity, per_source)
+        # A sequence stands where its pieces stand on average.
+        middle = np.bincount(bins, weights=np.arange(len(bins))) / np.bincount(bins)
+        number = np.argsort(np.argsort(middle, kind="stable"), kind="stable")
+        first = table.column("pack_group")[0].as_py() << 20
+        return pa.table({
+            "sequence_id": pa.array(number[bins] + first), "slot_start": pa.array(offsets),
+            **{name: table.column(name) for name in ("doc_id", "doc_start", "n_words", "source", "text")}})
+
+    return pieces.drop("piece", "size").groupBy("pack_group").applyInArrow(
+        fill, "sequence_id long, slot_start long, doc_id long, doc_start long, n_words long, source string, text string")

@@ -24,7 +24,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from gigledger.llm.lines import int64, run_hash, sequence_sums
-from gigledger.llm.store import in_small_batches, materialize
+from gigledger.llm.store import in_small_batches, materialize, unused_name
 from gigledger.llm.words import SPACES, BlockWords, TextBlock, block_words, mix, text_blocks
 
 MIN_WORDS = 50
@@ -161,12 +161,13 @@ def _touching(parts: DataFrame) -> DataFrame:
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the text of their ``passages`` taken out; other rows and columns stay as they are."""
-    ranges = passages.groupBy(F.col("doc_id").alias("cut_id")).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+    key, cuts = unused_name(docs, "cut_id"), unused_name(docs, "cuts")
+    ranges = passages.groupBy(F.col("doc_id").alias(key)).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(cuts))
     begin = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
     step = lambda done, cut: F.struct(
         F.concat(done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), (cut["start"] - done["at"]).cast("int"))).alias("text"),
         cut["end"].alias("at"))
-    left = F.aggregate("cuts", begin, step, lambda done: F.concat(
+    left = F.aggregate(cuts, begin, step, lambda done: F.concat(
         done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.length("text"))))
-    joined = docs.join(ranges, F.col("doc_id") == F.col("cut_id"), "left")
-    return joined.withColumn("text", F.when(F.col("cuts").isNull(), F.col("text")).otherwise(left)).select(*docs.columns)
+    joined = docs.join(ranges, F.col("doc_id") == F.col(key), "left")
+    return joined.withColumn("text", F.when(F.col(cuts).isNull(), F.col("text")).otherwise(left)).select(*docs.columns)

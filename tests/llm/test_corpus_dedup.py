@@ -196,3 +196,25 @@ def test_repeated_passages_begin_and_end_anywhere(spark, size):
         assert len(own) == r.n_words and r.kept_doc_id <= r.doc_id
         got.setdefault(r.doc_id, []).append((len(before), len(before) + len(own)))
     assert got == brute_passages(texts, size)
+
+
+def test_documents_that_mostly_repeat_others_go_whole(spark):
+    rng = random.Random(21)
+    lines = [sentence(rng, 12) for _ in range(10)]
+    new, shared, own = (sentence(rng, 12) for _ in range(3))
+    texts = ["\n".join(x) for x in (lines, [*lines[:9], new], [new, own], [own, lines[0], shared], [new, shared, sentence(rng, 12)])]
+    docs = spark.createDataFrame(document_rows([*texts, *ODD_TEXTS]), DOCUMENTS)
+    left = {r.doc_id: r.text for r in line_dedup.drop_repeats(docs, line_dedup.repeated_lines(docs)).collect()}
+    # The second text is a copy of the first.  The line that only it had stays where it occurs next, and only there.
+    assert left.pop(0) == texts[0] and left.pop(2) == texts[2]
+    assert left.pop(3) == shared and left.pop(4) == texts[4].split("\n")[2]
+    assert list(left.values()) == ODD_TEXTS
+
+
+def test_other_columns_may_have_any_name(spark):
+    line = sentence(random.Random(4), 60)
+    names = ["removed_id", "removed_lines", "text_left", "cuts", "cut_id", "Cuts_"]
+    docs = spark.createDataFrame([(k, text, *range(len(names))) for k, text in ((1, line), (2, f"{line}\nnew"))], ["doc_id", "text", *names])
+    for left in (line_dedup.drop_lines(docs, line_dedup.repeated_lines(docs)),
+                 passage_dedup.cut_passages(docs, passage_dedup.repeated_passages(docs))):
+        assert sorted((r[0], r[1].strip(), *r[2:]) for r in left.collect()) == [(1, line, *range(len(names))), (2, "new", *range(len(names)))]

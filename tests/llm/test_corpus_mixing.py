@@ -8,6 +8,7 @@ import pytest
 
 from corpus_rows import DOCUMENTS, ODD_TEXTS, document_rows, sentence, words
 from gigledger.llm import mixing, packing
+from gigledger.llm.store import materialize, with_places
 
 
 def corpus(rng):
@@ -57,6 +58,8 @@ def test_training_stream_repeats_documents_in_order(spark):
     mixed = mixing.mix_sources(docs, mixing.repeating_weights(docs))
     stream = mixing.training_stream(docs, mixed)
     assert stream.columns == docs.columns
+    named = docs.withColumns({"used_id": docs.n_chars, "use_position": docs.n_chars, "use_positions": docs.n_chars})
+    assert all(r.used_id == r.use_position == r.n_chars for r in mixing.training_stream(named, mixed).collect())
     assert Counter(r.doc_id for r in stream.collect()) == Counter({r.doc_id: len(r.positions) for r in mixed.collect() if r.positions})
 
 
@@ -128,3 +131,26 @@ def test_packing_places_every_word_once(spark):
         assert rows[-1].slot_start + rows[-1].n_words <= 64 and len(rows) <= 5
         assert len({texts[r.doc_id] for r in rows}) == len(rows)
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+def test_packing_in_order_keeps_texts_and_their_order(spark):
+    rng = random.Random(6)
+    texts = [sentence(rng, rng.randrange(1, 60)) for _ in range(1500)] + ["  " + sentence(rng, 1000).replace(" ", " \n") + " ", *ODD_TEXTS]
+    rng.shuffle(texts)
+    rows = [(k, t, None, "abc"[k % 3], None) for k, t in enumerate(texts)]
+    docs = materialize(spark.createDataFrame(rows, DOCUMENTS).repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id"), "ordered-texts")
+    placed = packing.pack_in_order(*with_places(docs), capacity=64, per_source=5, group_pieces=200).collect()
+    pieces, sequences = defaultdict(list), defaultdict(list)
+    for r in placed:
+        assert len(words(r.text)) == r.n_words
+        pieces[r.doc_id].append((r.doc_start, r.text))
+        sequences[r.sequence_id].append(r)
+    assert {k: "".join(t for _, t in sorted(own)) for k, own in pieces.items()} == {k: t for k, t in enumerate(texts) if words(t)}
+    for own in sequences.values():
+        own.sort(key=lambda r: r.slot_start)
+        assert [r.slot_start for r in own] == list(np.cumsum([0] + [r.n_words for r in own[:-1]])) and sum(r.n_words for r in own) <= 64
+        assert max(Counter(r.source for r in own).values()) <= 5 and len({r.doc_id for r in own}) == len(own)
+    number = {k: n for n, k in enumerate(sorted(sequences))}
+    short = [r for r in placed if r.n_words < 64]
+    assert np.corrcoef([number[r.sequence_id] for r in short], [r.doc_id for r in short])[0, 1] > 0.95
+    assert packing.pack_in_order(*with_places(docs.limit(0))).count() == 0
