@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gigledger.llm import line_dedup, mixing, near_dedup, packing, quality_model
 from gigledger.llm.jobs import GOOD_SCORE
 from gigledger.llm.learning import is_held_out
-from gigledger.llm.store import materialize
+from gigledger.llm.store import materialize, unused_name, with_places
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -23,8 +23,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return quality_model.keep_scored(docs, model, GOOD_SCORE)
 
 
-def distinct_rows(docs: DataFrame) -> DataFrame:
-    """One row per doc_id and text, each with a ``doc_id`` of its own; ``given_id`` has the one it came with.
+def distinct_rows(docs: DataFrame, given_id: str) -> DataFrame:
+    """One row per doc_id and text, each with a ``doc_id`` of its own; ``given_id`` names a new column for the one it came with.
 
     Only rows that share a doc_id, or have none, get another: a hash of both, above
     usual ids, so that of equal texts the one with an id to itself counts as the first.
@@ -33,33 +33,38 @@ def distinct_rows(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("shared_id")), "shared-ids")
     is_shared = F.col("doc_id").eqNullSafe(F.col("shared_id"))
     own_id = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
-    alone = docs.join(shared, is_shared, "left_anti").withColumn("given_id", F.col("doc_id"))
+    alone = docs.join(shared, is_shared, "left_anti").withColumn(given_id, F.col("doc_id"))
     others = docs.join(shared, is_shared, "left_semi").dropDuplicates(["doc_id", "text"])
-    return alone.unionByName(others.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", own_id))
+    return alone.unionByName(others.withColumn(given_id, F.col("doc_id")).withColumn("doc_id", own_id))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without the lines that an earlier one has; those with no other lines go."""
-    rows = distinct_rows(docs)
-    left = line_dedup.drop_lines(rows, line_dedup.repeated_lines(rows))
-    return left.withColumn("doc_id", F.col("given_id")).select(*docs.columns)
+    """Documents without the lines that an earlier one has; those that mostly consist of such lines go."""
+    given_id = unused_name(docs, "given_id")
+    rows = distinct_rows(docs, given_id)
+    left = line_dedup.drop_repeats(rows, line_dedup.repeated_lines(rows))
+    return left.withColumn("doc_id", F.col(given_id)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    rows = distinct_rows(docs)
+    given_id = unused_name(docs, "given_id")
+    rows = distinct_rows(docs, given_id)
     surplus = near_dedup.near_duplicates(rows).filter("not kept").select("doc_id")
-    return rows.join(surplus, "doc_id", "left_anti").withColumn("doc_id", F.col("given_id")).select(*docs.columns)
+    return rows.join(surplus, "doc_id", "left_anti").withColumn("doc_id", F.col(given_id)).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents in training order, each as often as the weight of its source asks for."""
-    return mixing.training_stream(docs, mixing.mix_sources(docs, mixing.repeating_weights(docs)))
+    given_id = unused_name(docs, "given_id")
+    rows = distinct_rows(docs, given_id)
+    stream = mixing.training_stream(rows, mixing.mix_sources(rows, mixing.repeating_weights(rows)))
+    return stream.withColumn("doc_id", F.col(given_id)).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The sequence and position of every piece of every document."""
-    return packing.pack(docs)
+    """The text of every piece of every document, with its sequence and position; sequences follow the training order."""
+    return packing.pack_in_order(*with_places(docs))
 
 
 STAGES = [
