@@ -23,6 +23,19 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, data_dir):
     assert packed.agg(F.sum("n_words")).first()[0] == docs.agg(F.sum(count_words(F.col("text")))).first()[0]
 
 
+def test_near_copies_leave_nothing_behind(spark, tmp_path):
+    rng = random.Random(5)
+    pages = [[sentence(rng, 14) for _ in range(12)] for _ in range(30)]
+    copies = [[*page[:k % 12], sentence(rng, 14), *page[k % 12 + 1:]] for k, page in enumerate(pages)]
+    rows = [(k, "\n".join(x), "en", "a", 0, k) for k, x in enumerate(pages + copies)] + [(None, sentence(rng, 50), "en", "a", 0, 0)]
+    docs = spark.createDataFrame(rows, f"{DOCUMENTS}, given_id long")
+    for n, (_, stage) in enumerate(corpus_pipeline.STAGES[1:]):
+        stage(spark, docs, "").write.parquet(f"{tmp_path}/{n}")
+        docs = spark.read.parquet(f"{tmp_path}/{n}")
+    packed = {(r.doc_id, r.text) for r in docs.collect()}
+    assert packed == {(r[0], r[1]) for r in rows if r[0] is None or r[0] < 30}
+
+
 def test_stages_take_odd_and_no_rows(spark, data_dir):
     odd = spark.createDataFrame(document_rows(ODD_TEXTS) + [(None, None, None, None, None), (1, "", None, None, 0)], DOCUMENTS)
     for docs in (odd, odd.limit(0)):
