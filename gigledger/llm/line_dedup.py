@@ -204,18 +204,21 @@ def drop_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     return cut.filter(F.col(left).isNull() | F.col(left).rlike(WORD)).withColumn("text", F.coalesce(left, "text")).select(*docs.columns)
 
 
-def drop_repeats(docs: DataFrame, removed: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` without documents that mostly repeat others, and without the ``removed`` lines of the rest.
+def drop_repeats(docs: DataFrame, removed: DataFrame, percent: int = 50) -> DataFrame:
+    """``docs`` without documents that mostly repeat another one, and without the ``removed`` lines of the rest.
 
-    A document goes whole if its removed lines hold ``percent`` % of its words or more.
-    Without that, the few lines in which a near copy differs would stay as a text of
-    their own.  Where such a document was the one to keep a line for others, the first
+    A document goes whole if two or more of its lines, with ``percent`` % of its words
+    or more, are kept by one and the same other document.  Without that, the lines in
+    which a near copy differs would stay as a text of their own.  Common lines known
+    from different places don't make a document a copy.  Where such a document was the one to keep a line for others, the first
     of the others keeps it instead, so no line is lost to the rest of the corpus.
     ``removed`` is what ``repeated_lines`` returns for ``docs``, whose rows need ids of
     their own; other rows and columns stay as they are.
     """
     removed = materialize(removed, "repeated-lines")
-    cut, left = _without_lines(docs, removed)
+    models = removed.groupBy("doc_id", "kept_doc_id").count().filter("count > 1").groupBy("doc_id").agg(
+        F.max_by("kept_doc_id", F.struct("count", "kept_doc_id")).alias("kept_doc_id"))
+    cut, left = _without_lines(docs, removed.join(models, ["doc_id", "kept_doc_id"], "left_semi"))
     words = lambda text: F.regexp_count(text, F.lit(WORD))
     copies = materialize(cut.filter(F.col(left).isNotNull()).filter(
         100 * words(F.col(left)) <= (100 - percent) * words(F.col("text"))).select(F.col("doc_id").alias("copy_id")).distinct(), "copies")
