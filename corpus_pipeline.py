@@ -39,7 +39,7 @@ def distinct_rows(docs: DataFrame, given_id: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without the lines that an earlier one has; those that mostly consist of such lines go."""
+    """Documents without the lines that an earlier one has; those that mostly repeat one other document go."""
     given_id = unused_name(docs, "given_id")
     rows = distinct_rows(docs, given_id)
     left = line_dedup.drop_repeats(rows, line_dedup.repeated_lines(rows))
