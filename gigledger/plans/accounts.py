@@ -213,3 +213,50 @@ def marketplace_spend_cube(spark, root=None, db=None) -> DataFrame:
         *((F.grouping(c) == 0).alias(name) for name, c in has.items()), F.sum("payments").cast("bigint").alias("payments"),
         F.sum("paid").cast(TOTAL).alias("total_paid"), F.count_distinct("client").alias("clients")).select(
         *has, *dimensions, "payments", "total_paid", "clients")
+
+
+CLIENT_RETENTION_SQL = rf"""
+    WITH p AS (
+        SELECT c.client, CAST(date_trunc('month', p.payment_date) AS DATE) AS month, p.amount
+        FROM ({_PAYMENTS_SQL}) p JOIN projects pr ON p.project_id = pr.project_id
+        JOIN (SELECT DISTINCT regexp_replace(lower(client_id), '^\s+|\s+$', '', 'g') AS client FROM client_accounts) c
+          ON regexp_replace(lower(pr.client_id), '^\s+|\s+$', '', 'g') = c.client
+        WHERE p.payment_date IS NOT NULL),
+    q AS (SELECT *, MIN(month) OVER (PARTITION BY client) AS cohort FROM p),
+    s AS (
+        SELECT cohort, COUNT(DISTINCT client) AS clients,
+               UNNEST(range(0, date_diff('month', cohort, (SELECT MAX(month) FROM p)) + 1)) AS months_later
+        FROM q GROUP BY cohort)
+    SELECT s.cohort, CAST(s.months_later AS INTEGER) AS months_later, s.clients, COUNT(DISTINCT q.client) AS paying,
+           CAST(COALESCE(SUM(q.amount), 0) AS DECIMAL(20,2)) AS total_paid
+    FROM s LEFT JOIN q ON q.cohort = s.cohort AND date_diff('month', q.cohort, q.month) = s.months_later
+    GROUP BY ALL
+"""
+
+
+def client_retention(spark, root=None, db=None) -> DataFrame:
+    """Of the clients who first paid in a month, how many pay in each later month, and how much.
+
+    One row per month of first payments (``cohort``) and number of months since, up to
+    the latest month in which anyone paid; months without payments of the cohort have
+    zeros.  Payments without a date or a known client are left out.
+    """
+    db = db or read_marketplace(spark, root, ("payments", "projects", "client_accounts"))
+    known = db["client_accounts"].where(F.col("client_id").isNotNull()).select(strip(F.lower("client_id")).alias("client")).distinct()
+    projects = db["projects"].select("project_id", strip(F.lower("client_id")).alias("client")).join(known, "client", "left_semi")
+    # Sums per project and month before the join, so a project with very many payments is no hot key.
+    paid = (db["payments"].where(F.col("payment_date").isNotNull() & F.col("project_id").isNotNull()).dropDuplicates(["payment_id"])
+            .groupBy("project_id", month_start(F.col("payment_date")).alias("month")).agg(F.sum("amount").alias("paid")))
+    per_client = paid.join(projects, "project_id").groupBy("client", "month").agg(F.sum("paid").alias("paid")).withColumn(
+        "cohort", F.min("month").over(Window.partitionBy("client")))
+    per_month = per_client.groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("paying"), F.coalesce(F.sum("paid").cast(TOTAL), F.lit(0).cast(TOTAL)).alias("total_paid"))
+    # From here on there is one row per calendar month.
+    cohorts = per_month.groupBy("cohort").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct("paying", "total_paid")))).alias("months"), F.max("month").alias("last"),
+    ).withColumn("latest", F.max("last").over(Window.partitionBy(F.lit(0))))
+    at = lambda month: F.try_element_at("months", month)
+    return cohorts.select("cohort", "months", F.posexplode(F.sequence("cohort", "latest", F.expr("interval 1 month"))).alias("months_later", "month")).select(
+        "cohort", "months_later", at(F.col("cohort"))["paying"].alias("clients"),
+        F.coalesce(at(F.col("month"))["paying"], F.lit(0).cast("bigint")).alias("paying"),
+        F.coalesce(at(F.col("month"))["total_paid"], F.lit(0).cast(TOTAL)).alias("total_paid"))

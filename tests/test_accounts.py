@@ -95,11 +95,25 @@ def test_every_combination_of_the_cube_has_all_payments(spark):
     assert len({r[:3] for r in found}) == 8
 
 
+def test_retention_has_every_month_since_the_first_payment(spark):
+    clients = [(uid(1).upper(), "A", "x", "a"), (uid(2), "B", "x", "a"), (uid(3), "C", "x", "a"), (uid(3), "C", "x", "b")]
+    projects = [project(1, f" {uid(1)}", "1.00"), project(2, uid(2), "1.00"), project(3, uid(3), "1.00"), project(4, uid(9), "1.00"), project(5, None, "1.00")]
+    payments = [(1, 1, m("5.00"), d("2023-12-31")), (1, 1, m("5.00"), d("2023-12-31")), (2, 2, None, d("2023-12-01")), (3, 1, m("7.00"), d("2024-02-29")),
+                (4, 1, m("1.00"), d("2024-02-01")), (5, 3, m("-2.00"), d("2024-02-10")), (6, 3, m("9.00"), None), (7, 4, m("9.00"), d("2024-05-01")),
+                (8, 5, m("9.00"), d("2024-05-01")), (9, None, m("9.00"), d("2024-05-01"))]
+    got = accounts.client_retention(spark, db=make_db(spark, projects=projects, payments=payments, clients=clients)).collect()
+    assert sorted(map(tuple, got)) == [
+        (d("2023-12-01"), 0, 2, 2, m("5.00")), (d("2023-12-01"), 1, 2, 0, m("0.00")), (d("2023-12-01"), 2, 2, 1, m("8.00")),
+        (d("2024-02-01"), 0, 1, 1, m("-2.00"))]
+    assert accounts.client_retention(spark, db=make_db(spark)).collect() == []
+
+
 @pytest.mark.parametrize("job,sql", [
     (accounts.client_outstanding_balances, accounts.CLIENT_OUTSTANDING_BALANCES_SQL),
     (accounts.suspected_double_payments, accounts.SUSPECTED_DOUBLE_PAYMENTS_SQL),
     (accounts.freelancer_statements, accounts.FREELANCER_STATEMENTS_SQL),
     (accounts.marketplace_spend_cube, accounts.MARKETPLACE_SPEND_CUBE_SQL),
+    (accounts.client_retention, accounts.CLIENT_RETENTION_SQL),
 ])
 def test_account_jobs_match_reference_sql(spark, data_dir, job, sql):
     root = f"{data_dir}/sf0.01"
