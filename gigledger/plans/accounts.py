@@ -14,8 +14,8 @@ from gigledger.functions.conform import strip
 from gigledger.functions.dates import month_start, months_before
 from gigledger.plans.reports import REPORT_TABLES, client_names
 from gigledger.schema import TOTAL
-from gigledger.session import scratch_root
-from gigledger.sources.tables import read_marketplace
+from gigledger.session import fresh_dir
+from gigledger.sources.tables import read_marketplace, stored
 
 _PAYMENTS_SQL = "SELECT DISTINCT ON (payment_id) * FROM payments"
 
@@ -120,6 +120,8 @@ FREELANCER_STATEMENTS_SQL = f"""
     WINDOW lines AS (PARTITION BY freelancer_id ORDER BY payment_date, payment_id ROWS UNBOUNDED PRECEDING)
 """
 
+#: Freelancers with more lines than this are added up in parts.
+BUSY_LINES = 20_000
 #: Payments of one day whose ids lie in a range of this size are added up in one window.
 IDS_OF_RANGE = 100_000
 
@@ -131,20 +133,45 @@ def freelancer_statements(spark, root=None, months: int = 12, db=None) -> DataFr
     ``trailing_year_total`` those of them dated within ``months`` calendar months.  Payments
     without a date, a known project or a known freelancer are left out.
 
-    A freelancer may have any share of all payments, so no window holds all of one's
-    lines.  Payments are summed by day and range of ids first.  Windows then run
-    over a freelancer's days, over the ranges of a day, and over the lines of a range, each
-    of bounded size, and what came before is added up from all three.
+    One window holds all lines of a freelancer.  A freelancer may have any share of all
+    payments, though, so those with more than ``BUSY_LINES`` are added up in parts.
     """
     db = db or read_marketplace(spark, root, REPORT_TABLES)
-    scratch_root(spark)
-    day, ids = ["freelancer_id", "payment_date"], ["freelancer_id", "payment_date", "ids"]
+    scratch = fresh_dir(spark, "statements")
     known = db["freelancers"].select(F.lower("freelancer_id").alias("freelancer_id")).distinct()
     owners = db["projects"].select("project_id", F.lower("freelancer_id").alias("freelancer_id")).join(known, "freelancer_id", "left_semi")
-    lines = (db["payments"].where(F.col("payment_date").isNotNull() & F.col("project_id").isNotNull()).dropDuplicates(["payment_id"])
-             .join(owners, "project_id")
-             .withColumn("ids", F.floor(F.col("payment_id") / IDS_OF_RANGE))
-             .withColumn("paid", F.coalesce("amount", F.lit(0)).cast(TOTAL))).checkpoint()
+    lines = stored(db["payments"].where(F.col("payment_date").isNotNull() & F.col("project_id").isNotNull()).dropDuplicates(["payment_id"])
+                   .join(owners, "project_id"), f"{scratch}/lines")
+    # Hashes are shorter than ids; one that two freelancers share at most adds up a small one in parts.
+    hashed = F.xxhash64("freelancer_id")
+    busy = stored(lines.groupBy(hashed.alias("busy")).count().where(F.col("count") > BUSY_LINES).select("busy"), f"{scratch}/busy")
+    return _statements_at_once(lines.join(busy, hashed == F.col("busy"), "left_anti"), months).unionByName(
+        _statements_in_parts(lines.join(busy, hashed == F.col("busy"), "left_semi"), months))
+
+
+def _statements_at_once(lines: DataFrame, months: int) -> DataFrame:
+    """Statements from one window over all lines of a freelancer."""
+    in_order = Window.partitionBy("freelancer_id").orderBy("payment_date", "payment_id")
+    # Payments up to the cutoff day, and those of that day, which still count.
+    until, cutoff_day = (F.coalesce(F.expr(
+        f"sum(amount) OVER (PARTITION BY freelancer_id ORDER BY payment_date RANGE BETWEEN {start} PRECEDING AND INTERVAL '{int(months)}' MONTH PRECEDING)"),
+        F.lit(0)) for start in ("UNBOUNDED", f"INTERVAL '{int(months)}' MONTH"))
+    running = F.coalesce(F.sum("amount").over(in_order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    return (lines.withColumns({"line": F.row_number().over(in_order), "running": running})
+            .withColumn("expired", until - cutoff_day)
+            .select("freelancer_id", F.col("line").cast("bigint").alias("line"), "payment_id", "project_id", "payment_date", "amount",
+                    F.col("running").cast(TOTAL).alias("running_total"), (F.col("running") - F.col("expired")).cast(TOTAL).alias("trailing_year_total")))
+
+
+def _statements_in_parts(lines: DataFrame, months: int) -> DataFrame:
+    """Statements from windows of bounded size, however many lines a freelancer has.
+
+    Payments are summed by day and range of ids first.  Windows then run over a
+    freelancer's days, over the ranges of a day, and over the lines of a range, and what
+    came before is added up from all three.
+    """
+    day, ids = ["freelancer_id", "payment_date"], ["freelancer_id", "payment_date", "ids"]
+    lines = lines.withColumn("ids", F.floor(F.col("payment_id") / IDS_OF_RANGE)).withColumn("paid", F.coalesce("amount", F.lit(0)).cast(TOTAL))
 
     def before(keys, order, column):
         w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

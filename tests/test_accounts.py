@@ -52,6 +52,7 @@ def year_before(day):
 def test_statements_match_a_row_by_row_sum(spark, monkeypatch):
     """One freelancer holds half of all payments, many of them on one day."""
     monkeypatch.setattr(accounts, "IDS_OF_RANGE", 7)
+    monkeypatch.setattr(accounts, "BUSY_LINES", 100)
     rng = random.Random(1)
     freelancers = [(uid(k).upper() if k == 2 else uid(k), "made up", "x", m("10.00")) for k in range(1, 6)]
     owners = {p: 1 if p % 2 else rng.choice([2, 3, 4, 5, 99, None]) for p in range(1, 21)}
@@ -74,6 +75,17 @@ def test_statements_match_a_row_by_row_sum(spark, monkeypatch):
     assert len(rows) == len(want) > 400 and set(rows) == want
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_of_most_freelancers_move_once(spark):
+    """Only the part for busy freelancers may move lines and their sums again and again."""
+    lines = spark.createDataFrame([(uid(1), 1, 1, d("2024-01-01"), m("1.00"))],
+                                  "freelancer_id string, payment_id long, project_id long, payment_date date, amount decimal(10,2)")
+    assert plan(accounts._statements_at_once(lines, 12)).count("Exchange") == 1
+
+
 def test_every_combination_of_the_cube_has_all_payments(spark):
     clients = [(uid(1), "A", "UA", "x"), (uid(1).upper(), "A", "UA", "y"), (uid(2), "B", "UA", "x"), (uid(2), "B", None, "x"), (uid(3), "C", "PL", "x")]
     projects = [(1, uid(1), None, 1, "t", "x", m("1.00"), None), (2, uid(2), None, 2, "t", "x", m("1.00"), None), (3, uid(3), None, None, "t", "x", m("1.00"), None),
