@@ -220,26 +220,30 @@ def marketplace_spend_cube(spark, root=None, db=None) -> DataFrame:
     combination has all payments; ``by_country``, ``by_category`` and ``by_month`` tell a null value from a
     dimension that a row doesn't have.  A client whose rows name different countries has none.
 
-    Payments are summed by project and month, then by client and the three dimensions,
-    before the eight combinations multiply the rows.
+    Each client has one country, so rows are added up by client first, for the four
+    combinations of category and month.  From there on every client is one row of a
+    group, and both counts and money only need to be summed.
     """
     db = db or read_marketplace(spark, root, ("payments", "projects", "categories", "client_accounts"))
-    dimensions = ["country", "category_name", "month"]
     paid = db["payments"].dropDuplicates(["payment_id"]).groupBy("project_id", month_start(F.col("payment_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid"))
     agreed = (F.min("country") == F.max("country")) & (F.count("country") == F.count(F.lit(1)))
     clients = db["client_accounts"].where(F.col("client_id").isNotNull()).groupBy(strip(F.lower("client_id")).alias("client")).agg(
         F.when(agreed, F.min("country")).alias("country"))
-    projects = (db["projects"].select("project_id", "category_id", strip(F.lower("client_id")).alias("ckey"))
-                .join(clients, F.col("ckey") == F.col("client"), "left")
-                .join(db["categories"], "category_id", "left").select("project_id", "client", "country", "category_name"))
-    summed = paid.join(projects, "project_id", "left").groupBy(*dimensions, "client").agg(
-        F.sum("payments").alias("payments"), F.sum("paid").cast(TOTAL).alias("paid"))
-    has = {"by_country": "country", "by_category": "category_name", "by_month": "month"}
-    return summed.cube(*dimensions).agg(
-        *((F.grouping(c) == 0).alias(name) for name, c in has.items()), F.sum("payments").cast("bigint").alias("payments"),
-        F.sum("paid").cast(TOTAL).alias("total_paid"), F.count_distinct("client").alias("clients")).select(
-        *has, *dimensions, "payments", "total_paid", "clients")
+    projects = db["projects"].select("project_id", "category_id", strip(F.lower("client_id")).alias("ckey"))
+    sums = [F.sum("payments").alias("payments"), F.sum("paid").cast(TOTAL).alias("paid")]
+    # Summed before all rows of a client meet in one task: then they are few, however much it pays.
+    per_client = (paid.join(projects, "project_id", "left").groupBy("ckey", "category_id", "month").agg(*sums)
+                  .repartition("ckey").join(db["categories"], "category_id", "left"))
+    either = lambda c, kept: F.when(F.lit(kept), F.col(c)).alias(c)
+    subsets = F.array(*[F.struct(F.lit(a).alias("by_category"), F.lit(b).alias("by_month"), either("category_name", a), either("month", b))
+                        for a in (True, False) for b in (True, False)])
+    group = ["by_category", "by_month", "category_name", "month"]
+    of_client = per_client.select("ckey", "payments", "paid", F.inline(subsets)).groupBy("ckey", *group).agg(*sums)
+    per_country = of_client.join(clients, F.col("ckey") == F.col("client"), "left").groupBy("country", *group).agg(*sums, F.count("client").alias("clients"))
+    return (per_country.withColumn("by_country", F.explode(F.array(F.lit(True), F.lit(False))))
+            .groupBy("by_country", *group[:2], F.when(F.col("by_country"), F.col("country")).alias("country"), *group[2:])
+            .agg(F.sum("payments").cast("bigint").alias("payments"), F.sum("paid").cast(TOTAL).alias("total_paid"), F.sum("clients").alias("clients")))
 
 
 CLIENT_RETENTION_SQL = rf"""

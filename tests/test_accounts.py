@@ -86,6 +86,10 @@ def test_lines_of_most_freelancers_move_once(spark):
     assert plan(accounts._statements_at_once(lines, 12)).count("Exchange") == 1
 
 
+def test_cube_multiplies_only_sums_of_clients(spark):
+    assert "Expand" not in plan(accounts.marketplace_spend_cube(spark, db=make_db(spark)))
+
+
 def test_every_combination_of_the_cube_has_all_payments(spark):
     clients = [(uid(1), "A", "UA", "x"), (uid(1).upper(), "A", "UA", "y"), (uid(2), "B", "UA", "x"), (uid(2), "B", None, "x"), (uid(3), "C", "PL", "x")]
     projects = [(1, uid(1), None, 1, "t", "x", m("1.00"), None), (2, uid(2), None, 2, "t", "x", m("1.00"), None), (3, uid(3), None, None, "t", "x", m("1.00"), None),
