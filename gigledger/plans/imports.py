@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from gigledger import schema as S
 from gigledger.functions.conform import parse_amount, parse_date, parse_integer
 from gigledger.session import fresh_dir
-from gigledger.sources.tables import stored_files, table_path
+from gigledger.sources.tables import stored, table_path
 from gigledger.sources.text_tables import read_text
 
 
@@ -27,31 +27,30 @@ def _control_total(c: str, kind: T.DataType) -> Column:
     return F.sum(measure(c).cast("decimal(28,2)")).cast("decimal(38,2)")
 
 
-def import_table(spark: SparkSession, exports: str, target: str, table: str) -> DataFrame:
+def import_table(spark: SparkSession, exports: str, target: str, table: str, scratch: str) -> DataFrame:
     """Store one exported table, and return its report: a row for each column.
 
-    The lines are read twice, for the rows that fit and for the others; the report comes
-    from what was stored.
+    The lines are converted once and stored under ``scratch``, with the original text of
+    those that don't fit.  Both tables and the report come from there.
     """
     fields = S.SCHEMAS[table].fields
     names = [f.name for f in fields]
     lines = read_text(spark, f"{exports}/{table}", names)
     typed = {f.name: converted(F.col(f.name), f.dataType) for f in fields}
+    values = lines.select("line", F.struct(*names).alias("text"), "fields", *[v.alias(c) for c, v in typed.items()])
     misfits = F.array_compact(F.array(F.when(F.col("fields") != len(fields), "fields"), *[
-        F.when(F.col(c).isNotNull() & value.isNull(), F.lit(c)) for c, value in typed.items()]))
-    judged = lines.withColumn("misfits", misfits)
-    judged.where(F.size("misfits") == 0).select(*[v.alias(c) for c, v in typed.items()]).write.mode("overwrite").parquet(table_path(target, table))
-    aside = table_path(f"{target}/quarantine", table)
-    judged.where(F.size("misfits") > 0).select("line", *names, "misfits").write.mode("overwrite").parquet(aside)
-
-    stored = stored_files(spark).schema(T.StructType([T.StructField(f.name, f.dataType) for f in fields])).parquet(table_path(target, table))
-    text = spark.read.schema(f"line string, {', '.join(f'{c} string' for c in names)}, misfits array<string>").parquet(aside)
-    late = text.where(~F.array_contains("misfits", "fields")).select(*[v.alias(c) for c, v in typed.items()], "misfits")
-    rows = stored.withColumn("misfits", F.array().cast("array<string>")).unionByName(late)
+        F.when(F.col("text")[c].isNotNull() & F.col(c).isNull(), F.lit(c)) for c in names]))
+    judged = values.withColumn("misfits", misfits)
+    broken = F.size("misfits") > 0
+    rows = stored(judged.select(*names, "misfits", F.when(broken, F.struct("line", "text.*")).alias("original")), f"{scratch}/{table}")
+    rows.where(~broken).select(*names).write.mode("overwrite").parquet(table_path(target, table))
+    rows.where(broken).select("original.*", "misfits").write.mode("overwrite").parquet(table_path(f"{target}/quarantine", table))
+
     sums = [x for f in fields for x in (
         F.count_if(F.array_contains("misfits", f.name)).alias(f"{f.name}__m"), F.count(f.name).alias(f"{f.name}__n"), _control_total(f.name, f.dataType).alias(f"{f.name}__t"))]
     each = ", ".join(f"'{c}', `{c}__n` + `{c}__m`, `{c}__m`, `{c}__t`" for c in names)
-    return rows.agg(*sums).selectExpr(f"'{table}' AS table_name", f"stack({len(names)}, {each}) AS (column_name, filled, misfits, control_total)")
+    return rows.where(~F.array_contains("misfits", "fields")).agg(*sums).selectExpr(
+        f"'{table}' AS table_name", f"stack({len(names)}, {each}) AS (column_name, filled, misfits, control_total)")
 
 
 def import_marketplace_text(spark: SparkSession, exports: str, target: str | None = None) -> DataFrame:
@@ -68,4 +67,5 @@ def import_marketplace_text(spark: SparkSession, exports: str, target: str | Non
     1970.  It includes rows set aside, but for lines with a wrong number of fields.
     """
     target = target or fresh_dir(spark, "imported")
-    return reduce(DataFrame.unionByName, [import_table(spark, exports, target, t) for t in S.LOAD_ORDER])
+    scratch = fresh_dir(spark, "converted")
+    return reduce(DataFrame.unionByName, [import_table(spark, exports, target, t, scratch) for t in S.LOAD_ORDER])

@@ -71,7 +71,9 @@ def test_misfits_are_set_aside_with_their_text(spark, tmp_path):
     db = raw_tables(spark)
     for table in S.LOAD_ORDER[1:]:
         text_tables.write_text(db[table], str(exports / table))
-    report = {(r.table_name, r.column_name): tuple(r)[2:] for r in imports.import_marketplace_text(spark, str(exports), target).collect()}
+    found = imports.import_marketplace_text(spark, str(exports), target)
+    report = {(r.table_name, r.column_name): tuple(r)[2:] for r in found.collect()}
+    assert "RLIKE" not in found._jdf.queryExecution().optimizedPlan().toString(), "values were converted again for the report"
     assert report["categories", "category_id"] == (5, 3, m("3.00"))
     assert report["categories", "category_name"] == (5, 0, m("9.00"))
     assert report["payments", "amount"] == (17, 0, m("22.00"))
