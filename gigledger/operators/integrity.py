@@ -62,6 +62,15 @@ def _parent_keys(parent: DataFrame, col: str) -> DataFrame:
     return parent.select(key.alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
 
 
+def unknown_values(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """The distinct non-null values of ``column``, in the form keys are matched in, that no ``parent`` row has.
+
+    They are few in most tables.  Joining rows with them, once stored, doesn't move the rows,
+    while a join with a large parent table would.
+    """
+    return _parent_keys(child, column).join(_parent_keys(parent, parent_key), "_pk", "left_anti").select(F.col("_pk").alias(f"unknown_{column}"))
+
+
 def foreign_key_violations(db: dict, references=S.FOREIGN_KEYS, existing: dict | None = None) -> DataFrame:
     """Non-null references naming no parent row: one row per distinct value with its row count.
 

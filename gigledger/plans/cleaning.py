@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from gigledger import schema as S
 from gigledger.functions.keys import is_valid_uuid
-from gigledger.operators.integrity import measured_length
+from gigledger.operators.integrity import measured_length, unknown_values
 from gigledger.session import fresh_dir
-from gigledger.sources.tables import read_marketplace, read_table, table_path
+from gigledger.sources.tables import read_marketplace, read_table, stored, table_path
 
 
 def _clean_sql() -> str:
@@ -58,31 +58,31 @@ def broken_rules(table: str, repeated: Column, unknown: dict[str, Column]) -> Co
     return F.array_compact(F.array(*[F.when(broken, F.lit(f"{rule}:{c}")) for rule, c, broken in rules]))
 
 
-def judge_rows(rows: DataFrame, table: str, target: str, scratch: str) -> DataFrame:
-    """Each distinct row with the number of its ``copies`` and the rules it breaks (``problems``).
+def distinct_rows(rows: DataFrame, table: str) -> DataFrame:
+    """Each distinct row, UUIDs in lower case, with the number of its ``copies``."""
+    columns, uuids = S.SCHEMAS[table].fieldNames(), S.UUID_COLUMNS.get(table, ())
+    lowered = rows.select(*[F.lower(c).alias(c) if c in uuids else F.col(c) for c in columns])
+    return lowered.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+
 
-    Parents are those already stored at ``target``.  Distinct rows and repeated keys are
-    stored under ``scratch`` before they are joined: a key that very many rows
-    share then meets plain tables, and adaptive execution can split its join.
+def judge_rows(distinct: DataFrame, table: str, target: str, scratch: str) -> DataFrame:
+    """``distinct`` rows with the rules that each breaks (``problems``).
+
+    Parents are those already stored at ``target``.  Repeated keys and references without a
+    parent are stored under ``scratch`` before they are joined.  Where few rows are broken,
+    these small tables go to the rows, which stay where they are; otherwise a key that very
+    many rows share meets plain tables, and adaptive execution can split its join.
     """
-    spark = rows.sparkSession
-    key, uuids = S.PRIMARY_KEYS[table], S.UUID_COLUMNS.get(table, ())
-    columns = S.SCHEMAS[table].fieldNames()
-    lowered = rows.select(*[F.lower(c).alias(c) if c in uuids else F.col(c) for c in columns])
-    distinct = _stored(lowered.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")), f"{scratch}/{table}-distinct")
-    repeated = _stored(distinct.groupBy(F.col(key).alias("repeated_key")).count().where("count > 1").select("repeated_key"), f"{scratch}/{table}-repeated")
+    key = S.PRIMARY_KEYS[table]
+    repeated = stored(distinct.groupBy(F.col(key).alias("repeated_key")).count().where("count > 1").select("repeated_key"), f"{scratch}/{table}-repeated")
     judged, unknown = distinct.join(repeated, F.col(key) == F.col("repeated_key"), "left"), {}
     for child, column, parent, parent_key in S.FOREIGN_KEYS:
         if child == table:
-            known = read_table(spark, target, parent).select(F.col(parent_key).alias(f"known_{column}"))
-            judged = judged.join(known, F.col(column) == F.col(f"known_{column}"), "left")
-            unknown[column] = F.col(f"known_{column}").isNull()
-    return judged.select(*columns, "copies", broken_rules(table, F.col("repeated_key").isNotNull(), unknown).alias("problems"))
-
-
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+            parents = read_table(distinct.sparkSession, target, parent)
+            missing = stored(unknown_values(distinct, column, parents, parent_key), f"{scratch}/{table}-{column}")
+            judged = judged.join(missing, F.col(column) == F.col(f"unknown_{column}"), "left")
+            unknown[column] = F.col(f"unknown_{column}").isNotNull()
+    return judged.select(*distinct.columns, broken_rules(table, F.col("repeated_key").isNotNull(), unknown).alias("problems"))
 
 
 def clean_marketplace_load(spark, root=None, target=None, db=None) -> DataFrame:
@@ -101,12 +101,15 @@ def clean_marketplace_load(spark, root=None, target=None, db=None) -> DataFrame:
     scratch = fresh_dir(spark, "judged")
     counts = None
     for table in S.LOAD_ORDER:
-        judged = _stored(judge_rows(db[table], table, target, scratch), f"{scratch}/{table}")
-        fine = F.size("problems") == 0
+        distinct = stored(distinct_rows(db[table], table), f"{scratch}/{table}")
+        judged = judge_rows(distinct, table, target, scratch)
+        fine, aside = F.size("problems") == 0, table_path(f"{target}/quarantine", table)
         judged.where(fine).select(*S.SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(table_path(target, table))
-        judged.where(~fine).write.mode("overwrite").parquet(table_path(f"{target}/quarantine", table))
+        judged.where(~fine).write.mode("overwrite").parquet(aside)
+        broken = spark.read.schema("copies long").parquet(aside).select(F.lit(None).cast("long").alias("copies"), F.lit(1).alias("broken"))
         total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-        found = judged.agg(total("copies").alias("rows_in"), total(F.col("copies") - 1).alias("repeats"),
-                           F.count_if(~fine).alias("rejected"), F.count_if(fine).alias("stored")).select(F.lit(table).alias("table_name"), "*")
+        found = distinct.select("copies", F.lit(0).alias("broken")).unionByName(broken).agg(
+            total("copies").alias("rows_in"), total(F.col("copies") - 1).alias("repeats"), total("broken").alias("rejected"),
+            (F.count("copies") - total("broken")).alias("stored")).select(F.lit(table).alias("table_name"), "*")
         counts = found if counts is None else counts.unionByName(found)
     return counts

@@ -5,6 +5,7 @@ from collections import Counter
 import duckdb
 import pytest
 from market_rows import d, m, make_db, uid
+from pyspark.sql import functions as F
 
 from gigledger import schema as S
 from gigledger.plans import cleaning, imports, validation
@@ -41,6 +42,23 @@ def test_rejection_passes_from_parents_to_children(spark, tmp_path):
     assert all(r.repeats == r.rejected == 0 and r.stored == got[r.table_name][3] for r in again)
 
 
+def test_rows_stay_in_place_when_few_are_broken(spark, tmp_path):
+    """Parents here are too large to go to the rows; references without a parent are not."""
+    db = make_db(spark, [(uid(k), "made up", "x", m("1.00")) for k in range(3000)], [(1, uid(1), uid(1), 1, "t", "Completed", m("1.00"), d("2024-01-01"))],
+                 clients=[(uid(k), "made up", "x", "x") for k in range(3000)])
+    for table in ("categories", "client_accounts", "freelancers"):
+        db[table].write.parquet(f"{tmp_path}/{table}.parquet")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, 8000)
+    try:
+        rows = db["projects"].withColumn("copies", F.lit(1))
+        plan = cleaning.judge_rows(rows, "projects", str(tmp_path), str(tmp_path / "scratch"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "sf0.01"])
 def test_cleaned_counts_match_reference_sql(spark, data_dir, tables):
     con = duckdb.connect()
