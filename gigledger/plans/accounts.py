@@ -86,20 +86,20 @@ def suspected_double_payments(spark, root=None, days: int = 7, db=None) -> DataF
     or date are left out.
     """
     db = db or read_marketplace(spark, root, ("payments",))
-    payments = db["payments"].where(
-        F.col("project_id").isNotNull() & (F.col("amount") >= 0) & F.col("payment_date").isNotNull()).dropDuplicates(["payment_id"])
-    # The payment before is one of the same day or the last of the latest day before.
-    # Windows over a day and over days stay small where one over all payments of a
-    # busy project would not.
+    payments = db["payments"].where(F.col("project_id").isNotNull() & (F.col("amount") >= 0) & F.col("payment_date").isNotNull())
+    # The payment before is one of the same day, or for the first of a day the last of the
+    # latest day before.  Windows over a day and over days stay small where one over all
+    # payments of a busy project would not.  Copies follow each other in a day's order.
     series, day = ["project_id", "amount"], ["project_id", "amount", "payment_date"]
-    same_day = payments.withColumn("same_day_id", F.lag("payment_id").over(Window.partitionBy(*day).orderBy("payment_id")))
+    of_day = Window.partitionBy(*day)
+    in_day = payments.select("payment_id", *day, F.lag("payment_id").over(of_day.orderBy("payment_id")).alias("earlier_payment_id"),
+                             F.max("payment_id").over(of_day).alias("last_id"))
     order = Window.partitionBy(*series).orderBy("payment_date")
-    last_of_day = payments.groupBy(*day).agg(F.max("payment_id").alias("last_id"))
-    before = last_of_day.select(
-        *day, F.lag("last_id").over(order).alias("before_id"), F.lag("payment_date").over(order).alias("before_date"))
-    apart = F.when(F.col("same_day_id").isNotNull(), 0).otherwise(F.datediff("payment_date", "before_date"))
-    return same_day.join(before, day).withColumn("days_apart", apart).where(F.col("days_apart") <= days).select(
-        "payment_id", *day, F.coalesce("same_day_id", "before_id").alias("earlier_payment_id"), "days_apart")
+    first = in_day.where(F.col("earlier_payment_id").isNull()).select(
+        "payment_id", *day, F.lag("last_id").over(order).alias("earlier_payment_id"),
+        F.datediff("payment_date", F.lag("payment_date").over(order)).alias("days_apart"))
+    later = in_day.where(F.col("earlier_payment_id") != F.col("payment_id")).select("payment_id", *day, "earlier_payment_id", F.lit(0).alias("days_apart"))
+    return later.unionByName(first).where(F.col("days_apart") <= days)
 
 
 FREELANCER_STATEMENTS_SQL = f"""

@@ -86,6 +86,11 @@ def test_lines_of_most_freelancers_move_once(spark):
     assert plan(accounts._statements_at_once(lines, 12)).count("Exchange") == 1
 
 
+def test_payments_are_not_held_where_they_are_read(spark):
+    """Telling copies apart before they are sorted would need memory for a whole file."""
+    assert "Aggregate" not in plan(accounts.suspected_double_payments(spark, db=make_db(spark)))
+
+
 def test_cube_multiplies_only_sums_of_clients(spark):
     assert "Expand" not in plan(accounts.marketplace_spend_cube(spark, db=make_db(spark)))
 
