@@ -19,7 +19,7 @@ from gigledger.functions.keys import is_valid_uuid, match_key, normalized_uuid
 from gigledger.operators import integrity
 from gigledger.operators.integrity import measured_length
 from gigledger.session import fresh_dir
-from gigledger.sources.tables import read_marketplace, read_table
+from gigledger.sources.tables import read_marketplace, read_table, stored
 
 ALL = S.LOAD_ORDER
 
@@ -205,36 +205,28 @@ QUARANTINE_PROJECTS_SQL = f"""
 
 
 def project_reasons(db: dict) -> DataFrame:
-    """Each projects row with the sorted, comma-joined names of the rules it breaks."""
+    """Each projects row with the sorted, comma-joined names of the rules it breaks.
+
+    Repeated keys and references without a parent are stored first, so
+    that where they are few, they go to the projects rather than all projects to them.
+    """
     projects = db["projects"]
-    dup = (projects.where(F.col("project_id").isNotNull())
-           .groupBy("project_id").agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > 1).select("project_id", F.lit(True).alias("_dup")))
-    clients = (db["client_accounts"].where(F.col("client_id").isNotNull())
-               .select(match_key(F.col("client_id")).alias("_ckey")).distinct()
-               .withColumn("_cok", F.lit(True)))
-    freelancers = (db["freelancers"].where(F.col("freelancer_id").isNotNull())
-                   .select(match_key(F.col("freelancer_id")).alias("_fkey")).distinct()
-                   .withColumn("_fok", F.lit(True)))
-    cats = (db["categories"].where(F.col("category_id").isNotNull())
-            .select(F.col("category_id").alias("_cat")).distinct().withColumn("_catok", F.lit(True)))
-    rows = (projects
-            .withColumn("_ckey", match_key(F.col("client_id")))
-            .withColumn("_fkey", match_key(F.col("freelancer_id")))
-            .withColumn("_cat", F.col("category_id"))
-            .join(dup, "project_id", "left")
-            .join(clients, "_ckey", "left")
-            .join(freelancers, "_fkey", "left")
-            .join(cats, "_cat", "left"))
+    scratch = fresh_dir(projects.sparkSession, "judged")
+    repeated = stored(projects.where(F.col("project_id").isNotNull()).groupBy(F.col("project_id").alias("repeated_key")).count()
+                      .where("count > 1").select("repeated_key"), f"{scratch}/repeated")
+    rows, bad_ref = projects.join(repeated, F.col("project_id") == F.col("repeated_key"), "left"), F.lit(False)
+    for child, column, parent, parent_key in S.FOREIGN_KEYS:
+        if child == "projects":
+            missing = stored(integrity.unknown_values(projects, column, db[parent], parent_key), f"{scratch}/{column}")
+            value = match_key(F.col(column)) if column in S.UUID_COLUMNS["projects"] else F.col(column)
+            rows = rows.join(missing, value == F.col(f"unknown_{column}"), "left")
+            bad_ref |= F.col(f"unknown_{column}").isNotNull()
     bad_uuid = ((F.col("client_id").isNotNull() & ~is_valid_uuid(F.col("client_id")))
                 | (F.col("freelancer_id").isNotNull() & ~is_valid_uuid(F.col("freelancer_id"))))
-    bad_ref = ((F.col("client_id").isNotNull() & F.col("_cok").isNull())
-               | (F.col("freelancer_id").isNotNull() & F.col("_fok").isNull())
-               | (F.col("category_id").isNotNull() & F.col("_catok").isNull()))
     # Rule names in sorted order, so the joined text is sorted too.
     rules = [
         ("foreign_key", bad_ref),
-        ("key", F.col("project_id").isNull() | F.col("_dup").isNotNull()),
+        ("key", F.col("project_id").isNull() | F.col("repeated_key").isNotNull()),
         ("length", measured_length(F.col("title")) > S.MAX_LENGTH["projects"]["title"]),
         ("not_null", F.col("title").isNull() | F.col("status").isNull()
          | F.col("budget").isNull() | F.col("start_date").isNull()),
@@ -254,13 +246,10 @@ def quarantine_projects(spark, root=None, target=None, db=None) -> DataFrame:
     """
     db = _db(spark, root, db, ("projects", "client_accounts", "freelancers", "categories"))
     target = target or fresh_dir(spark, "quarantine")
-    annotated = project_reasons(db)
-    scratch = f"{target}/_annotated"
-    annotated.write.mode("overwrite").parquet(scratch)
-    stored = spark.read.parquet(scratch)
-    stored.where(F.col("reasons") == "").drop("reasons").write.mode("overwrite").parquet(
+    annotated = stored(project_reasons(db), f"{target}/_annotated")
+    annotated.where(F.col("reasons") == "").drop("reasons").write.mode("overwrite").parquet(
         f"{target}/projects.parquet")
-    stored.where(F.col("reasons") != "").write.mode("overwrite").parquet(
+    annotated.where(F.col("reasons") != "").write.mode("overwrite").parquet(
         f"{target}/projects_quarantine.parquet")
     clean = spark.read.parquet(f"{target}/projects.parquet").select("project_id", F.lit("").alias("reasons"))
     broken = spark.read.parquet(f"{target}/projects_quarantine.parquet").select("project_id", "reasons")

@@ -86,6 +86,12 @@ def test_quarantine_reasons_are_sorted_and_complete(spark):
     assert got == [(1, ""), (2, "foreign_key,key,length,status,uuid"), (2, "key,not_null")]
 
 
+def test_projects_stay_in_place_when_few_are_broken(spark):
+    """What is joined is small, however many clients and freelancers there are."""
+    plan = V.project_reasons(clean_db(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("text,value", [
     ("1234.50", "1234.50"), (" 12.00 ", "12.00"), ("1.005", "1.01"), ("-1.005", "-1.01"), ("99999999.99", "99999999.99"),
     ("-20", "-20.00"), ("1,234.50", None), ("abc", None), ("", None), ("100000000.00", None), ("1e3", None),
