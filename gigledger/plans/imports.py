import_marketplace_text: add up the report while rows are stored

Symptom: The import kept a converted copy of every table and read it three times: for the rows that fit, for those that don't, and for the report.
Evidence: Over 4.0 million payments and 1.0 million projects it read 26.7 million rows, took 672 CPU seconds a GB and 0.65 GB of disk. Converting an amount also worked out its rounded value three times.
Fix: Rows that fit are stored straight from the text, and the report is observed in the same pass. Lines are read again only for tables with misfits, and only columns that have some are tested in every line. Amounts and plain fields are converted by shorter expressions.
Effect: at 1 GB of input CPU 893 -> 605 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.14 -> 8.33 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4285 -> 2783 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 49.57 -> 51.45 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 962 -> 592 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.90 -> 8.28 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gigledger import schema as S
 from gigledger.functions.conform import parse_amount, parse_date, parse_integer
 from gigledger.session import fresh_dir
-from gigledger.sources.tables import stored, table_path
+from gigledger.sources.tables import literal_rows, table_path
 from gigledger.sources.text_tables import read_text
 
 
@@ -21,36 +22,39 @@ def converted(text: Column, kind: T.DataType) -> Column:
     return parse.get(type(kind), lambda t: t)(text)
 
 
-def _control_total(c: str, kind: T.DataType) -> Column:
+def _control_total(value: Column, kind: T.DataType) -> Column:
     """What the values of a column add up to: numbers, lengths of texts, or days since 1970."""
-    measure = {T.StringType: F.char_length, T.DateType: F.unix_date}.get(type(kind), F.col)
-    return F.sum(measure(c).cast("decimal(28,2)")).cast("decimal(38,2)")
+    measure = {T.StringType: F.char_length, T.DateType: F.unix_date}.get(type(kind), lambda v: v)
+    return F.sum(measure(value).cast("decimal(28,2)")).cast("decimal(38,2)")
 
 
-def import_table(spark: SparkSession, exports: str, target: str, table: str, scratch: str) -> DataFrame:
+def import_table(spark: SparkSession, exports: str, target: str, table: str) -> list[tuple]:
     """Store one exported table, and return its report: a row for each column.
 
-    The lines are converted once and stored under ``scratch``, with the original text of
-    those that don't fit.  Both tables and the report come from there.
+    The report is added up while the rows that fit are stored.  Only if it has misfits are the
+    lines read again to set them aside, and then only the columns that have some are looked at in every line.
     """
     fields = S.SCHEMAS[table].fields
     names = [f.name for f in fields]
     lines = read_text(spark, f"{exports}/{table}", names)
-    typed = {f.name: converted(F.col(f.name), f.dataType) for f in fields}
-    values = lines.select("line", F.struct(*names).alias("text"), "fields", *[v.alias(c) for c, v in typed.items()])
-    misfits = F.array_compact(F.array(F.when(F.col("fields") != len(fields), "fields"), *[
-        F.when(F.col("text")[c].isNotNull() & F.col(c).isNull(), F.lit(c)) for c in names]))
-    judged = values.withColumn("misfits", misfits)
-    broken = F.size("misfits") > 0
-    rows = stored(judged.select(*names, "misfits", F.when(broken, F.struct("line", "text.*")).alias("original")), f"{scratch}/{table}")
-    rows.where(~broken).select(*names).write.mode("overwrite").parquet(table_path(target, table))
-    rows.where(broken).select("original.*", "misfits").write.mode("overwrite").parquet(table_path(f"{target}/quarantine", table))
-
-    sums = [x for f in fields for x in (
-        F.count_if(F.array_contains("misfits", f.name)).alias(f"{f.name}__m"), F.count(f.name).alias(f"{f.name}__n"), _control_total(f.name, f.dataType).alias(f"{f.name}__t"))]
-    each = ", ".join(f"'{c}', `{c}__n` + `{c}__m`, `{c}__m`, `{c}__t`" for c in names)
-    return rows.where(~F.array_contains("misfits", "fields")).agg(*sums).selectExpr(
-        f"'{table}' AS table_name", f"stack({len(names)}, {each}) AS (column_name, filled, misfits, control_total)")
+    values = lines.select("line", F.struct(*names).alias("text"), "fields", *[converted(F.col(f.name), f.dataType).alias(f.name) for f in fields])
+    whole = F.col("fields") == len(fields)
+    misfit = {c: F.col("text")[c].isNotNull() & F.col(c).isNull() for c in names}
+
+    found = Observation()
+    counts = [F.count_if(~whole).alias("broken_lines")]
+    for f in fields:
+        value = F.when(whole, F.col(f.name))
+        counts += [F.count(value).alias(f"{f.name}__n"), F.count_if(whole & misfit[f.name]).alias(f"{f.name}__m"), _control_total(value, f.dataType).alias(f"{f.name}__t")]
+    fits = reduce(and_, [~m for m in misfit.values()], whole)
+    values.observe(found, *counts).where(fits).select(*names).write.mode("overwrite").parquet(table_path(target, table))
+
+    found = found.get
+    # Without any misfit this is a constant, and no line is read.
+    broken = reduce(or_, [misfit[c] for c in names if found[f"{c}__m"]], ~whole if found["broken_lines"] else F.lit(False))
+    reasons = F.array_compact(F.array(F.when(~whole, "fields"), *[F.when(m, F.lit(c)) for c, m in misfit.items()]))
+    values.where(broken).select("line", "text.*", reasons.alias("misfits")).write.mode("overwrite").parquet(table_path(f"{target}/quarantine", table))
+    return [(table, c, found[f"{c}__n"] + found[f"{c}__m"], found[f"{c}__m"], found[f"{c}__t"]) for c in names]
 
 
 def import_marketplace_text(spark: SparkSession, exports: str, target: str | None = None) -> DataFrame:
@@ -67,5 +71,5 @@ def import_marketplace_text(spark: SparkSession, exports: str, target: str | Non
     1970.  It includes rows set aside, but for lines with a wrong number of fields.
     """
     target = target or fresh_dir(spark, "imported")
-    scratch = fresh_dir(spark, "converted")
-    return reduce(DataFrame.unionByName, [import_table(spark, exports, target, t, scratch) for t in S.LOAD_ORDER])
+    report = [row for t in S.LOAD_ORDER for row in import_table(spark, exports, target, t)]
+    return literal_rows(spark, report, "table_name string, column_name string, filled bigint, misfits bigint, control_total decimal(38,2)")

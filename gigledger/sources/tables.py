@@ -91,6 +91,13 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def literal_rows(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """A few known rows as part of the plan, so that no task has to start Python for them."""
+    fields = T.StructType.fromDDL(columns).fields
+    found = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields, strict=True)]) for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*found)))
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row per marketplace table: stored row count and declared column list.
 

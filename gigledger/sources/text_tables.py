@@ -29,8 +29,8 @@ def unescaped(field: Column) -> Column:
 
     # Between doubled backslashes, a backslash only begins an escaped sign.
     parts = F.transform(F.split(field, r"\\\\", -1), signs)
-    text = F.when(F.contains(field, F.lit("\\")), F.array_join(parts, "\\")).otherwise(field)
-    return F.when(field != NULL, text)
+    # Only a field with a backslash can be null or have escaped signs.
+    return F.when(F.contains(field, F.lit("\\")), F.when(field != NULL, F.array_join(parts, "\\"))).otherwise(field)
 
 
 def write_text(df: DataFrame, path: str) -> None:

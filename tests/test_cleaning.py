@@ -1,5 +1,6 @@
 """Loads that set rows aside, and tables as text, on made-up rows."""
 
+import os
 from collections import Counter
 
 import duckdb
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gigledger import schema as S
 from gigledger.plans import cleaning, imports, validation
+from gigledger.session import scratch_root
 from gigledger.sources import text_tables
 from gigledger.sources.tables import read_marketplace
 
@@ -103,3 +105,22 @@ def test_misfits_are_set_aside_with_their_text(spark, tmp_path):
     assert aside == {"3.0\tText": ["category_id"], "99999999999999999999\tX": ["category_id"], "7": ["fields"], "8\ta\tb": ["fields"], " 9\tY": ["category_id"]}
     for table in S.LOAD_ORDER[1:]:
         assert Counter(map(tuple, stored[table].collect())) == Counter(map(tuple, db[table].collect()))
+
+
+def test_import_stores_rows_once(spark, tmp_path):
+    """The report is added up on the way; no copy of the rows is kept for it or for the misfits."""
+    exports = tmp_path / "exports"
+    for table, rows in make_db(spark, categories=[(1, "made up")]).items():
+        text_tables.write_text(rows, str(exports / table))
+    # A misfit that only a line with too many fields has.
+    (exports / "categories" / "more.txt").write_text("x\tmade up\tmore\n2\tmade up\n")
+    before = set(os.listdir(scratch_root(spark)))
+    found = imports.import_marketplace_text(spark, str(exports), str(tmp_path / "target"))
+    assert set(os.listdir(scratch_root(spark))) == before
+    assert "Relation" not in found._jdf.queryExecution().optimizedPlan().toString()
+    report = {(r.table_name, r.column_name): tuple(r)[2:] for r in found.collect()}
+    assert report["categories", "category_id"] == (2, 0, m("3.00"))
+    assert report["payments", "amount"] == report["freelancers", "email"] == (0, 0, None)
+    aside = {t: spark.read.parquet(f"{tmp_path}/target/quarantine/{t}.parquet").collect() for t in S.LOAD_ORDER}
+    assert [tuple(r) for r in aside.pop("categories")] == [("x\tmade up\tmore", "x", "made up", ["fields", "category_id"])]
+    assert not any(aside.values())
