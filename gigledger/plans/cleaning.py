@@ -8,14 +8,14 @@ from clients to their projects and on to the payments.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gigledger import schema as S
 from gigledger.functions.keys import is_valid_uuid
 from gigledger.operators.integrity import measured_length, unknown_values
 from gigledger.session import fresh_dir
-from gigledger.sources.tables import read_marketplace, read_table, stored, table_path
+from gigledger.sources.tables import literal_rows, read_marketplace, read_table, stored, table_path
 
 
 def _clean_sql() -> str:
@@ -99,17 +99,17 @@ def clean_marketplace_load(spark, root=None, target=None, db=None) -> DataFrame:
     db = db or read_marketplace(spark, root)
     target = target or fresh_dir(spark, "clean")
     scratch = fresh_dir(spark, "judged")
-    counts = None
+    report = []
     for table in S.LOAD_ORDER:
-        distinct = stored(distinct_rows(db[table], table), f"{scratch}/{table}")
-        judged = judge_rows(distinct, table, target, scratch)
-        fine, aside = F.size("problems") == 0, table_path(f"{target}/quarantine", table)
-        judged.where(fine).select(*S.SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(table_path(target, table))
-        judged.where(~fine).write.mode("overwrite").parquet(aside)
-        broken = spark.read.schema("copies long").parquet(aside).select(F.lit(None).cast("long").alias("copies"), F.lit(1).alias("broken"))
-        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-        found = distinct.select("copies", F.lit(0).alias("broken")).unionByName(broken).agg(
-            total("copies").alias("rows_in"), total(F.col("copies") - 1).alias("repeats"), total("broken").alias("rejected"),
-            (F.count("copies") - total("broken")).alias("stored")).select(F.lit(table).alias("table_name"), "*")
-        counts = found if counts is None else counts.unionByName(found)
-    return counts
+        # Rows are counted while they are stored.
+        read, checked = Observation(), Observation()
+        rows = distinct_rows(db[table], table).observe(read, F.sum("copies").alias("rows_in"), F.count("copies").alias("distinct"))
+        judged = judge_rows(stored(rows, f"{scratch}/{table}"), table, target, scratch)
+        broken = F.size("problems") > 0
+        judged.observe(checked, F.count_if(broken).alias("rejected")).where(~broken).select(*S.SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(table_path(target, table))
+        distinct, rejected = read.get["distinct"], checked.get["rejected"]
+        # Without any broken row this is a constant, and no row is read.
+        judged.where(broken if rejected else F.lit(False)).write.mode("overwrite").parquet(table_path(f"{target}/quarantine", table))
+        rows_in = read.get["rows_in"] or 0
+        report.append((table, rows_in, rows_in - distinct, rejected, distinct - rejected))
+    return literal_rows(spark, report, "table_name string, rows_in bigint, repeats bigint, rejected bigint, stored bigint")

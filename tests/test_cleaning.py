@@ -61,6 +61,16 @@ def test_rows_stay_in_place_when_few_are_broken(spark, tmp_path):
     assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
 
 
+def test_cleaned_rows_are_counted_as_they_are_stored(spark, tmp_path):
+    """Tables are not read again for the report, and those without rows or broken rows get an empty quarantine table."""
+    db = make_db(spark, payments=[(1, None, m("1.00"), d("2024-01-01"))] * 2 + [(2, 5, m("1.00"), d("2024-01-01"))], categories=[(1, "made up")])
+    found = cleaning.clean_marketplace_load(spark, db=db, target=str(tmp_path))
+    assert "Relation" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {("categories", 1, 0, 0, 1), ("payments", 3, 1, 1, 1), *((t, 0, 0, 0, 0) for t in S.LOAD_ORDER[1:4])}
+    aside = {t: spark.read.parquet(f"{tmp_path}/quarantine/{t}.parquet") for t in S.LOAD_ORDER}
+    assert {t: [r.problems for r in rows.collect()] for t, rows in aside.items()} == {t: [["foreign_key:project_id"]] * (t == "payments") for t in S.LOAD_ORDER}
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "sf0.01"])
 def test_cleaned_counts_match_reference_sql(spark, data_dir, tables):
     con = duckdb.connect()
